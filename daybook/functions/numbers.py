@@ -58,6 +58,6 @@ def format_fixed(c: Column | str, decimals: int = 2) -> Column:
     """
     v = _col(c)
     exact = v.try_cast("decimal(38,10)")
-    rounded = F.format_string(f"%.{decimals}f", F.round(exact, decimals))
+    rounded = F.round(exact, decimals).cast(f"decimal(38,{decimals})").cast("string")
     plain = F.format_string(f"%.{decimals}f", v)
     return F.when(v.isNotNull(), F.coalesce(rounded, plain))
