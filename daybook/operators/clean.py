@@ -84,7 +84,7 @@ def clean_event_lines(lines: DataFrame, *, date_in: str, date_out: str, source_i
     if source_fill is not None:
         source = F.coalesce(source, F.lit(source_fill))
     out = lines.select(
-        *PROVENANCE,
+        *[c for c in PROVENANCE if c in lines.columns],
         parse_day_first_or_iso(date_in).alias(date_out),
         source.alias(source_out),
         normalize_label(type_in).alias(type_out),

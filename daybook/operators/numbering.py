@@ -1,47 +1,50 @@
 """Dense, gap-free row numbers in a global order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned on the order, sorted within each
+Instead the rows are range-partitioned on the order (so a hot value is spread
+over several partitions by the other order columns), sorted within each
 partition and given a local index; one small table of per-partition counts
 (one row per partition, so its size is bounded by the partition count, not by
-the data) turns local indexes into global positions. The ranged rows are
-checkpointed to the shared work folder first, so both uses see the same
-partitioning even if a task or executor is lost and recomputed.
+the data) is broadcast to turn local indexes into global positions.
+
+The ranged rows are persisted before they are counted. The cached plan keeps
+one range partitioner, so if an executor is lost its blocks are rebuilt from
+lineage into the same partitions, and positions stay consistent (rows that tie
+on the whole order may swap, which is why the order should identify rows).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.session import ensure_checkpoint_dir
-
 _PID = "__pid"
 _SEQ = "__seq"
 _OFF = "__off"
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                start: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 0,
+                hold: list[DataFrame] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, … following ``order``.
 
-    Rows that tie on the whole order get consecutive numbers in an arbitrary
-    order, so give an order that identifies rows when that matters.
+    ``hold``, when given, receives the persisted intermediate so the caller
+    can ``unpersist()`` it once the result has been written or collected.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     ranged = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    if hold is not None:
+        hold.append(ranged)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
     numbered = ranged.join(F.broadcast(offsets), _PID)
-    cols = [c for c in df.columns]
     return numbered.select(
-        (F.lit(start).cast("long") + F.col(_OFF) + F.col(_SEQ)).alias(name), *cols)
+        (F.lit(start).cast("long") + F.col(_OFF) + F.col(_SEQ)).alias(name), *df.columns)
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -10,6 +10,7 @@ and returns one result.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -237,6 +238,39 @@ def incident_top3_systems_by_year(spark: SparkSession, tables_dir: str) -> DataF
                              TOP_SYSTEMS).withColumn("year", F.col("year").cast("int"))
 
 
+def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable) -> DataFrame:
+    """Load delivered lines one arrival day at a time, in day order.
+
+    Each day's files are cleaned and inserted into the table the earlier days
+    left (stored keys win, ids continue). A day already committed, for
+    instance before a stop, is skipped, so rerunning after a stop resumes
+    where it left off. Returns rows offered and inserted per arrival day.
+    """
+    table.create_if_absent()
+    arrival = F.to_date("received_at")
+    days = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()
+            if r[0] is not None]
+    done = table.committed_refs()
+    report = []
+    for day in days:
+        ref = f"arrival-day:{day.isoformat()}"
+        if ref in done:
+            continue
+        lo = _dt.datetime.combine(day, _dt.time())
+        batch = raw.where((F.col("received_at") >= F.lit(lo))
+                          & (F.col("received_at") < F.lit(lo + _dt.timedelta(days=1))))
+        result = table.insert_or_ignore(C.clean_incidents(batch), ORDER, batch_ref=ref)
+        report.append((day, result.offered, result.inserted))
+    return spark.createDataFrame(report, "arrival_day date, offered bigint, inserted bigint")
+
+
+def incident_daily_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after loading the files one arrival day at a time."""
+    table = incident_table(spark, fresh_location(spark, "incident-daily"))
+    load_by_arrival_day(spark, lines(spark, tables_dir), table)
+    return table.read()
+
+
 # -- the whole job --------------------------------------------------------------
 
 @dataclass

@@ -5,10 +5,15 @@ the key itself:
 
 * the data folder is partitioned by a unique tag per load attempt; a load
   appends only under its own new tag and never rewrites or deletes files;
-* a small load log (one row per committed load) is appended after the data;
-  readers see only the partitions of committed loads, so files left by a load
-  that stopped half way are never read, and the next surrogate id continues
-  after the logged maximum;
+* after the data is written, the driver commits the load by creating one
+  small marker file in the ``loads`` folder; the marker's name carries the
+  load id, tag, mode, id high-water mark, counts and batch reference, so the
+  table's state is one directory listing (no Spark job). A lock file created
+  only if absent makes two writers that race for one load id fail instead of
+  both committing;
+* readers see only the partitions of committed loads, so files left by a load
+  that stopped half way are never read; the next surrogate id continues
+  after the committed maximum;
 * replacing the table commits a load that hides every earlier one;
 * a keyed load keeps the first row per key in load order (a grouped ``min``
   over a struct, combined map-side, so a hot key never lands whole in one
@@ -20,12 +25,11 @@ declared columns so reports per delivered file stay possible.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,16 +38,9 @@ from daybook.operators.numbering import number_rows
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
 
-LOG_SCHEMA = T.StructType([
-    T.StructField(LOAD_ID, T.LongType()),
-    T.StructField(LOAD_TAG, T.StringType()),
-    T.StructField("batch_ref", T.StringType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("offered", T.LongType()),
-    T.StructField("inserted", T.LongType()),
-    T.StructField("max_id", T.LongType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
+# Up to this many offered rows, ids are numbered in one sorted task; above it
+# the distributed range numbering is used.
+SINGLE_TASK_NUMBERING_LIMIT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -93,11 +90,65 @@ class LoadResult:
         return self.offered - self.inserted
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+@dataclass(frozen=True)
+class Commit:
+    """One committed load, as recorded in the marker file's name."""
+
+    load_id: int
+    tag: str
+    mode: str
+    max_id: int
+    inserted: int
+    offered: int
+    batch_ref: str | None
+
+    def file_name(self) -> str:
+        ref = self.batch_ref.encode("utf-8").hex() if self.batch_ref else "-"
+        return (f"{self.load_id:09d}.{self.tag}.{self.mode}.{self.max_id}.{self.inserted}."
+                f"{self.offered}.{ref}.commit")
+
+    @staticmethod
+    def parse(name: str) -> "Commit | None":
+        parts = name.split(".")
+        if len(parts) != 8 or parts[-1] != "commit":
+            return None
+        ref = None if parts[6] == "-" else bytes.fromhex(parts[6]).decode("utf-8")
+        return Commit(int(parts[0]), parts[1], parts[2], int(parts[3]), int(parts[4]),
+                      int(parts[5]), ref)
+
+
+class _Files:
+    """Minimal Hadoop file-system access for table metadata (paths on any cluster FS)."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, p: str):
+        return self.jvm.org.apache.hadoop.fs.Path(p)
+
+    def _fs(self, p):
+        return p.getFileSystem(self.conf)
+
+    def exists(self, p: str) -> bool:
+        hp = self._path(p)
+        return bool(self._fs(hp).exists(hp))
+
+    def mkdirs(self, p: str) -> None:
+        hp = self._path(p)
+        self._fs(hp).mkdirs(hp)
+
+    def names(self, p: str) -> list[str]:
+        hp = self._path(p)
+        fs = self._fs(hp)
+        if not fs.exists(hp):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(hp)]
+
+    def create_new(self, p: str) -> None:
+        """Create an empty file, failing if it already exists."""
+        hp = self._path(p)
+        self._fs(hp).create(hp, False).close()
 
 
 class StoredTable:
@@ -107,6 +158,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
+        self._files = _Files(spark)
 
     @property
     def data_path(self) -> str:
@@ -118,7 +170,7 @@ class StoredTable:
 
     # -- lifecycle -------------------------------------------------------
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.log_path)
+        return self._files.exists(self.log_path)
 
     def create_if_absent(self) -> bool:
         """Create an empty table unless one exists; stored rows are kept.
@@ -127,34 +179,37 @@ class StoredTable:
         """
         if self.exists():
             return False
-        empty = self.spark.createDataFrame([], self.spec.stored_schema)
-        empty.write.mode("append").partitionBy(LOAD_TAG).parquet(self.data_path)
-        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        self._files.mkdirs(self.data_path)
+        self._files.mkdirs(self.log_path)
         return True
 
     # -- reading ---------------------------------------------------------
-    def load_log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+    def commits(self) -> list[Commit]:
+        """Committed loads in load order (one directory listing)."""
+        found = [Commit.parse(n) for n in self._files.names(self.log_path)]
+        return sorted([c for c in found if c is not None], key=lambda c: c.load_id)
 
     def _state(self) -> tuple[int, int, list[str]]:
-        """(last load id, largest id handed out, tags of the visible loads).
-
-        The log holds one small row per committed load; visible loads are those
-        since the latest replace.
-        """
-        log = [r for r in self.load_log().select(LOAD_ID, LOAD_TAG, "mode", "max_id").collect()]
+        """(last load id, largest id handed out, tags of the visible loads)."""
+        log = self.commits()
         if not log:
             return 0, 0, []
-        last = max(r[LOAD_ID] for r in log)
-        max_id = max((r["max_id"] or 0) for r in log)
-        floor = max([r[LOAD_ID] for r in log if r["mode"] == "replace"], default=0)
-        tags = [r[LOAD_TAG] for r in log if r[LOAD_ID] >= floor]
-        return last, max_id, tags
+        last = log[-1].load_id
+        max_id = max(c.max_id for c in log)
+        floor = max([c.load_id for c in log if c.mode == "replace"], default=0)
+        return last, max_id, [c.tag for c in log if c.load_id >= floor]
 
     def committed_refs(self) -> set[str]:
-        """Batch references of committed loads (for exactly-once stream batches)."""
-        rows = self.load_log().where(F.col("batch_ref").isNotNull()).select("batch_ref").collect()
-        return {r[0] for r in rows}
+        """Batch references of committed loads (to recognise a replayed batch)."""
+        return {c.batch_ref for c in self.commits() if c.batch_ref}
+
+    def load_log(self) -> DataFrame:
+        """The commits as a small DataFrame (load_id, mode, offered, inserted, …)."""
+        rows = [(c.load_id, c.tag, c.mode, c.offered, c.inserted, c.max_id, c.batch_ref)
+                for c in self.commits()]
+        return self.spark.createDataFrame(
+            rows, "load_id bigint, load_tag string, mode string, offered bigint, "
+                  "inserted bigint, max_id bigint, batch_ref string")
 
     def _rows_of_tags(self, tags: list[str]) -> DataFrame:
         df = self.spark.read.schema(self.spec.stored_schema).parquet(self.data_path)
@@ -171,9 +226,7 @@ class StoredTable:
         return self.stored_rows().select(*self.spec.declared_names)
 
     def rows_of_load(self, load_id: int) -> DataFrame:
-        tags = [r[0] for r in self.load_log().where(F.col(LOAD_ID) == load_id)
-                .select(LOAD_TAG).collect()]
-        return self._rows_of_tags(tags)
+        return self._rows_of_tags([c.tag for c in self.commits() if c.load_id == load_id])
 
     # -- writing ---------------------------------------------------------
     def _write_load(self, rows: DataFrame, load_id: int, tag: str) -> None:
@@ -181,12 +234,9 @@ class StoredTable:
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.stored_schema.fields])
         out.write.mode("append").partitionBy(LOAD_TAG).parquet(self.data_path)
 
-    def _commit(self, load_id: int, tag: str, ref: str | None, mode: str, offered: int,
-                inserted: int, max_id: int) -> None:
-        now = _dt.datetime.now().replace(microsecond=0)
-        row = [(load_id, tag, ref, mode, offered, inserted, max_id, now)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path)
+    def _commit(self, commit: Commit) -> None:
+        self._files.create_new(f"{self.log_path}/{commit.load_id:09d}.lock")
+        self._files.create_new(f"{self.log_path}/{commit.file_name()}")
 
     def _prepare(self, batch: DataFrame) -> DataFrame:
         return batch.select(*[F.col(c) for c in self.spec.payload_names])
@@ -230,22 +280,31 @@ class StoredTable:
         fresh = fresh.select(*rows.columns)
         if loose is not None:
             fresh = fresh.unionByName(loose)
-        return self._finish(fresh, last_load + 1, max_id, offered, order, "insert_or_ignore",
-                            batch_ref)
+        return self._finish(fresh, last_load + 1, max_id, offered, order, "insert", batch_ref)
 
     def _finish(self, fresh: DataFrame, load_id: int, max_id: int, offered: int | None,
                 order: list[str], mode: str, batch_ref: str | None) -> LoadResult:
         spec = self.spec
+        held: list[DataFrame] = []
         if spec.id_column:
-            numbered = number_rows(fresh, [F.col(c).asc() for c in order], name="__pos")
+            by = [F.col(c).asc() for c in order]
+            if offered is not None and offered <= SINGLE_TASK_NUMBERING_LIMIT:
+                pos = F.row_number().over(Window.orderBy(*by)) - 1
+                numbered = fresh.withColumn("__pos", pos)
+            else:
+                numbered = number_rows(fresh, by, name="__pos", hold=held)
             fresh = numbered.withColumn(
                 spec.id_column, F.lit(max_id + 1).cast("long") + F.col("__pos")).drop("__pos")
         tag = f"{load_id:09d}-{uuid.uuid4().hex[:12]}"
-        self._write_load(fresh, load_id, tag)
+        try:
+            self._write_load(fresh, load_id, tag)
+        finally:
+            for df in held:
+                df.unpersist()
         inserted = self._rows_of_tags([tag]).count()
         new_max = max_id + inserted if spec.id_column else max_id
         offered = inserted if offered is None else offered
-        self._commit(load_id, tag, batch_ref, mode, offered, inserted, new_max)
+        self._commit(Commit(load_id, tag, mode, new_max, inserted, offered, batch_ref))
         return LoadResult(load_id, offered, inserted)
 
     def append(self, batch: DataFrame, order: list[str] | None = None,
