@@ -247,20 +247,28 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable)
     where it left off. Returns rows offered and inserted per arrival day.
     """
     table.create_if_absent()
-    arrival = F.to_date("received_at")
-    days = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()
-            if r[0] is not None]
-    done = table.committed_refs()
-    report = []
-    for day in days:
-        ref = f"arrival-day:{day.isoformat()}"
-        if ref in done:
-            continue
-        lo = _dt.datetime.combine(day, _dt.time())
-        batch = raw.where((F.col("received_at") >= F.lit(lo))
-                          & (F.col("received_at") < F.lit(lo + _dt.timedelta(days=1))))
-        result = table.insert_or_ignore(C.clean_incidents(batch), ORDER, batch_ref=ref)
-        report.append((day, result.offered, result.inserted))
+    # The lines are cleaned once and kept for the whole run; each day's batch
+    # is then a filter on the kept rows instead of a new scan of every file.
+    clean = (C.clean_incidents(raw).withColumn("__day", F.to_date("received_at"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # One grouped pass gives every day's size (one row per arrival day).
+        sizes = {r["d"]: r["n"] for r in raw.groupBy(F.to_date("received_at").alias("d"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect() if r["d"] is not None}
+        offered = {r["d"]: r["n"] for r in clean.groupBy(F.col("__day").alias("d"))
+                   .agg(F.count(F.lit(1)).alias("n")).collect()}
+        done = table.committed_refs()
+        report = []
+        for day in sorted(sizes):
+            ref = f"arrival-day:{day.isoformat()}"
+            if ref in done:
+                continue
+            batch = clean.where(F.col("__day") == F.lit(day)).drop("__day")
+            result = table.insert_or_ignore(batch, ORDER, batch_ref=ref,
+                                            offered=offered.get(day, 0))
+            report.append((day, result.offered, result.inserted))
+    finally:
+        clean.unpersist()
     return spark.createDataFrame(report, "arrival_day date, offered bigint, inserted bigint")
 
 

@@ -29,7 +29,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,10 +229,17 @@ class StoredTable:
         return self._rows_of_tags([c.tag for c in self.commits() if c.load_id == load_id])
 
     # -- writing ---------------------------------------------------------
-    def _write_load(self, rows: DataFrame, load_id: int, tag: str) -> None:
+    def _write_load(self, rows: DataFrame, load_id: int, tag: str) -> int:
+        """Write one load's rows under its tag; returns the number of rows written.
+
+        The count is observed while writing, so it costs no extra pass.
+        """
         out = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long")).withColumn(LOAD_TAG, F.lit(tag))
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.stored_schema.fields])
+        written = Observation(f"load-{tag}")
+        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
         out.write.mode("append").partitionBy(LOAD_TAG).parquet(self.data_path)
+        return int(written.get["rows"])
 
     def _commit(self, commit: Commit) -> None:
         self._files.create_new(f"{self.log_path}/{commit.load_id:09d}.lock")
@@ -242,13 +249,15 @@ class StoredTable:
         return batch.select(*[F.col(c) for c in self.spec.payload_names])
 
     def insert_or_ignore(self, batch: DataFrame, order: list[str],
-                         batch_ref: str | None = None) -> LoadResult:
+                         batch_ref: str | None = None,
+                         offered: int | None = None) -> LoadResult:
         """Insert the rows whose key is not stored yet; stored rows are never changed.
 
         Per key the first row of the batch in ``order`` wins. ``order`` names
         columns of the batch (stored as provenance or declared columns) that
         identify a row's position in load order. ``batch_ref``, when given,
         is recorded with the commit so a replayed batch can be recognised.
+        ``offered`` is the batch's row count when the caller already knows it.
         """
         spec = self.spec
         if not spec.key:
@@ -256,7 +265,8 @@ class StoredTable:
         self.create_if_absent()
         last_load, max_id, tags = self._state()
         rows = self._prepare(batch)
-        offered = rows.count()
+        if offered is None:
+            offered = rows.count()
 
         key = list(spec.key)
         others = [c for c in rows.columns if c not in key]
@@ -297,11 +307,10 @@ class StoredTable:
                 spec.id_column, F.lit(max_id + 1).cast("long") + F.col("__pos")).drop("__pos")
         tag = f"{load_id:09d}-{uuid.uuid4().hex[:12]}"
         try:
-            self._write_load(fresh, load_id, tag)
+            inserted = self._write_load(fresh, load_id, tag)
         finally:
             for df in held:
                 df.unpersist()
-        inserted = self._rows_of_tags([tag]).count()
         new_max = max_id + inserted if spec.id_column else max_id
         offered = inserted if offered is None else offered
         self._commit(Commit(load_id, tag, mode, new_max, inserted, offered, batch_ref))
