@@ -11,6 +11,10 @@ The ranged rows are persisted before they are counted. The cached plan keeps
 one range partitioner, so if an executor is lost its blocks are rebuilt from
 lineage into the same partitions, and positions stay consistent (rows that tie
 on the whole order may swap, which is why the order should identify rows).
+A caller that writes the result at once holds the cache and releases it
+afterwards; otherwise the ranged rows are checkpointed to the shared
+checkpoint folder (read from the cache, so computed once) and the cache is
+released, which leaves a result that can be used any number of times.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.session import ensure_checkpoint_dir
+
 _PID = "__pid"
 _SEQ = "__seq"
 _OFF = "__off"
@@ -39,6 +45,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", star
     ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     if hold is not None:
         hold.append(ranged)
+    else:
+        ensure_checkpoint_dir(df.sparkSession)
+        cached = ranged
+        ranged = cached.checkpoint(eager=True)
+        cached.unpersist()
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
