@@ -2,7 +2,7 @@
 
 Delivered dates are typed by hand: day-first ``d/M/yyyy`` with one- or
 two-digit day and month, ISO ``yyyy-MM-dd``, padding, junk and impossible days.
-``try_to_date`` returns null instead of failing under ANSI mode, so a bad line
+Every parse returns null instead of failing under ANSI mode, so a bad line
 never stops a job.
 """
 
@@ -21,22 +21,60 @@ MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "d/M/yyyy"
 
 
+_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _slashed(t: Column, day_first: bool) -> Column:
+    """``d/M/yyyy`` or ``M/d/yyyy`` text rewritten as ISO text, when it has that shape.
+
+    The rewritten text goes through Spark's string-to-date cast, which checks
+    the calendar (31 February is null) and is much cheaper than a pattern
+    formatter. Year 0000 does not exist in the yyyy pattern and stays null.
+    """
+    parts = F.split(t, "/")
+    day, month = (parts[0], parts[1]) if day_first else (parts[1], parts[0])
+    ok = t.rlike(_SLASHED) & (parts[2] != F.lit("0000"))
+    return F.when(ok, F.concat(parts[2], F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
+                               F.lpad(day, 2, "0")))
+
+
+def _iso(t: Column) -> Column:
+    return F.when(t.rlike(_ISO_SHAPE) & (F.substring(t, 1, 4) != F.lit("0000")), t)
+
+
 def parse_date(c: Column | str, fmt: str) -> Column:
-    """Parse trimmed text with one pattern; failures and impossible days are null."""
-    return F.try_to_date(trim_unicode(c), fmt)
+    """Parse trimmed text with one of the three layouts; failures and impossible days are null."""
+    t = trim_unicode(c)
+    if fmt == DAY_FIRST:
+        text = _slashed(t, day_first=True)
+    elif fmt == MONTH_FIRST:
+        text = _slashed(t, day_first=False)
+    elif fmt == ISO:
+        text = _iso(t)
+    else:
+        return F.try_to_date(t, fmt)
+    return text.try_cast("date")
 
 
 def parse_day_first_or_iso(c: Column | str) -> Column:
     """Day-first ``d/M/yyyy``, else ISO ``yyyy-MM-dd``, else null."""
-    return F.coalesce(parse_date(c, DAY_FIRST), parse_date(c, ISO))
+    return day_first_or_iso_trimmed(trim_unicode(c))
+
+
+def day_first_or_iso_trimmed(t: Column | str) -> Column:
+    """As :func:`parse_day_first_or_iso`, for text that is already trimmed."""
+    t = _col(t)
+    return F.coalesce(_slashed(t, day_first=True), _iso(t)).try_cast("date")
 
 
 def parse_with_format_column(c: Column | str, fmt: Column) -> Column:
-    """Parse with a pattern held in a column (one value per job)."""
+    """Parse with a layout held in a column (one value per job)."""
     t = trim_unicode(c)
-    return (F.when(fmt == ISO, F.try_to_date(t, ISO))
-            .when(fmt == MONTH_FIRST, F.try_to_date(t, MONTH_FIRST))
-            .otherwise(F.try_to_date(t, DAY_FIRST)))
+    text = (F.when(fmt == ISO, _iso(t))
+            .when(fmt == MONTH_FIRST, _slashed(t, day_first=False))
+            .otherwise(_slashed(t, day_first=True)))
+    return text.try_cast("date")
 
 
 def guess_format(c: Column | str) -> Column:
@@ -75,3 +113,21 @@ def in_range(d: Column | str, start: _dt.date, end: _dt.date) -> Column:
     """Half-open date range ``start <= d < end``."""
     c = _col(d)
     return (c >= F.lit(start)) & (c < F.lit(end))
+
+
+# Report layouts for dates: day, month, year and a full timestamp.
+DAY_TEXT = "yyyy-MM-dd"
+MONTH_TEXT = "yyyy-MM"
+YEAR_TEXT = "yyyy"
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+
+
+def format_date(d: Column | str, fmt: str = DAY_TEXT) -> Column:
+    """Date or timestamp as report text in one of the layouts above (or any pattern)."""
+    return F.date_format(_col(d), fmt)
+
+
+def date_parts(d: Column | str) -> tuple[Column, Column]:
+    """The year (int) and the month bucket (first day of the month) of a date."""
+    c = _col(d)
+    return F.year(c), F.trunc(c, "month")

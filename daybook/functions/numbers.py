@@ -61,3 +61,17 @@ def format_fixed(c: Column | str, decimals: int = 2) -> Column:
     rounded = F.round(exact, decimals).cast(f"decimal(38,{decimals})").cast("string")
     plain = F.format_string(f"%.{decimals}f", v)
     return F.when(v.isNotNull(), F.coalesce(rounded, plain))
+
+
+def decimal_from_trimmed(t: Column | str) -> Column:
+    """Trimmed decimal text as a double; anything else is null."""
+    v = _col(t)
+    return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+
+
+def cast_measure(c: Column | str, to: str) -> Column:
+    """Truncate toward zero into ``bigint`` or widen to ``double``; NaN gives null."""
+    v = _col(c)
+    if to in ("long", "bigint"):
+        return truncate_to_long(v)
+    return v.try_cast(to)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 # upper-casing.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NAN", "NONE", "-")
 
-# Java regex: leading or trailing white space by the Unicode White_Space
-# property, so tabs and no-break spaces go too (plain trim() only removes
-# ASCII spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, the spaces U+2000 to U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+                       + "".join(chr(c) for c in range(0x2000, 0x200B))
+                       + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,8 +23,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Strip Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Strip Unicode white space from both ends; null stays null.
+
+    Plain ``trim`` removes only ASCII spaces; trimming by a character set is
+    much cheaper than a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_missing_token(c: Column | str) -> Column:
@@ -45,3 +52,9 @@ def normalize_label(c: Column | str, unknown: str | None = "UNKNOWN") -> Column:
     label = F.upper(trim_unicode(c))
     fallback = F.lit(unknown) if unknown is not None else F.lit(None).cast("string")
     return F.when(is_missing_token(c), fallback).otherwise(label)
+
+
+def label_from_upper(u: Column | str, unknown: str = "UNKNOWN") -> Column:
+    """A label already trimmed and upper-cased; null or a missing token becomes ``unknown``."""
+    v = _col(u)
+    return F.when(v.isNull() | v.isin(*MISSING_TOKENS), F.lit(unknown)).otherwise(v)

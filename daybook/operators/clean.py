@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import DAY_FIRST, parse_date, parse_day_first_or_iso
-from daybook.functions.numbers import is_bad_measure_text, nan_to_null, parse_measure
-from daybook.functions.text import is_missing_token, normalize_label
+from daybook.functions.dates import (DAY_FIRST, day_first_or_iso_trimmed, parse_date,
+                                     parse_day_first_or_iso)
+from daybook.functions.numbers import (decimal_from_trimmed, is_bad_measure_text, nan_to_null,
+                                       truncate_to_long)
+from daybook.functions.text import is_missing_token, label_from_upper, trim_unicode
 
 PROVENANCE = ["source_file", "line_no", "received_at"]
 
@@ -61,6 +63,16 @@ def fill_mean(df: DataFrame, col: str, mean_of: DataFrame | None = None) -> Data
         "__mean")
 
 
+def fill_from_expr(df: DataFrame, col: str, expr: Column) -> DataFrame:
+    """Fill missing values of ``col`` from other columns of the same row."""
+    return df.withColumn(col, F.coalesce(nan_to_null(F.col(col)), expr))
+
+
+def derive_product(df: DataFrame, out: str, a: str, b: str) -> DataFrame:
+    """Add or overwrite ``out = a × b`` (for instance a line total)."""
+    return df.withColumn(out, F.col(a) * F.col(b))
+
+
 def repair_column(df: DataFrame, col: str, expected: Column) -> DataFrame:
     """Replace values that differ from ``expected`` (null-safe) by ``expected``."""
     return df.withColumn(col, F.when(~F.col(col).eqNullSafe(expected), expected)
@@ -83,13 +95,20 @@ def clean_event_lines(lines: DataFrame, *, date_in: str, date_out: str, source_i
     source = F.col(source_in)
     if source_fill is not None:
         source = F.coalesce(source, F.lit(source_fill))
-    out = lines.select(
-        *[c for c in PROVENANCE if c in lines.columns],
-        parse_day_first_or_iso(date_in).alias(date_out),
-        source.alias(source_out),
-        normalize_label(type_in).alias(type_out),
-        parse_measure(measure_in).alias(measure_out),
-    )
+    prov = [c for c in PROVENANCE if c in lines.columns]
+    # Three projections so each piece of text work is done once per value:
+    # trim, then classify and convert, then truncate. Catalyst keeps them
+    # apart because merging would repeat the non-trivial expressions.
+    trimmed = lines.select(*prov, trim_unicode(date_in).alias("__date"),
+                           source.alias(source_out),
+                           F.upper(trim_unicode(type_in)).alias("__type"),
+                           trim_unicode(measure_in).alias("__measure"))
+    parsed = trimmed.select(*prov, day_first_or_iso_trimmed("__date").alias(date_out),
+                            source_out, label_from_upper("__type").alias(type_out),
+                            decimal_from_trimmed("__measure").alias("__number"))
+    out = parsed.select(*prov, date_out, source_out, type_out,
+                        F.coalesce(truncate_to_long("__number"), F.lit(0).cast("long"))
+                        .alias(measure_out))
     if drop_undated:
         out = out.where(F.col(date_out).isNotNull())
     return out
@@ -211,3 +230,20 @@ def missing_counts(df: DataFrame, checks: dict[str, Column], stage: str) -> Data
 def token_missing(col: str) -> Column:
     """Null or a missing token."""
     return is_missing_token(col)
+
+
+def missing_by_column(df: DataFrame, cols: list[str] | None = None,
+                      stage: str | None = None) -> DataFrame:
+    """Nulls (and NaN in floating columns) per column, in one aggregate pass.
+
+    One row per column: ``field`` and ``missing`` (plus ``stage`` when given).
+    """
+    types = dict(df.dtypes)
+    checks = {}
+    for c in cols or df.columns:
+        cond = F.col(c).isNull()
+        if types[c] in ("double", "float"):
+            cond = cond | F.isnan(c)
+        checks[c] = cond
+    out = missing_counts(df, checks, stage or "")
+    return out if stage is not None else out.drop("stage")
