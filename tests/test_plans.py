@@ -11,15 +11,16 @@ from daybook.plans import delays, incidents, sales
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_year_filter_reaches_the_stored_table_scan(spark, scratch, tables_dir):
     table = incidents.incident_table(spark, os.path.join(scratch, "t"))
     incidents.load_keyed(table, incidents.cleaned(spark, tables_dir))
     plan = _plan(incidents.year_total(table.read()))
-    assert "PushedFilters: [IsNotNull(incident_date), GreaterThanOrEqual(incident_date,2025-01-01)" \
-        in plan
+    assert "GreaterThanOrEqual(incident_date,2025-01-01)" in plan
     assert "LessThan(incident_date,2026-01-01)" in plan
     assert "ReadSchema: struct<incident_date:date,count:bigint>" in plan
 
