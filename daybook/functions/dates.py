@@ -21,26 +21,34 @@ MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "d/M/yyyy"
 
 
-_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DIGITS = "0123456789"
 
 
 def _slashed(t: Column, day_first: bool) -> Column:
     """``d/M/yyyy`` or ``M/d/yyyy`` text rewritten as ISO text, when it has that shape.
 
-    The rewritten text goes through Spark's string-to-date cast, which checks
-    the calendar (31 February is null) and is much cheaper than a pattern
-    formatter. Year 0000 does not exist in the yyyy pattern and stays null.
+    The shape check needs no regular expression: with the digits deleted only
+    the two slashes may remain, and the parts must be 1-2, 1-2 and 4 digits
+    long. The rewritten text then goes through Spark's string-to-date cast,
+    which checks the calendar (31 February is null) and is much cheaper than a
+    pattern formatter. Year 0000 does not exist in the yyyy pattern and stays
+    null. ``get`` returns null for a missing part, so short values never fail.
     """
     parts = F.split(t, "/")
-    day, month = (parts[0], parts[1]) if day_first else (parts[1], parts[0])
-    ok = t.rlike(_SLASHED) & (parts[2] != F.lit("0000"))
-    return F.when(ok, F.concat(parts[2], F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
+    first, second, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    ok = ((F.translate(t, _DIGITS, "") == F.lit("//"))
+          & F.length(first).between(1, 2) & F.length(second).between(1, 2)
+          & (F.length(year) == 4) & (year != F.lit("0000")))
+    day, month = (first, second) if day_first else (second, first)
+    return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
                                F.lpad(day, 2, "0")))
 
 
 def _iso(t: Column) -> Column:
-    return F.when(t.rlike(_ISO_SHAPE) & (F.substring(t, 1, 4) != F.lit("0000")), t)
+    """``yyyy-MM-dd`` text (exactly that shape), for the date cast."""
+    ok = ((F.length(t) == 10) & (F.translate(t, _DIGITS, "") == F.lit("--"))
+          & (F.substring(t, 5, 1) == F.lit("-")) & (F.substring(t, 1, 4) != F.lit("0000")))
+    return F.when(ok, t)
 
 
 def parse_date(c: Column | str, fmt: str) -> Column:

@@ -38,9 +38,15 @@ from daybook.operators.numbering import number_rows
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
 
-# Up to this many offered rows, ids are numbered in one sorted task; above it
-# the distributed range numbering is used.
-SINGLE_TASK_NUMBERING_LIMIT = 2_000_000
+# Loads whose new rows are estimated (by the query planner, before running)
+# at up to this many bytes number their ids in one sorted task; larger loads
+# use the distributed range numbering.
+SINGLE_TASK_NUMBERING_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan's output, in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @dataclass(frozen=True)
@@ -239,7 +245,12 @@ class StoredTable:
         written = Observation(f"load-{tag}")
         out = out.observe(written, F.count(F.lit(1)).alias("rows"))
         out.write.mode("append").partitionBy(LOAD_TAG).parquet(self.data_path)
-        return int(written.get["rows"])
+        try:
+            return int(written.get["rows"])
+        except Exception:
+            # Metrics can be missing when the planner replaced an empty plan;
+            # count the load's own partition instead.
+            return self._rows_of_tags([tag]).count()
 
     def _commit(self, commit: Commit) -> None:
         self._files.create_new(f"{self.log_path}/{commit.load_id:09d}.lock")
@@ -270,15 +281,19 @@ class StoredTable:
 
         key = list(spec.key)
         others = [c for c in rows.columns if c not in key]
+        # Rows with a null key part match nothing unless nulls are equal; each
+        # such row gets a group of its own (a unique tag), so one grouped pass
+        # handles every row. The minimum of (order..., payload) per group is
+        # the first row in load order; min() combines partially on the map
+        # side, so a hot key costs one partial row per task.
         if spec.nulls_equal:
-            keyed, loose = rows, None
+            solo = F.lit(None).cast("long")
         else:
             complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            keyed, loose = rows.where(complete), rows.where(~complete)
-        # One row per key: the minimum of (order..., payload) is the first row
-        # in load order. min() combines partially on the map side.
+            solo = F.when(~complete, F.monotonically_increasing_id())
         ordered_fields = order + [c for c in others if c not in order]
-        firsts = (keyed.groupBy(*key)
+        firsts = (rows.withColumn("__solo", solo)
+                  .groupBy(*key, "__solo")
                   .agg(F.min(F.struct(*[F.col(c) for c in ordered_fields])).alias("__first"))
                   .select(*key, *[F.col(f"__first.{c}").alias(c) for c in ordered_fields]))
         stored_keys = self._rows_of_tags(tags).select(*[F.col(k).alias(f"__s_{k}") for k in key])
@@ -288,8 +303,6 @@ class StoredTable:
             cond = [F.col(k) == F.col(f"__s_{k}") for k in key]
         fresh = firsts.join(stored_keys, reduce(lambda a, b: a & b, cond), "left_anti")
         fresh = fresh.select(*rows.columns)
-        if loose is not None:
-            fresh = fresh.unionByName(loose)
         return self._finish(fresh, last_load + 1, max_id, offered, order, "insert", batch_ref)
 
     def _finish(self, fresh: DataFrame, load_id: int, max_id: int, offered: int | None,
@@ -298,7 +311,7 @@ class StoredTable:
         held: list[DataFrame] = []
         if spec.id_column:
             by = [F.col(c).asc() for c in order]
-            if offered is not None and offered <= SINGLE_TASK_NUMBERING_LIMIT:
+            if estimated_bytes(fresh) <= SINGLE_TASK_NUMBERING_BYTES:
                 pos = F.row_number().over(Window.orderBy(*by)) - 1
                 numbered = fresh.withColumn("__pos", pos)
             else:
@@ -311,8 +324,8 @@ class StoredTable:
         finally:
             for df in held:
                 df.unpersist()
-        new_max = max_id + inserted if spec.id_column else max_id
         offered = inserted if offered is None else offered
+        new_max = max_id + inserted if spec.id_column else max_id
         self._commit(Commit(load_id, tag, mode, new_max, inserted, offered, batch_ref))
         return LoadResult(load_id, offered, inserted)
 

@@ -73,7 +73,7 @@ def test_distributed_numbering_matches_single_task(spark, scratch, monkeypatch):
     rows = [(D1 + dt.timedelta(days=i % 40), f"k{i % 7}", i, i) for i in range(500)]
     small = StoredTable(spark, os.path.join(scratch, "small"), SPEC)
     small.insert_or_ignore(_batch(spark, rows).repartition(5), ["seq"])
-    monkeypatch.setattr(tables_mod, "SINGLE_TASK_NUMBERING_LIMIT", 0)
+    monkeypatch.setattr(tables_mod, "SINGLE_TASK_NUMBERING_BYTES", -1)
     big = StoredTable(spark, os.path.join(scratch, "big"), SPEC)
     big.insert_or_ignore(_batch(spark, rows).repartition(3), ["seq"])
     assert _stored(small) == _stored(big)
@@ -119,3 +119,17 @@ def test_replayed_batch_reference_is_recorded(spark, scratch):
     assert table.committed_refs() == {"stream:0"}
     log = table.load_log().collect()
     assert [(r.offered, r.inserted) for r in log] == [(2, 1)]
+
+
+def test_empty_batches_commit_empty_loads(spark, scratch):
+    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
+    empty = _batch(spark, []).where("seq > 0")
+    res = table.insert_or_ignore(empty, ["seq"])
+    assert (res.offered, res.inserted) == (0, 0)
+    table.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
+    res = table.insert_or_ignore(_batch(spark, ROWS[:2]).where("seq < 0"), ["seq"])
+    assert (res.offered, res.inserted) == (0, 0)
+    assert table.read().count() == 1
+    unkeyed = StoredTable(spark, os.path.join(scratch, "u"), TableSpec(columns=SPEC.columns))
+    assert unkeyed.append(empty.drop("seq")).inserted == 0
+    assert unkeyed.read().count() == 0
