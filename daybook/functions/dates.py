@@ -21,48 +21,31 @@ MONTH_FIRST = "M/d/yyyy"
 DAY_FIRST = "d/M/yyyy"
 
 
-_DIGITS = "0123456789"
+def _slashed(t: Column, fmt: str) -> Column:
+    """``d/M/yyyy`` or ``M/d/yyyy`` text as a date; year 0000 does not exist."""
+    return F.when(~t.endswith("/0000"), F.try_to_date(t, fmt))
 
 
-def _slashed(t: Column, day_first: bool) -> Column:
-    """``d/M/yyyy`` or ``M/d/yyyy`` text rewritten as ISO text, when it has that shape.
+def _iso(t: Column) -> Column:
+    """``yyyy-MM-dd`` text (exactly that shape) as a date.
 
-    The shape check needs no regular expression: with the digits deleted only
-    the two slashes may remain, and the parts must be 1-2, 1-2 and 4 digits
-    long. The rewritten text then goes through Spark's string-to-date cast,
-    which checks the calendar (31 February is null) and is much cheaper than a
-    pattern formatter. Year 0000 does not exist in the yyyy pattern and stays
-    null. ``get`` returns null for a missing part, so short values never fail.
+    The shape is checked with plain string functions and the text goes
+    through Spark's string-to-date cast, which checks the calendar (30
+    February is null) and is much cheaper than a pattern formatter.
     """
-    parts = F.split(t, "/")
-    first, second, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    ok = ((F.translate(t, _DIGITS, "") == F.lit("//"))
-          & F.length(first).between(1, 2) & F.length(second).between(1, 2)
-          & (F.length(year) == 4) & (year != F.lit("0000")))
-    day, month = (first, second) if day_first else (second, first)
-    return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
-                               F.lpad(day, 2, "0")))
-
-
-def _iso(t: Column) -> Column:
-    """``yyyy-MM-dd`` text (exactly that shape), for the date cast."""
-    ok = ((F.length(t) == 10) & (F.translate(t, _DIGITS, "") == F.lit("--"))
-          & (F.substring(t, 5, 1) == F.lit("-")) & (F.substring(t, 1, 4) != F.lit("0000")))
-    return F.when(ok, t)
+    ok = ((F.length(t) == 10) & (F.substring(t, 5, 1) == F.lit("-"))
+          & (F.substring(t, 8, 1) == F.lit("-")) & (F.substring(t, 1, 4) != F.lit("0000")))
+    return F.when(ok, t.try_cast("date"))
 
 
 def parse_date(c: Column | str, fmt: str) -> Column:
-    """Parse trimmed text with one of the three layouts; failures and impossible days are null."""
+    """Parse trimmed text with one layout; failures and impossible days are null."""
     t = trim_unicode(c)
-    if fmt == DAY_FIRST:
-        text = _slashed(t, day_first=True)
-    elif fmt == MONTH_FIRST:
-        text = _slashed(t, day_first=False)
-    elif fmt == ISO:
-        text = _iso(t)
-    else:
-        return F.try_to_date(t, fmt)
-    return text.try_cast("date")
+    if fmt == ISO:
+        return _iso(t)
+    if fmt in (DAY_FIRST, MONTH_FIRST):
+        return _slashed(t, fmt)
+    return F.try_to_date(t, fmt)
 
 
 def parse_day_first_or_iso(c: Column | str) -> Column:
@@ -71,18 +54,21 @@ def parse_day_first_or_iso(c: Column | str) -> Column:
 
 
 def day_first_or_iso_trimmed(t: Column | str) -> Column:
-    """As :func:`parse_day_first_or_iso`, for text that is already trimmed."""
+    """As :func:`parse_day_first_or_iso`, for text that is already trimmed.
+
+    Written so that a filter on it (where Spark does not share repeated
+    sub-expressions) stays cheap: one formatter parse and one cast.
+    """
     t = _col(t)
-    return F.coalesce(_slashed(t, day_first=True), _iso(t)).try_cast("date")
+    return F.coalesce(_slashed(t, DAY_FIRST), _iso(t))
 
 
 def parse_with_format_column(c: Column | str, fmt: Column) -> Column:
     """Parse with a layout held in a column (one value per job)."""
     t = trim_unicode(c)
-    text = (F.when(fmt == ISO, _iso(t))
-            .when(fmt == MONTH_FIRST, _slashed(t, day_first=False))
-            .otherwise(_slashed(t, day_first=True)))
-    return text.try_cast("date")
+    return (F.when(fmt == ISO, _iso(t))
+            .when(fmt == MONTH_FIRST, _slashed(t, MONTH_FIRST))
+            .otherwise(_slashed(t, DAY_FIRST)))
 
 
 def guess_format(c: Column | str) -> Column:

@@ -41,6 +41,7 @@ DELAY_TABLE = TableSpec(
     extra=(T.StructField("source_file", T.StringType()),
            T.StructField("line_no", T.LongType()),
            T.StructField("received_at", T.TimestampNTZType())),
+    month_of="delay_date",
 )
 
 
@@ -158,12 +159,12 @@ def top_corridors(stored: DataFrame, year: int = REPORT_YEAR,
 
 def delay_year_total_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored minutes of 2025."""
-    return year_total(_loaded_table(spark, tables_dir)[0].read())
+    return year_total(_loaded_table(spark, tables_dir)[0].read(REPORT_YEAR))
 
 
 def delay_top5_corridors_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five corridors with the most stored minutes in 2025, also exported as CSV."""
-    top = top_corridors(_loaded_table(spark, tables_dir)[0].read())
+    top = top_corridors(_loaded_table(spark, tables_dir)[0].read(REPORT_YEAR))
     export_csv(top, fresh_location(spark, "delay-top5"),
                {"corridor": "Corridor", "total": "Total"}, [F.col("rank").asc()])
     return top
@@ -171,7 +172,7 @@ def delay_top5_corridors_2025(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def delay_corridor_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every corridor's stored 2025 minutes, ranked."""
-    stored = _loaded_table(spark, tables_dir)[0].read()
+    stored = _loaded_table(spark, tables_dir)[0].read(REPORT_YEAR)
     return R.ranked_totals(stored.where(in_year("delay_date", REPORT_YEAR)), "corridor",
                            "minutes")
 
@@ -209,7 +210,8 @@ def run_delay_job(spark: SparkSession, raw: DataFrame, table: StoredTable, expor
     table.create_if_absent()
     result = load_keyed(table, clean)
     stored = table.read()
-    top = top_corridors(stored, year, k)
+    in_year_rows = table.read(year)
+    top = top_corridors(in_year_rows, year, k)
     export_csv(top, export_path, {"corridor": "Corridor", "total": "Total"},
                [F.col("rank").asc()])
     return DelayJobResult(
@@ -223,7 +225,7 @@ def run_delay_job(spark: SparkSession, raw: DataFrame, table: StoredTable, expor
         monthly=R.monthly_totals(clean, "delay_date", "minutes", year),
         load=result,
         stored=stored,
-        year_total=year_total(stored, year),
+        year_total=year_total(in_year_rows, year),
         top_corridors=top,
         export_path=export_path,
     )

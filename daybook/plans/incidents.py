@@ -46,6 +46,7 @@ INCIDENT_TABLE = TableSpec(
     extra=(T.StructField("source_file", T.StringType()),
            T.StructField("line_no", T.LongType()),
            T.StructField("received_at", T.TimestampNTZType())),
+    month_of="incident_date",
 )
 
 
@@ -213,13 +214,13 @@ def top_systems(stored: DataFrame, year: int = REPORT_YEAR, k: int = TOP_SYSTEMS
 
 def incident_year_total_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2025 total of the stored, deduplicated table."""
-    return year_total(_loaded_table(spark, tables_dir).read())
+    return year_total(_loaded_table(spark, tables_dir).read(REPORT_YEAR))
 
 
 def incident_top3_systems_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three systems of 2025 in the stored table, also exported as CSV."""
     table = _loaded_table(spark, tables_dir)
-    top = top_systems(table.read())
+    top = top_systems(table.read(REPORT_YEAR))
     export_csv(top, fresh_location(spark, "incident-top3"), {"system": "System", "total": "Total"},
                [F.col("rank").asc()])
     return top
@@ -227,7 +228,7 @@ def incident_top3_systems_2025(spark: SparkSession, tables_dir: str) -> DataFram
 
 def incident_system_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every system's stored 2025 total, ranked."""
-    stored = _loaded_table(spark, tables_dir).read()
+    stored = _loaded_table(spark, tables_dir).read(REPORT_YEAR)
     return R.ranked_totals(stored.where(in_year("incident_date", REPORT_YEAR)), "system", "count")
 
 
@@ -316,7 +317,8 @@ def run_incident_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
     result = load_keyed(table, clean)
     stored_all = table.stored_rows()
     stored = table.read()
-    top = top_systems(stored, year, k)
+    in_year_rows = table.read(year)
+    top = top_systems(in_year_rows, year, k)
     export_csv(top, export_path, {"system": "System", "total": "Total"}, [F.col("rank").asc()])
     return IncidentJobResult(
         preview=preview(raw, load_order(), 5),
@@ -329,7 +331,7 @@ def run_incident_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
         load=result,
         stored=stored,
         load_report=load_report(raw, clean, stored_all),
-        year_total=year_total(stored, year),
+        year_total=year_total(in_year_rows, year),
         top_systems=top,
         export_path=export_path,
     )

@@ -49,6 +49,7 @@ SALES_KEYED_TABLE = TableSpec(
     key=("sale_date", "product"),
     nulls_equal=True,
     extra=_PROVENANCE,
+    month_of="sale_date",
 )
 
 SALES_TABLE = TableSpec(
@@ -58,6 +59,7 @@ SALES_TABLE = TableSpec(
              T.StructField("price", T.DoubleType()),
              T.StructField("total", T.DoubleType())),
     extra=_PROVENANCE,
+    month_of="sale_date",
 )
 
 KEYED_CLEAN_COLUMNS = ["source_file", "line_no", "sale_date", "product", "quantity", "price",
@@ -137,17 +139,17 @@ def year_total_text(total: DataFrame) -> DataFrame:
 
 def sales_stored_year_total_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales value of 2023 in the keyed table."""
-    return stored_year_total(_keyed_loaded(spark, tables_dir).read())
+    return stored_year_total(_keyed_loaded(spark, tables_dir).read(REPORT_YEAR))
 
 
 def sales_stored_product_summary_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored units per product in 2023, ranked."""
-    return product_summary(_keyed_loaded(spark, tables_dir).read())
+    return product_summary(_keyed_loaded(spark, tables_dir).read(REPORT_YEAR))
 
 
 def sales_year_total_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table's 2023 total as text with two decimals."""
-    return year_total_text(stored_year_total(_keyed_loaded(spark, tables_dir).read()))
+    return year_total_text(stored_year_total(_keyed_loaded(spark, tables_dir).read(REPORT_YEAR)))
 
 
 @dataclass
@@ -172,7 +174,7 @@ def run_keyed_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
     table.create_if_absent()
     result = load_keyed(table, clean)
     stored = table.read()
-    total = stored_year_total(stored, year)
+    total = stored_year_total(table.read(year), year)
     return KeyedSalesResult(
         clean=clean.select(*KEYED_CLEAN_COLUMNS),
         quantity_by_product=R.totals_in_key_order(clean, "product", "quantity", out="quantity"),
@@ -181,7 +183,7 @@ def run_keyed_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
         stored=stored,
         year_total=total,
         year_total_text=year_total_text(total),
-        product_summary=product_summary(stored, year),
+        product_summary=product_summary(table.read(year), year),
     )
 
 
@@ -264,8 +266,8 @@ def run_replace_sales_job(spark: SparkSession, source_path: str, table: StoredTa
         resampled=R.monthly_resampled(clean, "sale_date", "total", year),
         load=result,
         stored=stored,
-        year_total=R.year_total(stored, "sale_date", "total", year),
-        product_summary=product_summary(stored, year),
+        year_total=R.year_total(table.read(year), "sale_date", "total", year),
+        product_summary=product_summary(table.read(year), year),
     )
 
 
@@ -338,8 +340,8 @@ def run_append_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable
         monthly=R.monthly_totals(stored, "sale_date", "total"),
         quantity_by_product=R.totals_in_key_order(stored, "product", "quantity",
                                                   out="quantity"),
-        year_total=R.year_total(stored, "sale_date", "total", year),
-        product_summary=product_summary(stored, year),
+        year_total=R.year_total(table.read(year), "sale_date", "total", year),
+        product_summary=product_summary(table.read(year), year),
     )
 
 

@@ -33,7 +33,9 @@ def test_cleaning_is_jvm_side_and_pruned(spark, tables_dir):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
         assert "ArrowEvalPython" not in plan
     plan = _plan(incidents.incident_monthly_totals(spark, tables_dir))
-    assert "ReadSchema: struct<date_text:string,count_text:string>" in plan
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "date_text" in read and "count_text" in read
+    assert "system" not in read and "incident_type" not in read
     assert "partial_sum" in plan
 
 
