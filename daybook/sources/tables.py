@@ -43,7 +43,7 @@ MONTH = "part_month"
 # Loads whose new rows are estimated (by the query planner, before running)
 # at up to this many bytes number their ids in one sorted task; larger loads
 # use the distributed range numbering.
-SINGLE_TASK_NUMBERING_BYTES = 256 * 1024 * 1024
+SINGLE_TASK_NUMBERING_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
