@@ -41,7 +41,7 @@ DELAY_TABLE = TableSpec(
     extra=(T.StructField("source_file", T.StringType()),
            T.StructField("line_no", T.LongType()),
            T.StructField("received_at", T.TimestampNTZType())),
-    month_of="delay_date",
+    year_of="delay_date",
 )
 
 

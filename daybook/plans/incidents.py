@@ -46,7 +46,7 @@ INCIDENT_TABLE = TableSpec(
     extra=(T.StructField("source_file", T.StringType()),
            T.StructField("line_no", T.LongType()),
            T.StructField("received_at", T.TimestampNTZType())),
-    month_of="incident_date",
+    year_of="incident_date",
 )
 
 

@@ -49,7 +49,7 @@ SALES_KEYED_TABLE = TableSpec(
     key=("sale_date", "product"),
     nulls_equal=True,
     extra=_PROVENANCE,
-    month_of="sale_date",
+    year_of="sale_date",
 )
 
 SALES_TABLE = TableSpec(
@@ -59,7 +59,7 @@ SALES_TABLE = TableSpec(
              T.StructField("price", T.DoubleType()),
              T.StructField("total", T.DoubleType())),
     extra=_PROVENANCE,
-    month_of="sale_date",
+    year_of="sale_date",
 )
 
 KEYED_CLEAN_COLUMNS = ["source_file", "line_no", "sale_date", "product", "quantity", "price",

@@ -38,7 +38,7 @@ from daybook.operators.numbering import number_rows
 
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
-MONTH = "part_month"
+YEAR = "part_year"
 
 # Loads whose new rows are estimated (by the query planner, before running)
 # at up to this many bytes number their ids in one sorted task; larger loads
@@ -59,9 +59,9 @@ class TableSpec:
     empty for an unkeyed table); ``nulls_equal`` whether a null key part
     equals another null (otherwise a row with a null key part matches nothing
     and is always inserted); ``id_column`` a surrogate id numbered in load
-    order; ``extra`` provenance columns stored alongside; ``month_of`` a
-    date column whose calendar month partitions the stored files, so loads
-    and year reports read only the months they need.
+    order; ``extra`` provenance columns stored alongside; ``year_of`` a
+    date column whose calendar year partitions the stored files, so loads
+    and year reports read only the years they need.
     """
 
     columns: tuple[T.StructField, ...]
@@ -69,7 +69,7 @@ class TableSpec:
     nulls_equal: bool = False
     id_column: str | None = None
     extra: tuple[T.StructField, ...] = field(default=())
-    month_of: str | None = None
+    year_of: str | None = None
 
     @property
     def declared_names(self) -> list[str]:
@@ -81,13 +81,13 @@ class TableSpec:
         fields = ([T.StructField(self.id_column, T.LongType())] if self.id_column else [])
         fields += list(self.columns) + list(self.extra)
         fields += [T.StructField(LOAD_ID, T.LongType()), T.StructField(LOAD_TAG, T.StringType())]
-        if self.month_of:
-            fields.append(T.StructField(MONTH, T.StringType()))
+        if self.year_of:
+            fields.append(T.StructField(YEAR, T.IntegerType()))
         return T.StructType(fields)
 
     @property
     def partition_columns(self) -> list[str]:
-        return [LOAD_TAG, MONTH] if self.month_of else [LOAD_TAG]
+        return [LOAD_TAG, YEAR] if self.year_of else [LOAD_TAG]
 
     @property
     def payload_names(self) -> list[str]:
@@ -228,35 +228,32 @@ class StoredTable:
             rows, "load_id bigint, load_tag string, mode string, offered bigint, "
                   "inserted bigint, max_id bigint, batch_ref string")
 
-    def _rows_of_tags(self, tags: list[str], months: list[str | None] | None = None
+    def _rows_of_tags(self, tags: list[str], years: list[int | None] | None = None
                       ) -> DataFrame:
-        """Rows of the given loads; ``months`` (``yyyy-MM``, None for undated)
-        restricts a month-partitioned table to those partitions."""
+        """Rows of the given loads; ``years`` (None for undated rows) restricts
+        a year-partitioned table to those partitions."""
         df = self.spark.read.schema(self.spec.stored_schema).parquet(self.data_path)
         if not tags:
             return df.where(F.lit(False))
         df = df.where(F.col(LOAD_TAG).isin(*tags))
-        if months is not None and self.spec.month_of:
-            named = [m for m in months if m is not None]
-            keep = F.col(MONTH).isin(*named) if named else F.lit(False)
-            if any(m is None for m in months):
-                keep = keep | F.col(MONTH).isNull()
+        if years is not None and self.spec.year_of:
+            named = [y for y in years if y is not None]
+            keep = F.col(YEAR).isin(*named) if named else F.lit(False)
+            if any(y is None for y in years):
+                keep = keep | F.col(YEAR).isNull()
             df = df.where(keep)
         return df
 
     def stored_rows(self, year: int | None = None) -> DataFrame:
         """All stored columns of visible committed loads (provenance included).
 
-        ``year`` keeps rows dated in that year; on a month-partitioned table
-        only that year's month partitions are read.
+        ``year`` keeps rows dated in that year; on a year-partitioned table
+        only that year's partition is read.
         """
-        months = None
-        if year is not None and self.spec.month_of:
-            months = [f"{year:04d}-{m:02d}" for m in range(1, 13)]
-        df = self._rows_of_tags(self._state()[2], months)
-        if year is not None and self.spec.month_of:
+        df = self._rows_of_tags(self._state()[2], None if year is None else [year])
+        if year is not None and self.spec.year_of:
             lo, hi = _dt.date(year, 1, 1), _dt.date(year + 1, 1, 1)
-            date = F.col(self.spec.month_of)
+            date = F.col(self.spec.year_of)
             df = df.where((date >= F.lit(lo)) & (date < F.lit(hi)))
         return df
 
@@ -274,8 +271,8 @@ class StoredTable:
         The count is observed while writing, so it costs no extra pass.
         """
         out = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long")).withColumn(LOAD_TAG, F.lit(tag))
-        if self.spec.month_of:
-            out = out.withColumn(MONTH, F.date_format(self.spec.month_of, "yyyy-MM"))
+        if self.spec.year_of:
+            out = out.withColumn(YEAR, F.year(self.spec.year_of))
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.stored_schema.fields])
         written = Observation(f"load-{tag}")
         out = out.observe(written, F.count(F.lit(1)).alias("rows"))
@@ -331,13 +328,12 @@ class StoredTable:
                   .groupBy(*key, "__solo")
                   .agg(F.min(F.struct(*[F.col(c) for c in ordered_fields])).alias("__first"))
                   .select(*key, *[F.col(f"__first.{c}").alias(c) for c in ordered_fields]))
-        months = None
-        if spec.month_of and tags:
-            # Only the stored months that this batch touches can hold its keys
-            # (one small row per calendar month, collected to prune partitions).
-            months = [r[0] for r in rows.select(F.date_format(spec.month_of, "yyyy-MM"))
-                      .distinct().collect()]
-        stored_keys = (self._rows_of_tags(tags, months)
+        years = None
+        if spec.year_of and tags:
+            # Only the stored years that this batch touches can hold its keys
+            # (one small row per calendar year, collected to prune partitions).
+            years = [r[0] for r in rows.select(F.year(spec.year_of)).distinct().collect()]
+        stored_keys = (self._rows_of_tags(tags, years)
                        .select(*[F.col(k).alias(f"__s_{k}") for k in key]))
         if spec.nulls_equal:
             cond = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in key]

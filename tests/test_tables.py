@@ -135,21 +135,21 @@ def test_empty_batches_commit_empty_loads(spark, scratch):
     assert unkeyed.read().count() == 0
 
 
-MONTHLY = TableSpec(columns=SPEC.columns, key=SPEC.key, nulls_equal=False, id_column="id",
-                    extra=SPEC.extra, month_of="d")
+YEARLY = TableSpec(columns=SPEC.columns, key=SPEC.key, nulls_equal=False, id_column="id",
+                   extra=SPEC.extra, year_of="d")
 
 
-def test_month_partitions_give_the_same_table(spark, scratch):
+def test_year_partitions_give_the_same_table(spark, scratch):
     rows = [(D1 + dt.timedelta(days=(i * 37) % 400), f"k{i % 5}", i, i) for i in range(300)]
     rows += [(None, "k1", 999, 1000), (D1, None, 5, 1001)]
     plain = StoredTable(spark, os.path.join(scratch, "plain"), SPEC)
-    monthly = StoredTable(spark, os.path.join(scratch, "monthly"), MONTHLY)
-    for table in (plain, monthly):
+    yearly = StoredTable(spark, os.path.join(scratch, "yearly"), YEARLY)
+    for table in (plain, yearly):
         table.insert_or_ignore(_batch(spark, rows[:150]), ["seq"])
         table.insert_or_ignore(_batch(spark, rows[100:]), ["seq"])
-    assert _stored(plain) == _stored(monthly)
-    year = monthly.read(2025)
+    assert _stored(plain) == _stored(yearly)
+    year = yearly.read(2025)
     assert sorted(tuple(r) for r in year.collect()) == sorted(
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
-    assert "part_month" in plan
+    assert "part_year" in plan
