@@ -46,6 +46,11 @@ YEAR = "part_year"
 SINGLE_TASK_NUMBERING_BYTES = 16 * 1024 * 1024
 
 
+# Batches estimated at up to this many bytes have their keys broadcast when
+# they are checked against the stored keys.
+BROADCAST_BATCH_BYTES = 64 * 1024 * 1024
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a plan's output, in bytes (no job runs)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -335,11 +340,24 @@ class StoredTable:
             years = [r[0] for r in rows.select(F.year(spec.year_of)).distinct().collect()]
         stored_keys = (self._rows_of_tags(tags, years)
                        .select(*[F.col(k).alias(f"__s_{k}") for k in key]))
-        if spec.nulls_equal:
-            cond = [F.col(k).eqNullSafe(F.col(f"__s_{k}")) for k in key]
+
+        def matches(left: str, right: str) -> Column:
+            def pair(k: str) -> Column:
+                a, b = F.col(f"{left}{k}"), F.col(f"{right}{k}")
+                return a.eqNullSafe(b) if spec.nulls_equal else a == b
+            return reduce(lambda x, y: x & y, [pair(k) for k in key])
+
+        if tags and estimated_bytes(firsts) <= BROADCAST_BATCH_BYTES:
+            # A batch that is small next to the table: its keys are broadcast
+            # into a semi join over the stored keys, so the table is scanned
+            # but never shuffled; the stored keys it hits (at most one per
+            # batch key) are then broadcast into the anti join.
+            batch_keys = firsts.select(*[F.col(k).alias(f"__b_{k}") for k in key])
+            hits = stored_keys.join(F.broadcast(batch_keys), matches("__s_", "__b_"),
+                                    "left_semi")
+            fresh = firsts.join(F.broadcast(hits), matches("", "__s_"), "left_anti")
         else:
-            cond = [F.col(k) == F.col(f"__s_{k}") for k in key]
-        fresh = firsts.join(stored_keys, reduce(lambda a, b: a & b, cond), "left_anti")
+            fresh = firsts.join(stored_keys, matches("", "__s_"), "left_anti")
         fresh = fresh.select(*rows.columns)
         return self._finish(fresh, last_load + 1, max_id, offered, order, "insert", batch_ref)
 

@@ -153,3 +153,14 @@ def test_year_partitions_give_the_same_table(spark, scratch):
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
     assert "part_year" in plan
+
+
+def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
+    broadcast = StoredTable(spark, os.path.join(scratch, "b"), SPEC)
+    for part in (ROWS[:3], ROWS[3:]):
+        broadcast.insert_or_ignore(_batch(spark, part), ["seq"])
+    monkeypatch.setattr(tables_mod, "BROADCAST_BATCH_BYTES", -1)
+    shuffled = StoredTable(spark, os.path.join(scratch, "s"), SPEC)
+    for part in (ROWS[:3], ROWS[3:]):
+        shuffled.insert_or_ignore(_batch(spark, part), ["seq"])
+    assert _stored(broadcast) == _stored(shuffled)
