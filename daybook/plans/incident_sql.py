@@ -149,3 +149,20 @@ parsed AS (
 SELECT (SELECT date_format FROM fmt) AS date_format,
        CAST(count(*) AS BIGINT) AS rows_kept, CAST(coalesce(sum(n), 0) AS BIGINT) AS count_total
 FROM parsed WHERE d IS NOT NULL"""
+
+INCIDENT_ARRIVAL_LAG_SQL = f"""WITH {INCIDENT_CLEAN_CTE},
+files AS (SELECT source_file, min(CAST(received_at AS DATE)) AS arrival_date
+          FROM incident_log GROUP BY source_file),
+per_file AS (
+  SELECT source_file, count(*) AS n_dated,
+         count(*) FILTER (WHERE date_diff('day', incident_date, CAST(received_at AS DATE)) > 7)
+           AS n_late,
+         count(*) FILTER (WHERE date_diff('day', incident_date, CAST(received_at AS DATE)) < 0)
+           AS n_future,
+         max(date_diff('day', incident_date, CAST(received_at AS DATE))) AS max_lag_days
+  FROM incident_clean_rows GROUP BY source_file)
+SELECT files.source_file, arrival_date, CAST(coalesce(n_dated, 0) AS BIGINT) AS n_dated,
+       CAST(coalesce(n_late, 0) AS BIGINT) AS n_late,
+       CAST(coalesce(n_future, 0) AS BIGINT) AS n_future,
+       CAST(max_lag_days AS INTEGER) AS max_lag_days
+FROM files LEFT JOIN per_file USING (source_file)"""

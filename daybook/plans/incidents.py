@@ -10,7 +10,6 @@ and returns one result.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.dates import (DAY_FIRST, ISO, guess_format, in_year,
-                                     parse_day_first_or_iso, parse_with_format_column)
+from daybook.functions.dates import (DAY_FIRST, guess_format, in_year, parse_day_first_or_iso,
+                                     parse_with_format_column)
 from daybook.functions.numbers import parse_measure
 from daybook.functions.text import is_missing_token, normalize_label, trim_unicode
 from daybook.operators import clean as C
@@ -163,6 +162,38 @@ def incident_dates_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fmt.crossJoin(stats)
 
 
+LATE_AFTER_DAYS = 7
+
+
+def arrival_lag(raw: DataFrame, clean: DataFrame, late_after: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivered file: dated lines, lines dated more than ``late_after`` days
+    before the file arrived, lines dated after it arrived, and the largest lag.
+
+    Late lines are loaded like any other; this audit shows where they come
+    from. Files whose lines are all undated have zero counts.
+    """
+    files = raw.groupBy("source_file").agg(F.min(F.to_date("received_at")).alias("arrival_date"))
+    lag = F.datediff(F.to_date("received_at"), F.col("incident_date"))
+    per_file = clean.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_dated"),
+        F.count_if(lag > late_after).alias("n_late"),
+        F.count_if(lag < 0).alias("n_future"),
+        F.max(lag).alias("max_lag_days"))
+    out = files.join(per_file, "source_file", "left")
+    zero = F.lit(0).cast("long")
+    return out.select("source_file", "arrival_date",
+                      F.coalesce("n_dated", zero).alias("n_dated"),
+                      F.coalesce("n_late", zero).alias("n_late"),
+                      F.coalesce("n_future", zero).alias("n_future"),
+                      F.col("max_lag_days").cast("int").alias("max_lag_days"))
+
+
+def incident_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-line audit of every delivered incident file."""
+    raw = lines(spark, tables_dir)
+    return arrival_lag(raw, C.clean_incidents(raw))
+
+
 # -- stored table ------------------------------------------------------------
 
 def incident_table(spark: SparkSession, path: str) -> StoredTable:
@@ -344,5 +375,3 @@ def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            fresh_location(spark, "incident-top3"))
     return job.top_systems
 
-
-__all__ = [n for n in dir() if n.startswith("incident_")] + ["run_incident_job", "ISO"]

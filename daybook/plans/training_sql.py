@@ -79,8 +79,9 @@ def _normal(row_id: str, tag: str) -> str:
 _GENERATED_CTE = f"""s AS (SELECT row_id, features FROM feature_rows WHERE set_name = 'bin4_logit'),
 dim AS (SELECT len(features) AS d FROM s GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
 gen AS (SELECT row_id AS id,
-               list_transform(range(0, (SELECT d FROM dim)),
-                              lambda j: {_normal('row_id', "'x' || CAST(j AS VARCHAR)")}) AS features
+               list_transform(
+                   range(0, (SELECT d FROM dim)),
+                   lambda j: {_normal('row_id', "'x' || CAST(j AS VARCHAR)")}) AS features
         FROM s)"""
 
 NORMAL_FEATURES_SQL = f"""WITH {_GENERATED_CTE}

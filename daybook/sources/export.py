@@ -12,11 +12,12 @@ def export_csv(df: DataFrame, path: str, columns: dict[str, str],
 
     ``columns`` maps result columns to header names, in output order. Meant for
     bounded results such as a top-k list: the rows are gathered into a single
-    sorted partition so the folder holds exactly one data file. Returns the
-    folder written.
+    sorted partition so the folder holds exactly one data file. The folder
+    must not exist yet: an export never replaces files it did not write.
+    Returns the folder written.
     """
     ordered = df.orderBy(*order).select(*[F.col(c).alias(h) for c, h in columns.items()])
-    (ordered.coalesce(1).write.mode("overwrite")
+    (ordered.coalesce(1).write.mode("errorifexists")
      .option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

@@ -404,6 +404,3 @@ class StoredTable:
         rows = self._prepare(batch)
         return self._finish(rows, last_load + 1, 0, None, [], "replace", None)
 
-
-def order_columns(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc() for c in cols]

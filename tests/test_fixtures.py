@@ -169,7 +169,8 @@ def test_one_training_step(spark):
     # A 1-1-1 network, both weights 1 and both biases 0, identity output.
     net = M.Network([(np.array([[1.0]]), np.array([0.0])), (np.array([[1.0]]), np.array([0.0]))],
                     "identity")
-    rows = spark.createDataFrame([([1.0], 3.0), ([-1.0], 1.0)], "features array<double>, label double")
+    rows = spark.createDataFrame([([1.0], 3.0), ([-1.0], 1.0)],
+                                 "features array<double>, label double")
     n, loss, grad = M.mean_gradient(rows, net, "mse", 1)
     assert n == 2 and loss == pytest.approx(2.5)
     assert grad == pytest.approx([-2.0, -2.0, -2.0, -3.0])

@@ -36,7 +36,8 @@ def test_filters(spark):
 
 
 def test_formats_and_casts(spark):
-    row = _df(spark).select(format_date("d", "yyyy-MM").alias("m"), format_date("d", "yyyy").alias("y"),
+    row = _df(spark).select(format_date("d", "yyyy-MM").alias("m"),
+                            format_date("d", "yyyy").alias("y"),
                             cast_measure("v", "long").alias("n")).first()
     assert (row.m, row.y, row.n) == ("2022-12", "2022", 1)
     got = [r[0] for r in _df(spark).select(cast_measure("v", "long")).collect()]
