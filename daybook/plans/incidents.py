@@ -284,11 +284,14 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable)
     clean = (C.clean_incidents(raw).withColumn("__day", F.to_date("received_at"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        # One grouped pass gives every day's size (one row per arrival day).
+        # One grouped pass gives every day's size and years (one row per arrival
+        # day, a few years each).
         sizes = {r["d"]: r["n"] for r in raw.groupBy(F.to_date("received_at").alias("d"))
                  .agg(F.count(F.lit(1)).alias("n")).collect() if r["d"] is not None}
-        offered = {r["d"]: r["n"] for r in clean.groupBy(F.col("__day").alias("d"))
-                   .agg(F.count(F.lit(1)).alias("n")).collect()}
+        per_day = {r["d"]: (r["n"], list(r["years"]))
+                   for r in clean.groupBy(F.col("__day").alias("d"))
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.collect_set(F.year("incident_date")).alias("years")).collect()}
         done = table.committed_refs()
         report = []
         for day in sorted(sizes):
@@ -296,8 +299,9 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable)
             if ref in done:
                 continue
             batch = clean.where(F.col("__day") == F.lit(day)).drop("__day")
-            result = table.insert_or_ignore(batch, ORDER, batch_ref=ref,
-                                            offered=offered.get(day, 0))
+            offered, years = per_day.get(day, (0, []))
+            result = table.insert_or_ignore(batch, ORDER, batch_ref=ref, offered=offered,
+                                            years=years)
             report.append((day, result.offered, result.inserted))
     finally:
         clean.unpersist()

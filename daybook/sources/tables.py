@@ -47,8 +47,10 @@ SINGLE_TASK_NUMBERING_BYTES = 16 * 1024 * 1024
 
 
 # Batches estimated at up to this many bytes have their keys broadcast when
-# they are checked against the stored keys.
+# they are checked against the stored keys of a table estimated above
+# SEMI_JOIN_TABLE_BYTES.
 BROADCAST_BATCH_BYTES = 64 * 1024 * 1024
+SEMI_JOIN_TABLE_BYTES = 256 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -298,14 +300,16 @@ class StoredTable:
 
     def insert_or_ignore(self, batch: DataFrame, order: list[str],
                          batch_ref: str | None = None,
-                         offered: int | None = None) -> LoadResult:
+                         offered: int | None = None,
+                         years: list[int | None] | None = None) -> LoadResult:
         """Insert the rows whose key is not stored yet; stored rows are never changed.
 
         Per key the first row of the batch in ``order`` wins. ``order`` names
         columns of the batch (stored as provenance or declared columns) that
         identify a row's position in load order. ``batch_ref``, when given,
         is recorded with the commit so a replayed batch can be recognised.
-        ``offered`` is the batch's row count when the caller already knows it.
+        ``offered`` is the batch's row count and ``years`` the calendar years
+        of its dates (None for undated), when the caller already knows them.
         """
         spec = self.spec
         if not spec.key:
@@ -333,11 +337,12 @@ class StoredTable:
                   .groupBy(*key, "__solo")
                   .agg(F.min(F.struct(*[F.col(c) for c in ordered_fields])).alias("__first"))
                   .select(*key, *[F.col(f"__first.{c}").alias(c) for c in ordered_fields]))
-        years = None
-        if spec.year_of and tags:
+        if spec.year_of and tags and years is None:
             # Only the stored years that this batch touches can hold its keys
             # (one small row per calendar year, collected to prune partitions).
             years = [r[0] for r in rows.select(F.year(spec.year_of)).distinct().collect()]
+        if not spec.year_of:
+            years = None
         stored_keys = (self._rows_of_tags(tags, years)
                        .select(*[F.col(k).alias(f"__s_{k}") for k in key]))
 
@@ -347,11 +352,13 @@ class StoredTable:
                 return a.eqNullSafe(b) if spec.nulls_equal else a == b
             return reduce(lambda x, y: x & y, [pair(k) for k in key])
 
-        if tags and estimated_bytes(firsts) <= BROADCAST_BATCH_BYTES:
-            # A batch that is small next to the table: its keys are broadcast
-            # into a semi join over the stored keys, so the table is scanned
-            # but never shuffled; the stored keys it hits (at most one per
-            # batch key) are then broadcast into the anti join.
+        if (tags and estimated_bytes(firsts) <= BROADCAST_BATCH_BYTES
+                and estimated_bytes(stored_keys) > SEMI_JOIN_TABLE_BYTES):
+            # A batch that is small next to a large table: its keys are
+            # broadcast into a semi join over the stored keys, so the table is
+            # scanned but never shuffled; the stored keys it hits (at most one
+            # per batch key) are then broadcast into the anti join. A small
+            # table needs none of this: the planner broadcasts it by itself.
             batch_keys = firsts.select(*[F.col(k).alias(f"__b_{k}") for k in key])
             hits = stored_keys.join(F.broadcast(batch_keys), matches("__s_", "__b_"),
                                     "left_semi")

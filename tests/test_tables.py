@@ -34,7 +34,8 @@ def _batch(spark, rows):
 
 
 def _stored(table):
-    return sorted(tuple(r) for r in table.read().collect())
+    return sorted((tuple(r) for r in table.read().collect()),
+                  key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_first_row_per_key_wins_and_null_keys_match_nothing(spark, scratch):
@@ -155,12 +156,13 @@ def test_year_partitions_give_the_same_table(spark, scratch):
     assert "part_year" in plan
 
 
-def test_large_batch_path_gives_the_same_table(spark, scratch, monkeypatch):
-    broadcast = StoredTable(spark, os.path.join(scratch, "b"), SPEC)
+@pytest.mark.parametrize("spec", [SPEC, NULLS_EQUAL])
+def test_semi_join_route_gives_the_same_table(spark, scratch, monkeypatch, spec):
+    plain = StoredTable(spark, os.path.join(scratch, "p"), spec)
     for part in (ROWS[:3], ROWS[3:]):
-        broadcast.insert_or_ignore(_batch(spark, part), ["seq"])
-    monkeypatch.setattr(tables_mod, "BROADCAST_BATCH_BYTES", -1)
-    shuffled = StoredTable(spark, os.path.join(scratch, "s"), SPEC)
+        plain.insert_or_ignore(_batch(spark, part), ["seq"])
+    monkeypatch.setattr(tables_mod, "SEMI_JOIN_TABLE_BYTES", -1)
+    semi = StoredTable(spark, os.path.join(scratch, "s"), spec)
     for part in (ROWS[:3], ROWS[3:]):
-        shuffled.insert_or_ignore(_batch(spark, part), ["seq"])
-    assert _stored(broadcast) == _stored(shuffled)
+        semi.insert_or_ignore(_batch(spark, part), ["seq"])
+    assert _stored(plain) == _stored(semi)
