@@ -30,13 +30,27 @@ _SEQ = "__seq"
 _OFF = "__off"
 
 
+# Inputs the planner estimates at up to this many bytes are numbered in one
+# sorted task; larger ones by range partitioning.
+SINGLE_TASK_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan's output, in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 0,
                 hold: list[DataFrame] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, … following ``order``.
 
     ``hold``, when given, receives the persisted intermediate so the caller
-    can ``unpersist()`` it once the result has been written or collected.
+    can ``unpersist()`` it once the result has been written or collected; it
+    also asks for the distributed numbering whatever the input size.
     """
+    if hold is None and estimated_bytes(df) <= SINGLE_TASK_BYTES:
+        pos = F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(start)
+        return df.select(pos.cast("long").alias(name), *df.columns)
     ranged = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.operators.numbering import number_rows
+from daybook.operators.numbering import estimated_bytes, number_rows
 
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
@@ -53,9 +53,7 @@ BROADCAST_BATCH_BYTES = 64 * 1024 * 1024
 SEMI_JOIN_TABLE_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan's output, in bytes (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 
 @dataclass(frozen=True)

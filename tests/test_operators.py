@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import format_date, parse_date
@@ -15,6 +17,7 @@ from daybook.functions.numbers import cast_measure
 from daybook.operators import clean as C
 from daybook.operators import filters as FL
 from daybook.operators import reports as R
+from daybook.operators import numbering as numbering_mod
 from daybook.operators.numbering import number_rows, rank_rows
 from daybook.sources.landing import read_csv, read_csv_with_dates
 
@@ -56,7 +59,9 @@ def test_fills_and_missing_counts(spark):
     assert typed.where(F.col("k").isNull() | F.isnan("v") | F.col("v").isNull()).count() == 0
 
 
-def test_numbering_is_independent_of_partitioning(spark):
+@pytest.mark.parametrize("single_task_bytes", [16 * 1024 * 1024, -1])
+def test_numbering_is_independent_of_partitioning(spark, monkeypatch, single_task_bytes):
+    monkeypatch.setattr(numbering_mod, "SINGLE_TASK_BYTES", single_task_bytes)
     base = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("x"))
     one = number_rows(base.coalesce(1), [F.col("x").asc()]).collect()
     many = number_rows(base.repartition(9), [F.col("x").asc()]).collect()
