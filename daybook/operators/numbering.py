@@ -1,9 +1,10 @@
-"""Dense, gap-free row numbers in a global order, without a single-task window.
+"""Dense, gap-free row numbers in a global order.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned on the order (so a hot value is spread
-over several partitions by the other order columns), sorted within each
-partition and given a local index; one small table of per-partition counts
+``row_number()`` over an unpartitioned window moves every row into one task,
+so it is used only when the planner estimates the input at a few megabytes
+(``SINGLE_TASK_BYTES``). Larger inputs are range-partitioned on the order
+(so a hot value is spread over several partitions by the other order
+columns), sorted within each partition and given a local index; one small table of per-partition counts
 (one row per partition, so its size is bounded by the partition count, not by
 the data) is broadcast to turn local indexes into global positions.
 
