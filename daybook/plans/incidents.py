@@ -22,6 +22,7 @@ from daybook.functions.dates import (DAY_FIRST, guess_format, in_year, parse_day
 from daybook.functions.numbers import parse_measure
 from daybook.functions.text import is_missing_token, normalize_label, trim_unicode
 from daybook.operators import clean as C
+from daybook.operators import increments
 from daybook.operators import reports as R
 from daybook.operators.numbering import number_rows
 from daybook.operators.profile import column_types, preview, table_shape
@@ -271,41 +272,13 @@ def incident_top3_systems_by_year(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable) -> DataFrame:
-    """Load delivered lines one arrival day at a time, in day order.
+    """Load delivered incident lines one arrival day at a time, in day order.
 
-    Each day's files are cleaned and inserted into the table the earlier days
-    left (stored keys win, ids continue). A day already committed, for
-    instance before a stop, is skipped, so rerunning after a stop resumes
-    where it left off. Returns rows offered and inserted per arrival day.
+    Rows offered and inserted per arrival day; see
+    :func:`daybook.operators.increments.load_by_arrival_day`.
     """
-    table.create_if_absent()
-    # The lines are cleaned once and kept for the whole run; each day's batch
-    # is then a filter on the kept rows instead of a new scan of every file.
-    clean = (C.clean_incidents(raw).withColumn("__day", F.to_date("received_at"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        # One grouped pass gives every day's size and years (one row per arrival
-        # day, a few years each).
-        sizes = {r["d"]: r["n"] for r in raw.groupBy(F.to_date("received_at").alias("d"))
-                 .agg(F.count(F.lit(1)).alias("n")).collect() if r["d"] is not None}
-        per_day = {r["d"]: (r["n"], list(r["years"]))
-                   for r in clean.groupBy(F.col("__day").alias("d"))
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.collect_set(F.year("incident_date")).alias("years")).collect()}
-        done = table.committed_refs()
-        report = []
-        for day in sorted(sizes):
-            ref = f"arrival-day:{day.isoformat()}"
-            if ref in done:
-                continue
-            batch = clean.where(F.col("__day") == F.lit(day)).drop("__day")
-            offered, years = per_day.get(day, (0, []))
-            result = table.insert_or_ignore(batch, ORDER, batch_ref=ref, offered=offered,
-                                            years=years)
-            report.append((day, result.offered, result.inserted))
-    finally:
-        clean.unpersist()
-    return spark.createDataFrame(report, "arrival_day date, offered bigint, inserted bigint")
+    return increments.load_by_arrival_day(spark, raw, C.clean_incidents(raw), table, ORDER,
+                                          "incident_date")
 
 
 def incident_daily_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
