@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from daybook.functions import (format_fixed, is_bad_measure_text, is_missing_token,
-                               normalize_label, parse_date, parse_day_first_or_iso,
-                               parse_measure)
+from daybook.functions import (format_fixed, guess_format, is_bad_measure_text,
+                               is_missing_token, normalize_label, parse_date,
+                               parse_day_first_or_iso, parse_measure, parse_with_format_column)
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -59,3 +59,14 @@ def test_fixed_two_decimals(spark):
     values = [1234.5, 0.125, -2.5, 1e6, None, 0.0]
     got = _one(spark, values, lambda c: format_fixed(c, 2), "double")
     assert got == ["1234.50", "0.13", "-2.50", "1000000.00", None, "0.00"]
+
+
+def test_layout_guessed_from_one_value(spark):
+    values = ["2024-01-05", "03/01/2023", "13/01/2023", "junk"]
+    assert _one(spark, values, guess_format) == ["yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy",
+                                                 "d/M/yyyy"]
+    df = spark.createDataFrame([("03/01/2023", "M/d/yyyy"), ("03/01/2023", "d/M/yyyy"),
+                                ("13/01/2023", "M/d/yyyy"), ("2023-01-03", "yyyy-MM-dd")],
+                               "t string, f string")
+    got = [r[0] for r in df.select(parse_with_format_column("t", F.col("f"))).collect()]
+    assert got == [dt.date(2023, 3, 1), dt.date(2023, 1, 3), None, dt.date(2023, 1, 3)]
