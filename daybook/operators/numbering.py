@@ -1,75 +1,45 @@
 """Dense, gap-free row numbers in a global order.
 
-``row_number()`` over an unpartitioned window moves every row into one task,
-so it is used only when the planner estimates the input at a few megabytes
-(``SINGLE_TASK_BYTES``). Larger inputs are range-partitioned on the order
-(so a hot value is spread over several partitions by the other order
-columns), sorted within each partition and given a local index; one small table of per-partition counts
-(one row per partition, so its size is bounded by the partition count, not by
-the data) is broadcast to turn local indexes into global positions.
-
-The ranged rows are persisted before they are counted. The cached plan keeps
-one range partitioner, so if an executor is lost its blocks are rebuilt from
-lineage into the same partitions, and positions stay consistent (rows that tie
-on the whole order may swap, which is why the order should identify rows).
-A caller that writes the result at once holds the cache and releases it
-afterwards; otherwise the ranged rows are checkpointed to the shared
-checkpoint folder (read from the cache, so computed once) and the cache is
-released, which leaves a result that can be used any number of times.
+Rows are range-partitioned on the order (so a hot value is spread over several
+partitions by the other order columns), sorted within each partition, given a
+local index and written once to the shared work folder. One small table of
+per-partition counts (one row per partition, so its size is bounded by the
+partition count, not by the data) turns local indexes into global positions.
+Because the ranged rows are read back from files, a lost executor cannot move
+a row to another partition between the count and the numbering.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.session import ensure_checkpoint_dir
+from daybook.session import fresh_location
 
 _PID = "__pid"
 _SEQ = "__seq"
 _OFF = "__off"
 
 
-# Inputs the planner estimates at up to this many bytes are numbered in one
-# sorted task; larger ones by range partitioning.
-SINGLE_TASK_BYTES = 16 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan's output, in bytes (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 0,
-                hold: list[DataFrame] | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "position",
+                start: int = 0) -> DataFrame:
     """Add ``name`` = start, start+1, … following ``order``.
 
-    ``hold``, when given, receives the persisted intermediate so the caller
-    can ``unpersist()`` it once the result has been written or collected; it
-    also asks for the distributed numbering whatever the input size.
+    Rows that tie on the whole order are numbered in any order among
+    themselves, so the order should identify rows.
     """
-    if hold is None and estimated_bytes(df) <= SINGLE_TASK_BYTES:
-        pos = F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(start)
-        return df.select(pos.cast("long").alias(name), *df.columns)
+    part = F.spark_partition_id()
     ranged = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_SEQ, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    if hold is not None:
-        hold.append(ranged)
-    else:
-        ensure_checkpoint_dir(df.sparkSession)
-        cached = ranged
-        ranged = cached.checkpoint(eager=True)
-        cached.unpersist()
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn(_PID, part)
+              .withColumn(_SEQ, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
+    path = fresh_location(df.sparkSession, "numbered")
+    ranged.write.parquet(path)
+    held = df.sparkSession.read.schema(ranged.schema).parquet(path)
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
-    numbered = ranged.join(F.broadcast(offsets), _PID)
-    return numbered.select(
+    offsets = held.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n")).select(
+        _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
+    return held.join(F.broadcast(offsets), _PID).select(
         (F.lit(start).cast("long") + F.col(_OFF) + F.col(_SEQ)).alias(name), *df.columns)
 
 

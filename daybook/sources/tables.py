@@ -30,31 +30,16 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.operators.numbering import estimated_bytes, number_rows
+from daybook.operators.numbering import number_rows
 
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
 YEAR = "part_year"
 
-# Loads whose new rows are estimated (by the query planner, before running)
-# at up to this many bytes number their ids in one sorted task; larger loads
-# use the distributed range numbering.
-SINGLE_TASK_NUMBERING_BYTES = 16 * 1024 * 1024
-
-
-# Batches estimated at up to this many bytes have their keys broadcast when
-# they are checked against the stored keys of a table estimated above
-# SEMI_JOIN_TABLE_BYTES.
-BROADCAST_BATCH_BYTES = 64 * 1024 * 1024
-SEMI_JOIN_TABLE_BYTES = 256 * 1024 * 1024
-
-
-
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -350,41 +335,19 @@ class StoredTable:
                 return a.eqNullSafe(b) if spec.nulls_equal else a == b
             return reduce(lambda x, y: x & y, [pair(k) for k in key])
 
-        if (tags and estimated_bytes(firsts) <= BROADCAST_BATCH_BYTES
-                and estimated_bytes(stored_keys) > SEMI_JOIN_TABLE_BYTES):
-            # A batch that is small next to a large table: its keys are
-            # broadcast into a semi join over the stored keys, so the table is
-            # scanned but never shuffled; the stored keys it hits (at most one
-            # per batch key) are then broadcast into the anti join. A small
-            # table needs none of this: the planner broadcasts it by itself.
-            batch_keys = firsts.select(*[F.col(k).alias(f"__b_{k}") for k in key])
-            hits = stored_keys.join(F.broadcast(batch_keys), matches("__s_", "__b_"),
-                                    "left_semi")
-            fresh = firsts.join(F.broadcast(hits), matches("", "__s_"), "left_anti")
-        else:
-            fresh = firsts.join(stored_keys, matches("", "__s_"), "left_anti")
+        fresh = firsts.join(stored_keys, matches("", "__s_"), "left_anti")
         fresh = fresh.select(*rows.columns)
         return self._finish(fresh, last_load + 1, max_id, offered, order, "insert", batch_ref)
 
     def _finish(self, fresh: DataFrame, load_id: int, max_id: int, offered: int | None,
                 order: list[str], mode: str, batch_ref: str | None) -> LoadResult:
         spec = self.spec
-        held: list[DataFrame] = []
         if spec.id_column:
-            by = [F.col(c).asc() for c in order]
-            if estimated_bytes(fresh) <= SINGLE_TASK_NUMBERING_BYTES:
-                pos = F.row_number().over(Window.orderBy(*by)) - 1
-                numbered = fresh.withColumn("__pos", pos)
-            else:
-                numbered = number_rows(fresh, by, name="__pos", hold=held)
+            numbered = number_rows(fresh, [F.col(c).asc() for c in order], name="__pos")
             fresh = numbered.withColumn(
                 spec.id_column, F.lit(max_id + 1).cast("long") + F.col("__pos")).drop("__pos")
         tag = f"{load_id:09d}-{uuid.uuid4().hex[:12]}"
-        try:
-            inserted = self._write_load(fresh, load_id, tag)
-        finally:
-            for df in held:
-                df.unpersist()
+        inserted = self._write_load(fresh, load_id, tag)
         offered = inserted if offered is None else offered
         new_max = max_id + inserted if spec.id_column else max_id
         self._commit(Commit(load_id, tag, mode, new_max, inserted, offered, batch_ref))

@@ -46,9 +46,7 @@ def test_top_k_plans_as_take_ordered(spark, tables_dir):
 
 def test_numbering_range_partitions_rows(spark):
     df = spark.range(0, 1000).select((F.col("id") % 97).alias("x"), "id")
-    held = []
-    plan = _plan(number_rows(df, [F.col("x").asc(), F.col("id").asc()], hold=held))
-    for cached in held:
-        cached.unpersist()
-    assert "rangepartitioning(x" in plan
+    plan = _plan(number_rows(df, [F.col("x").asc(), F.col("id").asc()]))
+    # Only the per-partition counts meet in one task; data rows never do.
+    assert plan.count("SinglePartition") == 1
     assert "Window [" not in plan.split("BroadcastExchange")[0]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources import tables as tables_mod
 from daybook.sources.tables import StoredTable, TableSpec
 
 SPEC = TableSpec(
@@ -70,14 +69,13 @@ def test_batches_in_load_order_equal_one_load(spark, scratch, cut):
     assert _stored(whole) == _stored(parts)
 
 
-def test_distributed_numbering_matches_single_task(spark, scratch, monkeypatch):
+def test_ids_do_not_depend_on_partitioning(spark, scratch):
     rows = [(D1 + dt.timedelta(days=i % 40), f"k{i % 7}", i, i) for i in range(500)]
-    small = StoredTable(spark, os.path.join(scratch, "small"), SPEC)
-    small.insert_or_ignore(_batch(spark, rows).repartition(5), ["seq"])
-    monkeypatch.setattr(tables_mod, "SINGLE_TASK_NUMBERING_BYTES", -1)
-    big = StoredTable(spark, os.path.join(scratch, "big"), SPEC)
-    big.insert_or_ignore(_batch(spark, rows).repartition(3), ["seq"])
-    assert _stored(small) == _stored(big)
+    tables = []
+    for n in (1, 5):
+        tables.append(StoredTable(spark, os.path.join(scratch, str(n)), SPEC))
+        tables[-1].insert_or_ignore(_batch(spark, rows).repartition(n), ["seq"])
+    assert _stored(tables[0]) == _stored(tables[1])
 
 
 def test_uncommitted_files_are_never_read(spark, scratch):
@@ -154,15 +152,3 @@ def test_year_partitions_give_the_same_table(spark, scratch):
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
     assert "part_year" in plan
-
-
-@pytest.mark.parametrize("spec", [SPEC, NULLS_EQUAL])
-def test_semi_join_route_gives_the_same_table(spark, scratch, monkeypatch, spec):
-    plain = StoredTable(spark, os.path.join(scratch, "p"), spec)
-    for part in (ROWS[:3], ROWS[3:]):
-        plain.insert_or_ignore(_batch(spark, part), ["seq"])
-    monkeypatch.setattr(tables_mod, "SEMI_JOIN_TABLE_BYTES", -1)
-    semi = StoredTable(spark, os.path.join(scratch, "s"), spec)
-    for part in (ROWS[:3], ROWS[3:]):
-        semi.insert_or_ignore(_batch(spark, part), ["seq"])
-    assert _stored(plain) == _stored(semi)
