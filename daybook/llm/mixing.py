@@ -20,6 +20,7 @@ from daybook.operators.numbering import number_rows
 WORD = r"[^\x20\x09-\x0D]++"
 _STEPS = 1 << 20
 _TURNS = 16
+_SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -74,16 +75,25 @@ def sampled_copies(sizes: DataFrame, seed: int = 17, **shares) -> DataFrame:
                                        / F.col("source_size")).otherwise(0.0))
             .withColumn("start", F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_STEPS)))
             .select("s", "first", "source_size", "target", "rate", "start"))
-    joined = numbered.join(plan, F.col("source").eqNullSafe(F.col("s")))
-    words = joined.groupBy("s").agg(
-        F.min(F.struct("target")).getField("target").alias("aim"),
+    # Each source's plan is repeated per salt, so a source with a third of all rows is split.
+    salted = numbered.withColumn("salt", F.col("position") % _SALTS)
+    joined = _planned(salted, plan)
+    words = joined.groupBy("s", "salt").agg(
+        F.first("target").alias("aim"),
         *[F.sum(_crossed(F.lit(t)) * F.col("size")).alias(f"w{t}") for t in range(_TURNS)])
+    words = words.groupBy("s").agg(F.first("aim").alias("aim"),
+                                   *[F.sum(f"w{t}").alias(f"w{t}") for t in range(_TURNS)])
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"w{t}") - F.col("aim")), F.lit(t).alias("turn"))
                                     for t in range(_TURNS)])).getField("turn")
     chosen = words.select(F.col("s").alias("c"), nearest.alias("turn"))
     plan = plan.join(chosen, F.col("s").eqNullSafe(F.col("c"))).drop("c")
-    return (numbered.join(plan, F.col("source").eqNullSafe(F.col("s")))
-            .select(*sizes.columns, "source_size", "target", _crossed(F.col("turn")).alias("copies")))
+    return _planned(salted, plan).select(*sizes.columns, "source_size", "target",
+                                         _crossed(F.col("turn")).alias("copies"))
+
+
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return rows.join(plan.select("*", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("p")),
+                     F.col("source").eqNullSafe(F.col("s")) & (F.col("salt") == F.col("p")))
 
 
 def _crossed(turn: Column) -> Column:
