@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.aligned_bwt import AnchoredStrings
@@ -26,7 +26,8 @@ GRAM = 32
 _BUFFER = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _BYTE = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64) * 2 + 1
-_SEGMENTS = "text_key long, anchor long, content long, start int, stop int, at int"
+_SEGMENTS = "text_key long, anchor long, content long, place long"
+_WIDTH = 512  # a segment spans fewer windows, and its anchor lies fewer bytes behind its start
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -86,19 +87,22 @@ def _anchored(length: int):
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for text, *columns in segments(batch.column("raw").to_pylist(), length):
-                kinds = [pa.int64()] * 3 + [pa.int32()] * 3
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c).cast(k) for c, k in zip([keys[text], *columns], kinds)],
-                    ["text_key", "anchor", "content", "start", "stop", "at"])
+                anchor, content, start, stop, at = columns
+                place = (start * _WIDTH + stop - start) * _WIDTH + at - start
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys[text], anchor, content, place)],
+                                                 ["text_key", "anchor", "content", "place"])
     return run
 
 
 def _cut_out(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(p["anchor"], p["content"], p["start"] - p["at"], raw[p["start"]:p["stop"] + length - 1])
-                    for raw, parts in zip(batch.column("raw").to_pylist(), batch.column("parts").to_pylist())
-                    for p in parts]
+            rows = []
+            for raw, parts in zip(batch.column("raw").to_pylist(), batch.column("parts").to_pylist()):
+                for p in parts:
+                    rest, back = divmod(p["place"], _WIDTH)
+                    start, windows = divmod(rest, _WIDTH)
+                    rows.append((p["anchor"], p["content"], -back, raw[start:start + windows + length - 1]))
             columns = zip(*rows) if rows else [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
@@ -130,28 +134,38 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
     """``texts`` (text_key, raw) → text_key, starts, stops of its repeated windows.
 
     Every window that starts from a start up to its stop occurs at least twice in
-    the whole collection; equal texts share one text_key.
+    the whole collection; equal texts share one text_key. ``length`` is from
+    64 to 500.
     """
+    if not 64 <= length <= 500:
+        raise ValueError("the length of repeated strings must be from 64 to 500 bytes")
     every = saved(texts.mapInArrow(_anchored(length), _SEGMENTS), "segments")
-    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Saved, so that the join with it can split an anchor that fills many rows.
+    again = saved(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
+                  "repeated-anchors")
     shared = saved(every.join(again, "anchor"), "shared-segments")
     kinds = saved(shared.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "start", "stop", "at")).alias("one")), "kinds")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "place")).alias("one")), "kinds")
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     wanted = (kinds.join(mixed, "anchor").groupBy("one.text_key").agg(F.collect_list(F.struct(
-        "anchor", "content", "one.start", "one.stop", "one.at")).alias("parts")))
+        "anchor", "content", "one.place")).alias("parts")))
     pieces = (texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("raw", "parts")
               .mapInArrow(_cut_out(length), "anchor long, content long, before int, piece binary"))
     found = pieces.repartition("anchor").mapInPandas(
         _shared_windows(length), "anchor long, content long, low int, high int")
     copies = kinds.where("n > 1").select("anchor", "content", F.lit(0).alias("low"),
-                                         (F.col("one.stop") - F.col("one.start")).alias("high"))
-    return (shared.join(found.union(copies), ["anchor", "content"])
+                                         _windows(F.col("one.place")).cast("int").alias("high"))
+    return (shared.withColumn("start", (F.shiftright("place", 18)).cast("int"))
+            .join(found.union(copies), ["anchor", "content"])
             .groupBy("text_key").agg(F.collect_set(F.struct(
                 (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("stop")))
                 .alias("runs")).select("text_key", "runs.start", "runs.stop"))
 
 
+def _windows(place: Column) -> Column:
+    return F.shiftright(place, 9).bitwiseAND(F.lit(_WIDTH - 1))
+
+
 def _without(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
