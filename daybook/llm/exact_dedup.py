@@ -12,11 +12,15 @@ batch group, which a batch bounds, so no join key is hot.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.llm.patricia import PatriciaTrie
 from daybook.llm.storage import ROW, saved, with_row_ids
@@ -114,13 +118,51 @@ def _with_owners(grouped: DataFrame, trie_bytes: int) -> DataFrame:
             .withColumn("kept", F.col(ROW) == F.col("keep_row")))
 
 
+def _batch_firsts(id_col: str, text_col: str):
+    """Of equal texts in a batch the row with the smallest identifier, and where it belongs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column("doc")
+            ids, texts = docs.field(id_col).to_pylist(), docs.field(text_col).to_pylist()
+            first: dict[tuple[int, bytes], int] = {}
+            for i, text in enumerate(texts):
+                raw = normalised(text)
+                key = len(raw), hashlib.sha256(raw).digest()
+                if _rank(ids[i]) < _rank(ids[first.setdefault(key, i)]):
+                    first[key] = i
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in first], pa.int64()), pa.array([d for _, d in first], pa.binary()),
+                 docs.take(pa.array(first.values(), pa.int64()))], ["length", "digest", "doc"])
+    return run
+
+
+def _rank(identifier: int | None) -> tuple[bool, int]:
+    return identifier is None, identifier or 0
+
+
+def _trie_firsts(id_col: str, text_col: str, limit: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, kind = PatriciaTrie(limit), None
+        for batch in batches:
+            kind = batch.column("doc").type
+            for doc in batch.column("doc").to_pylist():
+                trie.insert(normalised(doc[text_col]), (*_rank(doc[id_col]), pickle.dumps(doc)), 1, [])
+        groups = trie.groups()
+        while rows := [pickle.loads(owner[-1]) for owner, _, _ in islice(groups, 1000)]:
+            yield pa.RecordBatch.from_arrays([pa.array(rows, kind)], ["doc"])
+    return run
+
+
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      trie_bytes: int = 128 << 20) -> DataFrame:
-    """The rows of ``docs`` that :func:`duplicate_groups` keeps, with their columns."""
-    columns = docs.columns
-    held = saved(docs.select(F.monotonically_increasing_id().alias(ROW),
-                             F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")), "exact-docs")
-    grouped = _grouped(held.select(F.col(f"doc.`{id_col}`").cast("long").alias("id"), ROW,
-                                   F.col(f"doc.`{text_col}`").alias("text")))
-    kept = _with_owners(grouped, trie_bytes).where("kept").select(ROW)
-    return held.join(kept, ROW).select("doc.*")
+                      trie_bytes: int = 64 << 20) -> DataFrame:
+    """Of each group of equal texts the row with the smallest identifier, with all its columns.
+
+    The rows travel once to the partition whose trie holds their text; the trie's
+    terminals carry the smallest row itself, so nothing is joined or stored.
+    """
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    kind = whole.schema["doc"].dataType
+    keyed = T.StructType().add("length", "long").add("digest", "binary").add("doc", kind)
+    firsts = whole.mapInArrow(_batch_firsts(id_col, text_col), keyed).repartition("length", "digest")
+    return firsts.select("doc").mapInArrow(_trie_firsts(id_col, text_col, trie_bytes),
+                                           T.StructType().add("doc", kind)).select("doc.*")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import ROW, saved
+from daybook.llm.storage import ROW, chosen_rows, content_keys, saved
 from daybook.operators.numbering import number_rows
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -121,12 +121,8 @@ def document_shares(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    held = saved(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct(*columns).alias("doc"),
-                             word_count(F.col("text")).alias("size")), "mix-docs")
-    taken = (sampled_copies(held.select(ROW, F.col("doc.source").alias("source"), "size",
-                                        F.col("doc.doc_id").alias("doc_id")), seed, **shares)
-             .where(F.col("copies") > 0).select(ROW, F.col("copies").cast("int").alias("copies")))
-    return (held.join(taken, ROW)
-            .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select("doc.*"))
+    sizes = saved(docs.select(F.monotonically_increasing_id().alias(ROW), *content_keys(docs), "doc_id",
+                              "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    taken = (sampled_copies(sizes, seed, **shares).groupBy("_k1", "_k2")
+             .agg(F.sum("copies").alias("copies")).where("copies > 0"))
+    return chosen_rows(docs, taken)

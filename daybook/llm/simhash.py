@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
-from daybook.llm.storage import ROW, saved, with_row_ids
+from daybook.llm.storage import chosen_rows, content_keys, saved
 
 PREFIX = 10
 _BLOCK = 4_000_000
@@ -59,8 +59,8 @@ def _fingerprints(shingle: int):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column(ROW), pa.array(prints.view(np.int64))],
-                ["doc_id", ROW, "print"])
+                [*(batch.column(c) for c in ("doc_id", "_k1", "_k2")), pa.array(prints.view(np.int64))],
+                ["doc_id", "_k1", "_k2", "print"])
     return run
 
 
@@ -146,38 +146,35 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def fingerprint_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row per row of ``docs``: doc_id, _row, fingerprint, component_id, kept.
+    """One row per row of ``docs``: doc_id, fingerprint, component_id, kept, _k1, _k2.
 
     Documents whose fingerprints differ in at most ``distance`` (even) bits are
     linked; ``component_id`` is the smallest doc_id that links reach, and that
-    row alone is kept (of rows that repeat it, one). Texts without words, null
-    ones too, have fingerprint zero and are linked like others. Null doc_ids come
-    last: a component with no other has a null id. ``docs`` may bring a
-    ``_row`` of its own to find its rows again.
+    row alone is kept. Texts without words, null ones too, have fingerprint zero
+    and are linked like others. Null doc_ids come last: a component with no other
+    has a null id. Equal rows are kept or dropped together. ``_k1`` and ``_k2`` are the
+    row's content keys.
     """
     if distance % 2:
         raise ValueError("balls of half the distance meet only where the distance is even")
-    rows = docs if ROW in docs.columns else with_row_ids(docs)
-    held = saved(rows.select(F.col("doc_id").cast("long").alias("doc_id"), ROW, "text").mapInArrow(
-        _fingerprints(shingle), f"doc_id long, {ROW} long, print long"), "fingerprints")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *content_keys(docs), "text")
+    held = saved(rows.mapInArrow(_fingerprints(shingle), "doc_id long, _k1 long, _k2 long, print long"),
+                 "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_k1", "_k2"))
     prints = saved(held.groupBy("print").agg(first.alias("low")), "prints")
     roots = components(near_links(prints, distance))
     member = prints.join(roots, prints["print"] == roots["node"], "left").select(
         "print", "low", F.coalesce("root", "print").alias("root"))
     lows = member.groupBy("root").agg(F.min("low").alias("least"))
-    owners = member.join(lows, "root").select("print", "least")
+    owners = saved(member.join(lows, "root").select("print", "least"), "owners")
     return held.join(owners, "print").select(
-        "doc_id", ROW, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("least.doc_id").alias("component_id"),
-        (F.col(ROW) == F.col(f"least.{ROW}")).alias("kept"))
+        (F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("_k1") == F.col("least._k1"))
+         & (F.col("_k2") == F.col("least._k2"))).alias("kept"), "_k1", "_k2")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` that :func:`fingerprint_groups` keeps, with their columns."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    held = saved(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct(*columns).alias("doc")),
-                 "near-docs")
-    kept = (fingerprint_groups(held.select(ROW, "doc.doc_id", "doc.text"), shingle, distance)
-            .where("kept").select(ROW))
-    return held.join(kept, ROW).select("doc.*")
+    """The rows of ``docs`` that :func:`fingerprint_groups` keeps, equal ones once."""
+    kept = fingerprint_groups(docs, shingle, distance).where("kept").select("_k1", "_k2").distinct()
+    return chosen_rows(docs, kept.withColumn("copies", F.lit(1)))

@@ -8,7 +8,7 @@ of a run may be deleted once that run's result has been written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.session import fresh_location
@@ -26,3 +26,20 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def with_row_ids(df: DataFrame) -> DataFrame:
     """Add a unique ``_row`` number; it is only stable once the result is :func:`saved`."""
     return df.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def content_keys(docs: DataFrame) -> list[Column]:
+    """Two hashes over all columns, ``_k1`` and ``_k2``, that tell rows apart by content."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return [F.xxhash64(F.lit(n), *columns).alias(f"_k{n}") for n in (1, 2)]
+
+
+def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys ``chosen`` (_k1, _k2, copies) names, so many times each.
+
+    Rows that are equal in every column are one row here. Only identifiers are
+    stored on the way, never a second copy of the documents.
+    """
+    keyed = docs.select(*content_keys(docs), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    once = keyed.join(chosen, ["_k1", "_k2"]).dropDuplicates(["_k1", "_k2"])
+    return once.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")
