@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.hilbert import hilbert_key
-from daybook.llm.storage import saved
+from daybook.llm.storage import saved, slices
 from daybook.llm.tokens import encoder, vocabulary
 
 DIMS, BITS = 3, 16
@@ -47,7 +47,7 @@ def _tokenised(ranks: bytes, end_id: int):
         encode = encoder(ranks)
         signs = _signs(max(encode.n_vocab, end_id + 1))
         end = np.array([end_id], np.uint32)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             ids = [np.concatenate([encode.encode_to_numpy(t or "", disallowed_special=()), end])
                    for t in texts]
@@ -68,7 +68,7 @@ def _pieces(length: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rows: list[tuple] = []  # pieces of the sequence that is not full yet
         sequence, filled = TaskContext.get().partitionId() << 33, 0
-        for batch in batches:
+        for batch in slices(batches):
             done: list[tuple] = []
             for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 ids, at = np.frombuffer(raw, kind).astype("<u4"), 0

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.aligned_bwt import AnchoredStrings
-from daybook.llm.storage import saved
+from daybook.llm.storage import saved, slices
 
 GRAM = 32
 _BUFFER = 4 << 20
@@ -168,7 +168,7 @@ def _windows(place: Column) -> Column:
 
 def _without(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [remove_runs(raw, a, b, length) for raw, a, b in zip(*(
                 batch.column(c).to_pylist() for c in ("raw", "start", "stop")))]
             kept, removed, spans = zip(*rows) if rows else ([], [], [])

@@ -8,6 +8,9 @@ of a run may be deleted once that run's result has been written.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that only a few texts are unpacked at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_row_ids(df: DataFrame) -> DataFrame:
     """Add a unique ``_row`` number; it is only stable once the result is :func:`saved`."""
     return df.withColumn(ROW, F.monotonically_increasing_id())
