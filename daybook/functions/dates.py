@@ -23,18 +23,17 @@ DAY_FIRST = "d/M/yyyy"
 
 def _slashed(t: Column, fmt: str) -> Column:
     """``d/M/yyyy`` or ``M/d/yyyy`` text as a date; year 0000 does not exist."""
-    return F.when(~t.endswith("/0000"), F.try_to_date(t, fmt))
+    exact = t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$") & ~t.endswith("/0000")
+    return F.when(exact, F.try_to_date(t, fmt))
 
 
 def _iso(t: Column) -> Column:
     """``yyyy-MM-dd`` text (exactly that shape) as a date.
 
-    The shape is checked with plain string functions and the text goes
-    through Spark's string-to-date cast, which checks the calendar (30
-    February is null) and is much cheaper than a pattern formatter.
+    The text then goes through Spark's string-to-date cast, which checks the
+    calendar (30 February is null) and is much cheaper than a pattern formatter.
     """
-    ok = ((F.length(t) == 10) & (F.substring(t, 5, 1) == F.lit("-"))
-          & (F.substring(t, 8, 1) == F.lit("-")) & (F.substring(t, 1, 4) != F.lit("0000")))
+    ok = t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~t.startswith("0000")
     return F.when(ok, t.try_cast("date"))
 
 

@@ -30,12 +30,21 @@ def truncate_to_long(x: Column | str) -> Column:
     return F.when(~F.isnan(v), v.try_cast("long"))
 
 
+def whole_number(text: Column | str, number: Column | str) -> Column:
+    """Trimmed text truncated toward zero; ``number`` is its value as a double.
+
+    Text of digits alone never passes through the double, which is exact only up to 2^53.
+    """
+    t = _col(text)
+    return F.coalesce(F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("long")), truncate_to_long(number))
+
+
 def parse_measure(c: Column | str, default: int | None = 0) -> Column:
     """A count typed as text, truncated toward zero.
 
     Null, missing tokens and other text give ``default``.
     """
-    v = truncate_to_long(parse_decimal(c))
+    v = whole_number(trim_unicode(c), parse_decimal(c))
     return F.coalesce(v, F.lit(default).cast("long")) if default is not None else v
 
 

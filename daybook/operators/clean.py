@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import (DAY_FIRST, day_first_or_iso_trimmed, parse_date,
                                      parse_day_first_or_iso)
 from daybook.functions.numbers import (decimal_from_trimmed, is_bad_measure_text, nan_to_null,
-                                       truncate_to_long)
+                                       whole_number)
 from daybook.functions.text import is_missing_token, label_from_upper, trim_unicode
 
 PROVENANCE = ["source_file", "line_no", "received_at"]
@@ -105,9 +105,9 @@ def clean_event_lines(lines: DataFrame, *, date_in: str, date_out: str, source_i
                            trim_unicode(measure_in).alias("__measure"))
     parsed = trimmed.select(*prov, day_first_or_iso_trimmed("__date").alias(date_out),
                             source_out, label_from_upper("__type").alias(type_out),
-                            decimal_from_trimmed("__measure").alias("__number"))
+                            whole_number("__measure", decimal_from_trimmed("__measure")).alias("__number"))
     out = parsed.select(*prov, date_out, source_out, type_out,
-                        F.coalesce(truncate_to_long("__number"), F.lit(0).cast("long"))
+                        F.coalesce("__number", F.lit(0).cast("long"))
                         .alias(measure_out))
     if drop_undated:
         out = out.where(F.col(date_out).isNotNull())

@@ -40,13 +40,17 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, clean: DataFrame,
         done = table.committed_refs()
         report = []
         for day in days:
-            ref = f"arrival-day:{day.isoformat()}"
+            offered, years = per_day.get(day, (0, []))
+            # A file that arrives later on a loaded day changes the day's count.
+            loaded = f"arrival-day:{day.isoformat()}:"
+            ref = f"{loaded}{offered}"
             if ref in done:
                 continue
-            offered, years = per_day.get(day, (0, []))
             if day in has_undated:
                 years = years + [None]
             batch = kept.where(F.col("__day") == F.lit(day)).drop("__day")
+            if any(d.startswith(loaded) for d in done):
+                batch = table.unseen(batch)
             result = table.insert_or_ignore(batch, order, batch_ref=ref, offered=offered,
                                             years=years)
             report.append((day, result.offered, result.inserted))

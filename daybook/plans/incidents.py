@@ -317,12 +317,12 @@ def run_incident_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
     ``raw`` is delivered lines with every field as text (from the line table
     or from CSV files, see :mod:`daybook.sources.landing`). The cleaned rows
     are persisted because five reports and the load read them. Rerunning the
-    job on the same files inserts no key twice.
+    job on the same files inserts nothing, lines without a system included.
     """
     clean = C.clean_incidents(raw).persist(StorageLevel.MEMORY_AND_DISK)
     clean_out = clean.select(*C.INCIDENT_CLEAN_COLUMNS)
     table.create_if_absent()
-    result = load_keyed(table, clean)
+    result = load_keyed(table, table.unseen(clean))
     stored_all = table.stored_rows()
     stored = table.read()
     in_year_rows = table.read(year)

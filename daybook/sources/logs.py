@@ -86,25 +86,10 @@ def load_order_struct() -> Column:
     return F.struct(F.col("received_at"), F.col("source_file"), F.col("line_no"))
 
 
-def spread(df: DataFrame, by: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores.
-
-    Cleaning delivered lines is CPU-bound text work that runs before the first
-    shuffle, so a small input stored as one unsplittable row group would be
-    cleaned by a single task. Rows are hashed by file and line (no sort, and a
-    large file is spread by its lines). Inputs that already have enough
-    partitions (any large table) are returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by)
-    return df
-
-
 def read_log(spark: SparkSession, tables_dir: str, kind: LogKind) -> DataFrame:
     """Read a delivered-line table from ``tables_dir/<table>.parquet``."""
     path = f"{tables_dir.rstrip('/')}/{kind.table}.parquet"
-    return spread(spark.read.schema(kind.schema).parquet(path))
+    return spark.read.schema(kind.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

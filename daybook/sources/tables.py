@@ -5,12 +5,11 @@ the key itself:
 
 * the data folder is partitioned by a unique tag per load attempt; a load
   appends only under its own new tag and never rewrites or deletes files;
-* after the data is written, the driver commits the load by creating one
-  small marker file in the ``loads`` folder; the marker's name carries the
-  load id, tag, mode, id high-water mark, counts and batch reference, so the
-  table's state is one directory listing (no Spark job). A lock file created
-  only if absent makes two writers that race for one load id fail instead of
-  both committing;
+* after the data is written, a small marker file in the ``loads`` folder
+  describes the load in its name, and one atomic rename that never overwrites
+  then both claims the load's number and publishes the load. A load that stops
+  anywhere before the rename leaves nothing visible and blocks nobody, and of
+  two writers that race for one number one fails;
 * readers see only the partitions of committed loads, so files left by a load
   that stopped half way are never read; the next surrogate id continues
   after the committed maximum;
@@ -129,6 +128,7 @@ class _Files:
 
     def __init__(self, spark: SparkSession):
         self.jvm = spark.sparkContext._jvm
+        self.gateway = spark.sparkContext._gateway
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, p: str):
@@ -157,6 +157,24 @@ class _Files:
         hp = self._path(p)
         self._fs(hp).create(hp, False).close()
 
+    def publish(self, p: str, text: str) -> None:
+        """Let a file with this text appear at once, failing if one is there."""
+        target, draft = self._path(p), self._path(f"{p}.{uuid.uuid4().hex}")
+        out = self._fs(draft).create(draft, False)
+        out.writeUTF(text)
+        out.close()
+        hadoop = self.jvm.org.apache.hadoop.fs
+        options = self.gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        hadoop.FileContext.getFileContext(target.toUri(), self.conf).rename(draft, target, options)
+
+    def published(self, p: str) -> str:
+        hp = self._path(p)
+        file = self._fs(hp).open(hp)
+        try:
+            return file.readUTF()
+        finally:
+            file.close()
+
 
 class StoredTable:
     """A Parquet table at ``path`` with the layout of ``spec``."""
@@ -193,8 +211,19 @@ class StoredTable:
     # -- reading ---------------------------------------------------------
     def commits(self) -> list[Commit]:
         """Committed loads in load order (one directory listing)."""
-        found = [Commit.parse(n) for n in self._files.names(self.log_path)]
-        return sorted([c for c in found if c is not None], key=lambda c: c.load_id)
+        names = self._files.names(self.log_path)
+        claimed = {int(n[:-5]) for n in names if n.endswith(".lock")}
+        described: dict[int, list[Commit]] = {}
+        for commit in map(Commit.parse, names):
+            if commit is not None and commit.load_id in claimed:
+                described.setdefault(commit.load_id, []).append(commit)
+        out = []
+        for load_id, found in sorted(described.items()):
+            if len(found) > 1:  # others stopped before they could publish
+                tag = self._files.published(f"{self.log_path}/{load_id:09d}.lock")
+                found = [c for c in found if c.tag == tag]
+            out += found
+        return out
 
     def _state(self) -> tuple[int, int, list[str]]:
         """(last load id, largest id handed out, tags of the visible loads)."""
@@ -275,12 +304,24 @@ class StoredTable:
             return self._rows_of_tags([tag]).count()
 
     def _commit(self, commit: Commit) -> None:
-        self._files.create_new(f"{self.log_path}/{commit.load_id:09d}.lock")
         self._files.create_new(f"{self.log_path}/{commit.file_name()}")
+        self._files.publish(f"{self.log_path}/{commit.load_id:09d}.lock", commit.tag)
 
     def _prepare(self, batch: DataFrame) -> DataFrame:
         return batch.select(*[F.col(c) for c in self.spec.payload_names])
 
+    def unseen(self, rows: DataFrame, line: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+        """``rows`` without delivered lines that are stored although their key matches nothing.
+
+        A key with a null part equals no other, so only the line itself can
+        tell that such a row has been loaded before.
+        """
+        if self.spec.nulls_equal or not self.commits():
+            return rows
+        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.spec.key])
+        stored = self.stored_rows().where(no_key).select(*line)
+        return rows.where(~no_key).unionByName(rows.where(no_key).join(stored, list(line), "left_anti"))
+
     def insert_or_ignore(self, batch: DataFrame, order: list[str],
                          batch_ref: str | None = None,
                          offered: int | None = None,

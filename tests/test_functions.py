@@ -70,3 +70,13 @@ def test_layout_guessed_from_one_value(spark):
                                "t string, f string")
     got = [r[0] for r in df.select(parse_with_format_column("t", F.col("f"))).collect()]
     assert got == [dt.date(2023, 3, 1), dt.date(2023, 1, 3), None, dt.date(2023, 1, 3)]
+
+
+def test_only_exact_date_shapes_are_dates(spark):
+    texts = ["003/4/2021", "2024-01-5T", "1/2/+20240", "1/2/-2024", "2024-1-05"]
+    assert _one(spark, texts, parse_day_first_or_iso) == [None] * 5
+
+
+def test_whole_numbers_keep_every_digit(spark):
+    assert _one(spark, ["9007199254740993", "-9007199254740993", "+7", "3.9"], parse_measure) == [
+        9007199254740993, -9007199254740993, 7, 3]

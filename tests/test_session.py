@@ -1,9 +1,8 @@
-"""Where jobs write, and when small scans are spread."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
 from daybook.session import fresh_location, work_root
-from daybook.sources.logs import spread
 
 
 def test_work_root_follows_the_session(spark):
@@ -13,15 +12,3 @@ def test_work_root_follows_the_session(spark):
         assert root == configured.rstrip("/")
     a, b = fresh_location(spark, "x"), fresh_location(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
-
-
-def test_spread_only_touches_small_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2).selectExpr(
-        "cast(id as string) as source_file", "id as line_no")
-    assert spread(wide) is wide
-    narrow = wide.coalesce(1)
-    spread_out = spread(narrow)
-    assert spread_out is not narrow
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.line_no for r in spread_out.collect()) == list(range(1000))

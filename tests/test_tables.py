@@ -152,3 +152,24 @@ def test_year_partitions_give_the_same_table(spark, scratch):
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
     assert "part_year" in plan
+
+
+@pytest.mark.parametrize("step", ["create_new", "publish"])
+def test_a_load_that_stops_while_committing_blocks_nobody(spark, scratch, monkeypatch, step):
+    table = StoredTable(spark, os.path.join(scratch, step), SPEC)
+    table.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
+    before = _stored(table)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table._files), step, stopped)
+        with pytest.raises(RuntimeError):
+            table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
+    assert _stored(table) == before
+    table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
+    whole = StoredTable(spark, os.path.join(scratch, step + "-whole"), SPEC)
+    whole.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
+    whole.insert_or_ignore(_batch(spark, ROWS), ["seq"])
+    assert _stored(table) == _stored(whole)
