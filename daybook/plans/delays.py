@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from daybook.functions.dates import in_year, parse_day_first_or_iso
 from daybook.functions.numbers import is_decimal_text
 from daybook.functions.text import is_missing_token
+from daybook.operators.increments import load_by_arrival_day
 from daybook.operators import clean as C
 from daybook.operators import reports as R
 from daybook.operators.profile import preview, table_shape
@@ -141,6 +142,14 @@ def load_report_row(spark: SparkSession, first: LoadResult, rerun: LoadResult) -
         "offered bigint, inserted bigint, skipped bigint, inserted_on_rerun bigint")
 
 
+def delay_load_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after loading the delay files one arrival day at a time."""
+    table = delay_table(spark, fresh_location(spark, "delay-daily"))
+    raw = lines(spark, tables_dir)
+    load_by_arrival_day(spark, raw, C.clean_delays(raw), table, ORDER, "delay_date")
+    return table.read()
+
+
 def delay_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows offered, inserted and skipped by a load into an empty table, and by a rerun."""
     table, first = _loaded_table(spark, tables_dir)
