@@ -14,7 +14,7 @@ from daybook.functions.dates import (DAY_FIRST, day_first_or_iso_trimmed, parse_
                                      parse_day_first_or_iso)
 from daybook.functions.numbers import (decimal_from_trimmed, is_bad_measure_text, nan_to_null,
                                        whole_number)
-from daybook.functions.text import is_missing_token, label_from_upper, trim_unicode
+from daybook.functions.text import label_from_upper, trim_unicode
 
 PROVENANCE = ["source_file", "line_no", "received_at"]
 
@@ -153,6 +153,12 @@ def quarantine_incidents(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def undated_lines(lines: DataFrame) -> DataFrame:
+    """Incident lines without a readable date, as delivered: what cleaning drops."""
+    return (lines.where(parse_day_first_or_iso("date_text").isNull())
+            .select("source_file", "line_no", "date_text", "system", "incident_type", "count_text"))
+
+
 # -- sales ---------------------------------------------------------------------
 
 SALES_OUT = ["sale_date", "product", "quantity", "price", "total"]
@@ -212,6 +218,21 @@ def total_mismatches(lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
                                      computed.alias("computed_total"))
 
 
+def repaired_totals(lines: DataFrame) -> DataFrame:
+    """Every sales line with its total filled or repaired, and what was done to it.
+
+    ``action`` is ``filled`` where no total was delivered, ``repaired`` where it
+    differs from quantity × price (cleaned as for the keyed load), else ``kept``.
+    """
+    rows = derive_product(clean_sales_keyed(lines), "computed", "quantity", "price")
+    delivered, computed = F.col("delivered_total"), F.col("computed")
+    action = (F.when(delivered.isNull(), "filled")
+              .when(~delivered.eqNullSafe(computed), "repaired").otherwise("kept"))
+    filled = fill_from_expr(rows.withColumn("total", delivered), "total", computed)
+    return repair_column(filled, "total", computed).select(
+        "source_file", "line_no", "delivered_total", "total", action.alias("action"))
+
+
 # -- missing-value counts --------------------------------------------------------
 
 def missing_counts(df: DataFrame, checks: dict[str, Column], stage: str) -> DataFrame:
@@ -227,11 +248,6 @@ def missing_counts(df: DataFrame, checks: dict[str, Column], stage: str) -> Data
         F.lit(stage).alias("stage"), "field", F.col("missing").cast("long"))
 
 
-def token_missing(col: str) -> Column:
-    """Null or a missing token."""
-    return is_missing_token(col)
-
-
 def missing_by_column(df: DataFrame, cols: list[str] | None = None,
                       stage: str | None = None) -> DataFrame:
     """Nulls (and NaN in floating columns) per column, in one aggregate pass.

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.session import ensure_checkpoint_dir
+
 
 def preview(df: DataFrame, order: list[Column], n: int = 5,
             position: str = "position") -> DataFrame:
@@ -18,6 +20,19 @@ def preview(df: DataFrame, order: list[Column], n: int = 5,
     return head.select(F.row_number().over(w).cast("int").alias(position), *df.columns)
 
 
+def shown(title: str, report: DataFrame, rows: int = 20) -> DataFrame:
+    """Compute a small report once, print its first rows and return it as computed.
+
+    The result lies in the shared checkpoint folder, so reading it again costs no
+    second pass over the data and it outlives lost executors.
+    """
+    ensure_checkpoint_dir(report.sparkSession)
+    computed = report.checkpoint()
+    print(title)
+    computed.show(rows, truncate=False)
+    return computed
+
+
 def table_shape(df: DataFrame, stage: str | None = None) -> DataFrame:
     """One row: row count (a distributed count) and column count."""
     cols = [F.count(F.lit(1)).alias("n_rows"), F.lit(len(df.columns)).cast("int").alias("n_cols")]

@@ -93,3 +93,10 @@ t AS (SELECT corridor, CAST(sum(minutes) AS BIGINT) AS total FROM delay_stored
 SELECT CAST(row_number() OVER (ORDER BY total DESC, corridor) AS INTEGER) AS rank,
        corridor, total
 FROM t"""
+
+CORRIDOR_DAY_DELAYS_SQL = f"""WITH {DELAY_STORED_CTE}
+SELECT d.metric_id, d.corridor, d.day, d.avg_speed_kmh, d.incidents_reported, d.rainfall_mm,
+       d.event_intensity, d.high_delay, count(s.corridor) AS n_delays,
+       CAST(coalesce(sum(s.minutes), 0) AS BIGINT) AS delay_minutes
+FROM corridor_days d LEFT JOIN delay_stored s ON s.delay_date = d.day AND s.corridor = d.corridor
+GROUP BY ALL"""

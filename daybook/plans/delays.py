@@ -22,10 +22,10 @@ from daybook.functions.text import is_missing_token
 from daybook.operators.increments import load_by_arrival_day
 from daybook.operators import clean as C
 from daybook.operators import reports as R
-from daybook.operators.profile import preview, table_shape
+from daybook.operators.profile import preview, shown, table_shape
 from daybook.session import fresh_location
 from daybook.sources.export import export_csv
-from daybook.sources.logs import DELAYS, load_order, load_order_struct, read_log
+from daybook.sources.logs import DELAYS, load_order, load_order_struct, read_log, read_table
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
 
 REPORT_YEAR = 2025
@@ -173,7 +173,8 @@ def delay_year_total_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delay_top5_corridors_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five corridors with the most stored minutes in 2025, also exported as CSV."""
-    top = top_corridors(_loaded_table(spark, tables_dir)[0].read(REPORT_YEAR))
+    top = shown(f"Top corridors of {REPORT_YEAR}",
+                top_corridors(_loaded_table(spark, tables_dir)[0].read(REPORT_YEAR)))
     export_csv(top, fresh_location(spark, "delay-top5"),
                {"corridor": "Corridor", "total": "Total"}, [F.col("rank").asc()])
     return top
@@ -215,29 +216,46 @@ def run_delay_job(spark: SparkSession, raw: DataFrame, table: StoredTable, expor
     same files leaves the stored table unchanged.
     """
     clean = C.clean_delays(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_out = clean.select(*C.DELAY_CLEAN_COLUMNS)
-    table.create_if_absent()
-    result = load_keyed(table, clean)
-    stored = table.read()
-    in_year_rows = table.read(year)
-    top = top_corridors(in_year_rows, year, k)
-    export_csv(top, export_path, {"corridor": "Corridor", "total": "Total"},
-               [F.col("rank").asc()])
-    return DelayJobResult(
-        preview=preview(raw, load_order(), 5),
-        shape=table_shape(raw),
-        date_type=dict(clean_out.dtypes)["delay_date"],
-        missing_counts=missing_before(raw).unionByName(missing_after(clean)),
-        clean=clean_out,
-        distinct_types=R.distinct_in_first_order(clean, "delay_type", load_order_struct()),
-        type_totals=R.totals_in_key_order(clean, "delay_type", "minutes"),
-        monthly=R.monthly_totals(clean, "delay_date", "minutes", year),
-        load=result,
-        stored=stored,
-        year_total=year_total(in_year_rows, year),
-        top_corridors=top,
-        export_path=export_path,
-    )
+    try:
+        clean_out = clean.select(*C.DELAY_CLEAN_COLUMNS)
+        reports = dict(
+            preview=shown("First delivered lines", preview(raw, load_order(), 5)),
+            shape=shown("Rows and columns", table_shape(raw)),
+            missing_counts=shown("Missing values", missing_before(raw).unionByName(missing_after(clean))),
+            distinct_types=shown("Delay types", R.distinct_in_first_order(
+                clean, "delay_type", load_order_struct())),
+            type_totals=shown("Minutes per type", R.totals_in_key_order(clean, "delay_type", "minutes")),
+            monthly=shown(f"Minutes per month of {year}", R.monthly_totals(
+                clean, "delay_date", "minutes", year)))
+        table.create_if_absent()
+        result = load_keyed(table, clean)
+        print(f"Rows inserted: {result.inserted}")
+        in_year_rows = table.read(year)
+        total = shown(f"Minutes in {year}", year_total(in_year_rows, year))
+        top = shown(f"Top corridors of {year}", top_corridors(in_year_rows, year, k))
+        export_csv(top, export_path, {"corridor": "Corridor", "total": "Total"}, [F.col("rank").asc()])
+    finally:
+        clean.unpersist()
+    return DelayJobResult(date_type=dict(clean_out.dtypes)["delay_date"], clean=clean_out, load=result,
+                          stored=table.read(), year_total=total, top_corridors=top,
+                          export_path=export_path, **reports)
+
+
+def corridor_day_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every measured corridor day with the delays stored for it.
+
+    Delays are summed per corridor and day before the join, so a busy corridor
+    sends one row per day.
+    """
+    stored = _loaded_table(spark, tables_dir)[0].read()
+    sums = stored.where(F.col("delay_date").isNotNull()).groupBy(
+        F.col("corridor"), F.col("delay_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_delays"), F.sum("minutes").alias("delay_minutes"))
+    days = read_table(spark, tables_dir, "corridor_days")
+    return days.join(sums, ["corridor", "day"], "left").select(
+        "metric_id", "corridor", "day", "avg_speed_kmh", "incidents_reported", "rainfall_mm",
+        "event_intensity", "high_delay", *[F.coalesce(c, F.lit(0).cast("long")).alias(c)
+                                           for c in ("n_delays", "delay_minutes")])
 
 
 def delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,3 +166,23 @@ SELECT files.source_file, arrival_date, CAST(coalesce(n_dated, 0) AS BIGINT) AS
        CAST(coalesce(n_future, 0) AS BIGINT) AS n_future,
        CAST(max_lag_days AS INTEGER) AS max_lag_days
 FROM files LEFT JOIN per_file USING (source_file)"""
+
+INCIDENT_TABLE_EXPORT_SQL = f"""WITH {INCIDENT_STORED_CTE}
+SELECT CAST(year(incident_date) AS INTEGER) AS year, id, incident_date, system, incident_type, count
+FROM incident_stored"""
+
+INCIDENT_RUN_SUMMARY_SQL = f"""
+SELECT 'shape' AS section, 1 AS position, 'rows' AS item, count(*) AS value FROM incident_log
+UNION ALL SELECT 'shape', 2, 'columns', 7
+UNION ALL SELECT 'types', position, incident_type, NULL FROM ({INCIDENT_DISTINCT_TYPES_SQL})
+UNION ALL SELECT 'type_totals', rank, incident_type, total FROM ({INCIDENT_TYPE_TOTALS_SQL})
+UNION ALL SELECT 'months_2025', CAST(month[6:7] AS INTEGER), month, total
+          FROM ({INCIDENT_MONTH_CALENDAR_2025_SQL})
+UNION ALL SELECT 'inserted', 1, 'rows', count(*) FROM ({INCIDENT_LOAD_KEYED_SQL})
+UNION ALL SELECT 'total_2025', 1, 'total', total FROM ({INCIDENT_YEAR_TOTAL_2025_SQL})
+UNION ALL SELECT 'top_systems_2025', rank, system, total FROM ({INCIDENT_TOP3_SYSTEMS_2025_SQL})"""
+
+# What the stream's quarantine table holds once every file has been loaded.
+UNDATED_LINES = f"""
+SELECT source_file, line_no, date_text, system, incident_type, count_text FROM incident_log
+WHERE {day_first_or_iso('date_text')} IS NULL"""

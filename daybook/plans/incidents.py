@@ -11,6 +11,7 @@ and returns one result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ from daybook.operators import clean as C
 from daybook.operators import increments
 from daybook.operators import reports as R
 from daybook.operators.numbering import number_rows
-from daybook.operators.profile import column_types, preview, table_shape
+from daybook.operators.profile import column_types, preview, shown, table_shape
 from daybook.session import fresh_location
-from daybook.sources.export import export_csv
+from daybook.sources.export import export_by_year, export_csv, read_exported_years
 from daybook.sources.logs import INCIDENTS, load_order, load_order_struct, read_log
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
 
@@ -316,39 +317,76 @@ def run_incident_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
 
     ``raw`` is delivered lines with every field as text (from the line table
     or from CSV files, see :mod:`daybook.sources.landing`). The cleaned rows
-    are persisted because five reports and the load read them. Rerunning the
+    are persisted while the reports, printed as the job runs, and the load read them. Rerunning the
     job on the same files inserts nothing, lines without a system included.
     """
     clean = C.clean_incidents(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_out = clean.select(*C.INCIDENT_CLEAN_COLUMNS)
-    table.create_if_absent()
-    result = load_keyed(table, table.unseen(clean))
-    stored_all = table.stored_rows()
-    stored = table.read()
-    in_year_rows = table.read(year)
-    top = top_systems(in_year_rows, year, k)
-    export_csv(top, export_path, {"system": "System", "total": "Total"}, [F.col("rank").asc()])
-    return IncidentJobResult(
-        preview=preview(raw, load_order(), 5),
-        shape=table_shape(raw, "raw").unionByName(table_shape(clean_out, "clean")),
-        column_types=column_types(spark, clean_out.schema),
-        clean=clean_out,
-        distinct_types=R.distinct_in_first_order(clean, "incident_type", load_order_struct()),
-        type_totals=R.ranked_totals(clean, "incident_type", "count"),
-        month_calendar=R.month_calendar(clean, "incident_date", "count", year),
-        load=result,
-        stored=stored,
-        load_report=load_report(raw, clean, stored_all),
-        year_total=year_total(in_year_rows, year),
-        top_systems=top,
-        export_path=export_path,
-    )
+    try:
+        clean_out = clean.select(*C.INCIDENT_CLEAN_COLUMNS)
+        reports = dict(
+            preview=shown("First delivered lines", preview(raw, load_order(), 5)),
+            column_types=shown("Column types", column_types(spark, clean_out.schema)),
+            shape=shown("Rows and columns",
+                        table_shape(raw, "raw").unionByName(table_shape(clean_out, "clean"))),
+            distinct_types=shown("Incident types", R.distinct_in_first_order(
+                clean, "incident_type", load_order_struct())),
+            type_totals=shown("Incidents per type", R.ranked_totals(clean, "incident_type", "count")),
+            month_calendar=shown(f"Incidents per month of {year}", R.month_calendar(
+                clean, "incident_date", "count", year).orderBy("month")))
+        table.create_if_absent()
+        result = load_keyed(table, table.unseen(clean))
+        print(f"Rows inserted: {result.inserted}")
+        in_year_rows = table.read(year)
+        total = shown(f"Incidents in {year}", year_total(in_year_rows, year))
+        top = shown(f"Top systems of {year}", top_systems(in_year_rows, year, k))
+        export_csv(top, export_path, {"system": "System", "total": "Total"}, [F.col("rank").asc()])
+    finally:
+        clean.unpersist()
+    return IncidentJobResult(clean=clean_out, load=result, stored=table.read(),
+                             load_report=load_report(raw, clean, table.stored_rows()),
+                             year_total=total, top_systems=top, export_path=export_path, **reports)
+
+
+def run_summary(job: IncidentJobResult) -> DataFrame:
+    """Everything the job reported, as rows (section, position, item, value)."""
+    none = F.lit(None).cast("long")
+    raw_shape = job.shape.where("stage = 'raw'")
+    month = F.substring("month", 6, 2).cast("int")
+    inserted = job.shape.sparkSession.range(1).select(F.lit(job.load.inserted).alias("rows"))
+    parts = [
+        ("shape", raw_shape, F.lit(1), F.lit("rows"), F.col("n_rows")),
+        ("shape", raw_shape, F.lit(2), F.lit("columns"), F.col("n_cols")),
+        ("types", job.distinct_types, F.col("position"), F.col("incident_type"), none),
+        ("type_totals", job.type_totals, F.col("rank"), F.col("incident_type"), F.col("total")),
+        (f"months_{REPORT_YEAR}", job.month_calendar, month, F.col("month"), F.col("total")),
+        ("inserted", inserted, F.lit(1), F.lit("rows"), F.col("rows")),
+        (f"total_{REPORT_YEAR}", job.year_total, F.lit(1), F.lit("total"), F.col("total")),
+        (f"top_systems_{REPORT_YEAR}", job.top_systems, F.col("rank"), F.col("system"), F.col("total")),
+    ]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("section"), position.cast("int").alias("position"),
+                    item.alias("item"), value.cast("long").alias("value"))
+        for name, rows, position, item, value in parts])
+
+
+def _run_whole_job(spark: SparkSession, tables_dir: str) -> IncidentJobResult:
+    table = incident_table(spark, fresh_location(spark, "incident-table"))
+    return run_incident_job(spark, lines(spark, tables_dir), table, fresh_location(spark, "incident-top3"))
 
 
 def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole incident job on ``incident_log``; returns the exported top systems."""
-    table = incident_table(spark, fresh_location(spark, "incident-table"))
-    job = run_incident_job(spark, lines(spark, tables_dir), table,
-                           fresh_location(spark, "incident-top3"))
-    return job.top_systems
+    return _run_whole_job(spark, tables_dir).top_systems
+
+
+def incident_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole incident job; returns every figure it reported on the way."""
+    return run_summary(_run_whole_job(spark, tables_dir))
+
 
+def incident_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table written as CSV files by year and read back from them."""
+    stored = _loaded_table(spark, tables_dir).read()
+    path = fresh_location(spark, "incident-export")
+    export_by_year(stored, path, "incident_date")
+    return read_exported_years(spark, path, stored.schema)

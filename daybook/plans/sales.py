@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.dates import in_year
-from daybook.functions.numbers import format_fixed, truncate_to_long
+from daybook.functions.dates import in_year, month_text
+from daybook.functions.numbers import format_fixed, nan_to_null, truncate_to_long
 from daybook.operators import clean as C
 from daybook.operators import reports as R
+from daybook.operators.filters import filter_prefix
+from daybook.operators.profile import shown
 from daybook.session import fresh_location
-from daybook.sources.landing import read_table_or_empty
+from daybook.sources.landing import read_table_or_empty, with_dates
 from daybook.sources.logs import SALES, read_log
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
 
@@ -85,6 +87,19 @@ def sales_clean_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_sales_keyed(lines(spark, tables_dir)).select(*KEYED_CLEAN_COLUMNS)
 
 
+def sales_read_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line with its date read and the month of sale, nothing filled."""
+    dated = with_dates(lines(spark, tables_dir), ["date_text"])
+    return dated.select("source_file", "line_no", F.col("date_text").alias("sale_date"),
+                        month_text("date_text").alias("month"), "product",
+                        *[nan_to_null(c).alias(c) for c in ("quantity", "price", "total")])
+
+
+def sales_total_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with its total filled or repaired from quantity and price."""
+    return C.repaired_totals(lines(spark, tables_dir))
+
+
 def sales_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose delivered total is missing or disagrees with quantity × price."""
     return C.total_mismatches(lines(spark, tables_dir))
@@ -171,19 +186,26 @@ def run_keyed_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
     A rerun on the same lines leaves the stored table unchanged.
     """
     clean = C.clean_sales_keyed(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    table.create_if_absent()
-    result = load_keyed(table, clean)
-    stored = table.read()
-    total = stored_year_total(table.read(year), year)
+    try:
+        by_product = shown("Units per product", R.totals_in_key_order(
+            clean, "product", "quantity", out="quantity"))
+        monthly = shown(f"Sales per month of {year}", R.monthly_totals(
+            clean, "sale_date", "total", year, zero_for_null=True))
+        table.create_if_absent()
+        result = load_keyed(table, clean)
+    finally:
+        clean.unpersist()
+    print(f"Rows inserted: {result.inserted}")
+    total = stored_year_total(table.read(year), year).checkpoint()
     return KeyedSalesResult(
         clean=clean.select(*KEYED_CLEAN_COLUMNS),
-        quantity_by_product=R.totals_in_key_order(clean, "product", "quantity", out="quantity"),
-        monthly=R.monthly_totals(clean, "sale_date", "total", year, zero_for_null=True),
+        quantity_by_product=by_product,
+        monthly=monthly,
         load=result,
-        stored=stored,
+        stored=table.read(),
         year_total=total,
-        year_total_text=year_total_text(total),
-        product_summary=product_summary(table.read(year), year),
+        year_total_text=shown(f"Sales in {year}", year_total_text(total)),
+        product_summary=shown(f"Units per product in {year}", product_summary(table.read(year), year)),
     )
 
 
@@ -231,6 +253,13 @@ def sales_load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replaced(spark, tables_dir).read()
 
 
+def sales_replaced_total_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and total of the replaced table whose date text starts with the year."""
+    stored = _replaced(spark, tables_dir).read().withColumn("sale_date", F.col("sale_date").cast("string"))
+    return filter_prefix(stored, "sale_date", str(REPORT_YEAR)).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("total").alias("total"))
+
+
 @dataclass
 class ReplaceSalesResult:
     found: bool
@@ -252,22 +281,29 @@ def run_replace_sales_job(spark: SparkSession, source_path: str, table: StoredTa
     queries are skipped. Other read errors are raised.
     """
     raw, found = read_table_or_empty(spark, source_path, SALES.schema)
+    if not found:
+        print(f"No sales file at {source_path}; nothing loaded")
     clean = clean_replace(raw)
     if not found or clean.isEmpty():
         return ReplaceSalesResult(found, clean.select(*C.SALES_OUT), None, None, None, None,
                                   None, None)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    result = table.replace(clean)
-    stored = table.read()
+    try:
+        ranked = shown("Units per product", R.ranked_totals(clean, "product", "quantity", out="quantity"))
+        resampled = shown(f"Sales per month of {year}", R.monthly_resampled(
+            clean, "sale_date", "total", year))
+        result = table.replace(clean)
+    finally:
+        clean.unpersist()
     return ReplaceSalesResult(
         found=True,
         clean=clean.select(*REPLACE_CLEAN_COLUMNS),
-        ranked_quantity=R.ranked_totals(clean, "product", "quantity", out="quantity"),
-        resampled=R.monthly_resampled(clean, "sale_date", "total", year),
+        ranked_quantity=ranked,
+        resampled=resampled,
         load=result,
-        stored=stored,
-        year_total=R.year_total(table.read(year), "sale_date", "total", year),
-        product_summary=product_summary(table.read(year), year),
+        stored=table.read(),
+        year_total=shown(f"Sales in {year}", R.year_total(table.read(year), "sale_date", "total", year)),
+        product_summary=shown(f"Units per product in {year}", product_summary(table.read(year), year)),
     )
 
 
@@ -337,11 +373,11 @@ def run_append_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable
     return AppendSalesResult(
         load=result,
         stored=stored,
-        monthly=R.monthly_totals(stored, "sale_date", "total"),
-        quantity_by_product=R.totals_in_key_order(stored, "product", "quantity",
-                                                  out="quantity"),
-        year_total=R.year_total(table.read(year), "sale_date", "total", year),
-        product_summary=product_summary(table.read(year), year),
+        monthly=shown("Sales per month", R.monthly_totals(stored, "sale_date", "total")),
+        quantity_by_product=shown("Units per product", R.totals_in_key_order(
+            stored, "product", "quantity", out="quantity")),
+        year_total=shown(f"Sales in {year}", R.year_total(table.read(year), "sale_date", "total", year)),
+        product_summary=shown(f"Units per product in {year}", product_summary(table.read(year), year)),
     )
 
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the sales reports, over a view ``sales_log``."""
 
 from daybook.plans.sql_text import (SALES_KEYED_CLEAN_CTE, SALES_KEYED_STORED_CTE,
-                                    SALES_PRICE_MEAN_CTE, sales_fixed_cte)
+                                    SALES_PRICE_MEAN_CTE, day_first_or_iso, nan_null, sales_fixed_cte)
 
 _Y2023 = "sale_date >= DATE '2023-01-01' AND sale_date < DATE '2024-01-01'"
 _REPLACE = sales_fixed_cte(strict_day_first=True)
@@ -85,3 +85,19 @@ t AS (SELECT product, sum(quantity) AS quantity FROM sales_append_clean
       WHERE {_Y2023} GROUP BY product)
 SELECT CAST(row_number() OVER (ORDER BY quantity DESC, product) AS INTEGER) AS rank,
        product, quantity FROM t"""
+
+SALES_READ_DATED_SQL = f"""
+SELECT source_file, line_no, {day_first_or_iso('date_text')} AS sale_date,
+       strftime({day_first_or_iso('date_text')}, '%Y-%m') AS month, product,
+       {nan_null('quantity')} AS quantity, {nan_null('price')} AS price, {nan_null('total')} AS total
+FROM sales_log"""
+
+SALES_TOTAL_REPAIR_SQL = f"""WITH {SALES_KEYED_CLEAN_CTE}
+SELECT source_file, line_no, delivered_total, total,
+       CASE WHEN delivered_total IS NULL THEN 'filled'
+            WHEN total IS DISTINCT FROM delivered_total THEN 'repaired' ELSE 'kept' END AS action
+FROM sales_keyed_clean"""
+
+SALES_REPLACED_TOTAL_2023_SQL = f"""WITH {_REPLACE}
+SELECT count(*) AS n_rows, sum(total) AS total FROM sales_replace_clean
+WHERE CAST(sale_date AS VARCHAR) LIKE '2023%'"""

@@ -19,6 +19,7 @@ as a table (preset, layer, unit, weights, bias).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -76,11 +77,11 @@ def feature_set(spark: SparkSession, tables_dir: str, set_name: str) -> DataFram
 
 
 def corridor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corridor days as (metric_id, features, label); features in a fixed order."""
+    """Corridor days as (metric_id, features, label, day); features in a fixed order."""
     cd = read_table(spark, tables_dir, "corridor_days")
     feats = F.array(*[F.col(c).cast("double") for c in CORRIDOR_FEATURES])
     return cd.select("metric_id", feats.alias("features"),
-                     F.col("high_delay").cast("double").alias("label"))
+                     F.col("high_delay").cast("double").alias("label"), "day")
 
 
 def training_rows(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
@@ -157,6 +158,28 @@ def delay_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("probability") > 0.5).cast("int").alias("predicted"))
 
 
+def delay_risk_holdout(spark: SparkSession, tables_dir: str,
+                       test_from: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """How well n3, trained on the days before ``test_from``, tells high-delay days from then on.
+
+    One row for each of both splits, all of it from one aggregate over the scored days.
+    """
+    p = PRESETS["n3"]
+    rows = training_rows(spark, tables_dir, "n3")
+    fitted = M.fit(rows.where(F.col("day") < F.lit(test_from)), initial_network(spark, tables_dir, "n3"),
+                   p.loss, p.optimizer, p.lr, p.epochs, p.dim)
+    high, found = F.col("label") == 1, F.col("score") > 0.5
+    split = F.when(F.col("day") < F.lit(test_from), "train").otherwise("test")
+    figures = M.score(rows, fitted.network).groupBy(split.alias("split")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(M.loss_column(F.col("score"), F.col("label"), p.loss)).alias("loss"),
+        F.avg((high == found).cast("int")).alias("accuracy"), F.count_if(high).alias("actual_high"),
+        F.count_if(found).alias("predicted_high"), F.count_if(high & found).alias("found_high"))
+    both = spark.range(2).select(F.when(F.col("id") == 0, "train").otherwise("test").alias("split"))
+    return both.join(figures, "split", "left").na.fill(
+        0, ["n_rows", "actual_high", "predicted_high", "found_high"])
+
+
 def mlp_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every valid feature row through its preset at the initial weights."""
     parts = []

@@ -1,0 +1,60 @@
+"""Small file-system steps on whatever storage holds the tables."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Minimal Hadoop file-system access for small metadata (paths on any cluster FS)."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.gateway = spark.sparkContext._gateway
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, p: str):
+        return self.jvm.org.apache.hadoop.fs.Path(p)
+
+    def _fs(self, p):
+        return p.getFileSystem(self.conf)
+
+    def exists(self, p: str) -> bool:
+        hp = self._path(p)
+        return bool(self._fs(hp).exists(hp))
+
+    def mkdirs(self, p: str) -> None:
+        hp = self._path(p)
+        self._fs(hp).mkdirs(hp)
+
+    def names(self, p: str) -> list[str]:
+        hp = self._path(p)
+        fs = self._fs(hp)
+        if not fs.exists(hp):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(hp)]
+
+    def create_new(self, p: str) -> None:
+        """Create an empty file, failing if it already exists."""
+        hp = self._path(p)
+        self._fs(hp).create(hp, False).close()
+
+    def publish(self, p: str, text: str) -> None:
+        """Let a file with this text appear at once, failing if one is there."""
+        target, draft = self._path(p), self._path(f"{p}.{uuid.uuid4().hex}")
+        out = self._fs(draft).create(draft, False)
+        out.writeUTF(text)
+        out.close()
+        hadoop = self.jvm.org.apache.hadoop.fs
+        options = self.gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        hadoop.FileContext.getFileContext(target.toUri(), self.conf).rename(draft, target, options)
+
+    def published(self, p: str) -> str:
+        hp = self._path(p)
+        file = self._fs(hp).open(hp)
+        try:
+            return file.readUTF()
+        finally:
+            file.close()

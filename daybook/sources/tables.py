@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators.numbering import number_rows
+from daybook.sources.files import Files
 
 LOAD_ID = "load_id"
 LOAD_TAG = "load_tag"
@@ -123,59 +124,6 @@ class Commit:
                       int(parts[5]), ref)
 
 
-class _Files:
-    """Minimal Hadoop file-system access for table metadata (paths on any cluster FS)."""
-
-    def __init__(self, spark: SparkSession):
-        self.jvm = spark.sparkContext._jvm
-        self.gateway = spark.sparkContext._gateway
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p):
-        return p.getFileSystem(self.conf)
-
-    def exists(self, p: str) -> bool:
-        hp = self._path(p)
-        return bool(self._fs(hp).exists(hp))
-
-    def mkdirs(self, p: str) -> None:
-        hp = self._path(p)
-        self._fs(hp).mkdirs(hp)
-
-    def names(self, p: str) -> list[str]:
-        hp = self._path(p)
-        fs = self._fs(hp)
-        if not fs.exists(hp):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(hp)]
-
-    def create_new(self, p: str) -> None:
-        """Create an empty file, failing if it already exists."""
-        hp = self._path(p)
-        self._fs(hp).create(hp, False).close()
-
-    def publish(self, p: str, text: str) -> None:
-        """Let a file with this text appear at once, failing if one is there."""
-        target, draft = self._path(p), self._path(f"{p}.{uuid.uuid4().hex}")
-        out = self._fs(draft).create(draft, False)
-        out.writeUTF(text)
-        out.close()
-        hadoop = self.jvm.org.apache.hadoop.fs
-        options = self.gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-        hadoop.FileContext.getFileContext(target.toUri(), self.conf).rename(draft, target, options)
-
-    def published(self, p: str) -> str:
-        hp = self._path(p)
-        file = self._fs(hp).open(hp)
-        try:
-            return file.readUTF()
-        finally:
-            file.close()
-
-
 class StoredTable:
     """A Parquet table at ``path`` with the layout of ``spec``."""
 
@@ -183,7 +131,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._files = _Files(spark)
+        self._files = Files(spark)
 
     @property
     def data_path(self) -> str:
@@ -226,14 +174,14 @@ class StoredTable:
         return out
 
     def _state(self) -> tuple[int, int, list[str]]:
-        """(last load id, largest id handed out, tags of the visible loads)."""
+        """(last load id, largest id handed out, tags of the visible loads that hold rows)."""
         log = self.commits()
         if not log:
             return 0, 0, []
         last = log[-1].load_id
         max_id = max(c.max_id for c in log)
         floor = max([c.load_id for c in log if c.mode == "replace"], default=0)
-        return last, max_id, [c.tag for c in log if c.load_id >= floor]
+        return last, max_id, [c.tag for c in log if c.load_id >= floor and c.inserted]
 
     def committed_refs(self) -> set[str]:
         """Batch references of committed loads (to recognise a replayed batch)."""
@@ -251,10 +199,12 @@ class StoredTable:
                       ) -> DataFrame:
         """Rows of the given loads; ``years`` (None for undated rows) restricts
         a year-partitioned table to those partitions."""
-        df = self.spark.read.schema(self.spec.stored_schema).parquet(self.data_path)
         if not tags:
-            return df.where(F.lit(False))
-        df = df.where(F.col(LOAD_TAG).isin(*tags))
+            return self.spark.createDataFrame([], self.spec.stored_schema)
+        # Only the visible loads' folders are listed, so a replaced table may
+        # have another layout than the loads it hides.
+        df = (self.spark.read.schema(self.spec.stored_schema).option("basePath", self.data_path)
+              .parquet(*[f"{self.data_path}/{LOAD_TAG}={tag}" for tag in tags]))
         if years is not None and self.spec.year_of:
             named = [y for y in years if y is not None]
             keep = F.col(YEAR).isin(*named) if named else F.lit(False)
@@ -280,9 +230,6 @@ class StoredTable:
         """The declared columns of committed rows (of one year when given)."""
         return self.stored_rows(year).select(*self.spec.declared_names)
 
-    def rows_of_load(self, load_id: int) -> DataFrame:
-        return self._rows_of_tags([c.tag for c in self.commits() if c.load_id == load_id])
-
     # -- writing ---------------------------------------------------------
     def _write_load(self, rows: DataFrame, load_id: int, tag: str) -> int:
         """Write one load's rows under its tag; returns the number of rows written.
@@ -301,7 +248,8 @@ class StoredTable:
         except Exception:
             # Metrics can be missing when the planner replaced an empty plan;
             # count the load's own partition instead.
-            return self._rows_of_tags([tag]).count()
+            folder = f"{self.data_path}/{LOAD_TAG}={tag}"
+            return self._rows_of_tags([tag]).count() if self._files.exists(folder) else 0
 
     def _commit(self, commit: Commit) -> None:
         self._files.create_new(f"{self.log_path}/{commit.file_name()}")
