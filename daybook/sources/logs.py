@@ -20,17 +20,23 @@ PROVENANCE = (
 )
 
 
+CARRIED = ("Source_File", "Line_No", "Received_At")
+
+
 @dataclass(frozen=True)
 class LogKind:
     """Layout of one kind of delivered file.
 
     ``csv_header`` is the header line of the delivered CSV; ``fields`` are the
-    matching table columns, in the same order.
+    matching table columns, in the same order. With ``carried`` the files hold
+    lines collected from other files: each line names its own file, line number
+    and arrival time in further columns (``CARRIED``).
     """
 
     table: str
     csv_header: tuple[str, ...]
     fields: tuple[T.StructField, ...]
+    carried: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -40,12 +46,16 @@ class LogKind:
     def csv_schema(self) -> T.StructType:
         """Schema of a delivered CSV file: the fields under their header names."""
         return T.StructType([T.StructField(h, f.dataType) for h, f in
-                             zip(self.csv_header, self.fields)])
+                             zip(self.csv_header, self.fields)] + self._carried_fields())
 
     @property
     def text_csv_schema(self) -> T.StructType:
         """All-text schema of a delivered CSV file."""
-        return T.StructType([T.StructField(h, T.StringType()) for h in self.csv_header])
+        return T.StructType([T.StructField(h, T.StringType()) for h in self.csv_header]
+                            + self._carried_fields())
+
+    def _carried_fields(self) -> list[T.StructField]:
+        return [T.StructField(h, T.StringType()) for h in CARRIED] if self.carried else []
 
 
 def _text(name: str) -> T.StructField:
