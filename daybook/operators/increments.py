@@ -2,19 +2,21 @@
 
 A day's lines go through the stored table's keyed insert, so stored keys win
 and ids continue; a day that is already committed (for instance before a stop)
-is skipped, so a rerun resumes where it stopped. The cleaned lines are kept for
-the whole run, and one grouped pass gives every day's size and calendar years,
-so each day costs one load job.
+is skipped, so a rerun resumes where it stopped. The cleaned lines are written
+once, in a folder per arrival day, so each step reads its own day alone, and one
+grouped pass gives every day's size and calendar years.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.session import fresh_location
 from daybook.sources.tables import StoredTable
 
+_FILES_PER_DAY = 8  # at most; a day with very many lines is written by as many tasks
+
 
 def load_by_arrival_day(spark: SparkSession, raw: DataFrame, clean: DataFrame,
                         table: StoredTable, order: list[str], date_col: str) -> DataFrame:
@@ -25,35 +27,35 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, clean: DataFrame,
     record date. Returns rows offered and inserted per arrival day.
     """
     table.create_if_absent()
-    kept = clean.withColumn("__day", F.to_date("received_at")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = sorted(r["d"] for r in raw.select(F.to_date("received_at").alias("d"))
-                      .distinct().collect() if r["d"] is not None)
-        # One row per arrival day: its size and the calendar years it touches.
-        per_day = {r["d"]: (r["n"], list(r["years"]))
-                   for r in kept.groupBy(F.col("__day").alias("d"))
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.collect_set(F.year(date_col)).alias("years")).collect()}
-        has_undated = {r["d"] for r in kept.where(F.col(date_col).isNull())
-                       .select(F.col("__day").alias("d")).distinct().collect()}
-        done = table.committed_refs()
-        report = []
-        for day in days:
-            offered, years = per_day.get(day, (0, []))
-            # A file that arrives later on a loaded day changes the day's count.
-            loaded = f"arrival-day:{day.isoformat()}:"
-            ref = f"{loaded}{offered}"
-            if ref in done:
-                continue
-            if day in has_undated:
-                years = years + [None]
-            batch = kept.where(F.col("__day") == F.lit(day)).drop("__day")
-            if any(d.startswith(loaded) for d in done):
-                batch = table.unseen(batch)
-            result = table.insert_or_ignore(batch, order, batch_ref=ref, offered=offered,
-                                            years=years)
-            report.append((day, result.offered, result.inserted))
-    finally:
-        kept.unpersist()
+    dated = clean.withColumn("__day", F.to_date("received_at"))
+    path = fresh_location(spark, "arrival-days")
+    share = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(_FILES_PER_DAY))
+    dated.repartition("__day", share).write.partitionBy("__day").parquet(path)
+    kept = spark.read.schema(dated.schema).parquet(path)
+    days = sorted(r["d"] for r in raw.select(F.to_date("received_at").alias("d"))
+                  .distinct().collect() if r["d"] is not None)
+    # One row per arrival day: its size and the calendar years it touches.
+    per_day = {r["d"]: (r["n"], list(r["years"]))
+               for r in kept.groupBy(F.col("__day").alias("d"))
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.collect_set(F.year(date_col)).alias("years")).collect()}
+    has_undated = {r["d"] for r in kept.where(F.col(date_col).isNull())
+                   .select(F.col("__day").alias("d")).distinct().collect()}
+    done = table.committed_refs()
+    report = []
+    for day in days:
+        offered, years = per_day.get(day, (0, []))
+        # A file that arrives later on a loaded day changes the day's count.
+        loaded = f"arrival-day:{day.isoformat()}:"
+        ref = f"{loaded}{offered}"
+        if ref in done:
+            continue
+        if day in has_undated:
+            years = years + [None]
+        batch = kept.where(F.col("__day") == F.lit(day)).drop("__day")
+        if any(d.startswith(loaded) for d in done):
+            batch = table.unseen(batch)
+        result = table.insert_or_ignore(batch, order, batch_ref=ref, offered=offered,
+                                        years=years)
+        report.append((day, result.offered, result.inserted))
     return spark.createDataFrame(report, "arrival_day date, offered bigint, inserted bigint")
