@@ -11,21 +11,33 @@ at random and is turned by the sixteenth of a step that comes nearest to it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.storage import ROW, chosen_rows, content_keys, saved
 from daybook.operators.numbering import number_rows
 
-WORD = r"[^\x20\x09-\x0D]++"
 _STEPS = 1 << 20
 _TURNS = 16
 _SALTS = 64
 
 
+def words_in(text: str | None) -> int:
+    """Runs of characters other than ASCII white space; null has none."""
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    blank = np.concatenate([[True], (raw == 32) | ((raw >= 9) & (raw <= 13))])
+    return int(np.count_nonzero(blank[:-1] & ~blank[1:]))
+
+
 def word_count(text: Column) -> Column:
-    """Words in a text column; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """Words in each whole text of a column."""
+    @F.pandas_udf("long")
+    def counted(texts: pd.Series) -> pd.Series:
+        return texts.map(words_in).astype("int64")
+
+    return counted(text)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,

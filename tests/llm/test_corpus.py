@@ -145,6 +145,11 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.document_shares(empty).count() == mixing.mix_documents(empty).count() == 0
 
 
+def test_words_are_split_at_ascii_white_space_only():
+    texts = [None, "", " \n", "a", " a\tb\x0b", "é x  y\x1cz", "1\u00a02\r\n3"]
+    assert [mixing.words_in(t) for t in texts] == [0, 0, 0, 1, 2, 3, 2]
+
+
 def test_mixed_rows_keep_their_columns(docs):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
