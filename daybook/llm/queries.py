@@ -63,15 +63,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def quality_rules(spark: SparkSession, tables_dir: str, most_trusted: int = 20_000) -> DataFrame:
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, base rules and likeness to trusted text for every document.
 
-    Trusted are up to ``most_trusted`` documents that are labelled good.
+    Trusted are all documents that are labelled good. Their identifiers grow with
+    the table, so they are joined by sorting at any size and never broadcast.
     """
     docs = _table(spark, tables_dir, "documents")
-    good = (_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted))
-    trusted = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
     return rules.rate_texts(docs, trusted)
 
 

@@ -16,7 +16,7 @@ import tokenizers
 import xxhash
 
 from daybook.llm import (chat_format, exact_dedup, html_extract, mixing, packing, quality_classifier,
-                         quality_rules, repeated_spans, simhash, token_counts)
+                         quality_rules, queries, repeated_spans, simhash, token_counts)
 from daybook.llm.page_examples import labelled_pages
 from daybook.llm.patricia import PatriciaTrie
 from daybook.llm.queries import rank_file
@@ -177,6 +177,14 @@ def test_rules_reject_text_unlike_the_trusted(spark, docs, empty):
     assert quality_rules.rate_texts(docs, empty).where("kept = base_failed").count() == 0
 
 
+def test_every_text_labelled_good_is_trusted(spark, scratch):
+    made_up = spark.range(20_500).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text", "1 AS quality")
+    made_up.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    made_up.select("doc_id", "quality").write.parquet(f"{scratch}/labels.parquet")
+    rated = queries.quality_rules(spark, scratch)
+    assert rated.count() == 20_500 and rated.where("likeness != 0").count() == 0
+
+
 def test_classifier_separates_unseen_texts():
     rng = random.Random(4)
 
