@@ -1,7 +1,7 @@
 """A quality classifier that compares how well two dictionaries compress a text.
 
-One zstandard dictionary holds labelled good text, the other as much labelled
-bad text. A text is compressed in short chunks with each; the difference of the
+One zstandard dictionary holds passages of labelled good texts, the other as
+much of labelled bad ones. A text is compressed in short chunks with each; the difference of the
 sizes over the larger one tells which kind it resembles. A logistic curve over
 that difference and the compressed share, fitted on labelled texts the
 dictionaries had not seen, turns it into a probability.
@@ -9,6 +9,8 @@ dictionaries had not seen, turns it into a probability.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,9 +18,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.llm.storage import saved
+
 CHUNK = 1000
 DICT_BYTES = 110_000
 
@@ -66,11 +70,36 @@ def _curve(x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(x)), x, x ** 2, x[:, 0] * x[:, 1]])
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """Beginnings of many texts, ``size`` bytes in all."""
-    raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-    each = max(500, size // max(len(raw), 1))
-    return b"".join(r[:each] for r in raw)[:size] or b"\n" * 8
+def passage(text: str, size: int) -> bytes:
+    """``size`` bytes from a place in the whole text that its checksum picks."""
+    raw = text.encode("utf-8", "surrogatepass")
+    at = zlib.crc32(raw) % max(len(raw) - size + 1, 1)
+    return raw[at:at + size]
+
+
+def _passage_sizes(texts: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
+    """Bytes a text of each class and half gives, so that all of them fill a dictionary."""
+    return {part: -(-DICT_BYTES // n) for part, n in texts.items()}
+
+
+def _dictionary(passages: list[bytes], size: int) -> bytes:
+    """``size`` bytes in all, shared evenly between the passages; short ones leave room to others."""
+    out = []
+    for k, p in enumerate(sorted(passages, key=lambda p: (len(p), p))):
+        out.append(p[:size // (len(passages) - k)])
+        size -= len(out[-1])
+    return b"".join(out) or b"\n" * 8
+
+
+def _dictionaries(passages: list[tuple[int, int, bytes]]) -> list[tuple[bytes, bytes]]:
+    """(good, bad) of the first half, of the second and of both, from (quality, half, passage)."""
+    parts = defaultdict(list)
+    for quality, half, p in passages:
+        parts[quality, half].append(p)
+    size = min(sum(map(len, parts[q, h])) for q in (0, 1) for h in (0, 1))
+    halves = [(_dictionary(parts[1, h], size), _dictionary(parts[0, h], size)) for h in (0, 1)]
+    both = tuple(_dictionary(parts[q, 0] + parts[q, 1], size) for q in (1, 0))
+    return [*halves, both]
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -93,51 +122,67 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
+def _calibrated(good: bytes, bad: bytes, measured: list[tuple[int, float, float]],
+                good_share: float) -> QualityModel:
+    """The model of two dictionaries, from (quality, *compressed sizes) of labelled texts."""
+    y = np.array([m[0] for m in measured], float)
+    if not 0 < y.sum() < len(y):
+        prior = np.log(good_share / (1 - good_share))
+        return QualityModel(good, bad, np.zeros(2), np.ones(2), np.array([prior, 0, 0, 0, 0, 0]))
+    sizes = np.array([m[1:] for m in measured])
+    mean, spread = sizes.mean(axis=0), sizes.std(axis=0) + 1e-9
+    weight = np.where(y == 1, good_share / y.mean(), (1 - good_share) / (1 - y.mean()))
+    return QualityModel(good, bad, mean, spread, _fit_curve(_curve((sizes - mean) / spread), y, weight))
+
+
 def fit_quality(good: list[str], bad: list[str], good_share: float = 0.5) -> QualityModel:
     """Train on labelled texts; ``good_share`` is the good class's share in use.
 
     Each half of the texts is measured with dictionaries from the other half.
     Without texts of both classes every score is ``good_share``.
     """
-    halves = [(good[i::2], bad[i::2]) for i in (0, 1)]
-    size = min([DICT_BYTES] + [sum(len(t.encode("utf-8", "surrogatepass")) for t in part)
-                               for half in halves for part in half])
-    sizes, labels = [], []
-    for own, other in (halves, halves[::-1]):
-        g, b = (_dictionary(part, size) for part in other)
-        sizes += [compressed_sizes(t, g, b) for part in own for t in part]
-        labels += [1] * len(own[0]) + [0] * len(own[1])
-    sizes, y = np.array(sizes).reshape(-1, 2), np.array(labels, float)
-    g, b = _dictionary(good, size), _dictionary(bad, size)
-    if not good or not bad:
-        prior = np.log(good_share / (1 - good_share))
-        return QualityModel(g, b, np.zeros(2), np.ones(2), np.array([prior, 0, 0, 0, 0, 0]))
-    mean, spread = sizes.mean(axis=0), sizes.std(axis=0) + 1e-9
-    weight = np.where(y == 1, good_share / y.mean(), (1 - good_share) / (1 - y.mean()))
-    return QualityModel(g, b, mean, spread, _fit_curve(_curve((sizes - mean) / spread), y, weight))
+    texts = [(q, i % 2, t) for q, part in ((1, good), (0, bad)) for i, t in enumerate(part)]
+    room = _passage_sizes(Counter((q, h) for q, h, _ in texts))
+    *halves, both = _dictionaries([(q, h, passage(t, room[q, h])) for q, h, t in texts])
+    return _calibrated(*both, [(q, *compressed_sizes(t, *halves[1 - h])) for q, h, t in texts], good_share)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, held_out: Column, per_class: int = 2000,
-                  most_chars: int = 20_000) -> QualityModel:
-    """Train on at most ``per_class`` labelled documents of each class.
+def train_quality(docs: DataFrame, labels: DataFrame, held_out: Column, per_class: int = 2000) -> QualityModel:
+    """:func:`fit_quality` on at most ``per_class`` labelled documents of each class.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows where ``held_out``, an
-    expression over doc_id, is true are never read. Of longer texts the
-    first ``most_chars`` characters train the model; scores always use whole texts.
+    expression over doc_id, is true are never read. Every chosen text gives a
+    passage to the dictionaries and is measured as a whole where it is stored;
+    only passages and sizes are collected.
     """
     usable = labels.where(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     n = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
-    chosen = None
-    for quality in (1, 0):
-        part = usable.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        chosen = part if chosen is None else chosen.union(part)
-    # At most 2 * per_class identifiers are broadcast, and as many texts collected.
-    rows = (docs.select("doc_id", F.substring("text", 1, most_chars).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(2 * per_class).collect())
-    texts = {q: [r["text"] for r in rows if r["quality"] == q and r["text"]] for q in (0, 1)}
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    good, bad = (usable.where(F.col("quality") == q).orderBy(*order).limit(per_class) for q in (1, 0))
+    half = F.dense_rank().over(Window.partitionBy("quality").orderBy(*order)) % 2
+    # At most 2 * per_class identifiers are broadcast.
+    texts = saved(docs.select("doc_id", "text").where("text != ''")
+                  .join(F.broadcast(good.union(bad).withColumn("half", half)), "doc_id")
+                  .select("quality", "half", "text"), "quality-texts")
+    room = _passage_sizes({(r["quality"], r["half"]): r["count"]
+                           for r in texts.groupBy("quality", "half").count().collect()})
+
+    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [passage(t, room[q, h]) for q, h, t in zip(b["quality"], b["half"], b["text"])]
+            yield b[["quality", "half"]].assign(passage=found)
+
+    rows = texts.mapInPandas(passages, "quality int, half int, passage binary").collect()
+    *halves, both = _dictionaries([(q, h, bytes(p)) for q, h, p in rows])
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            sizes = [compressed_sizes(t, *halves[1 - h]) for h, t in zip(b["half"], b["text"])]
+            yield pd.DataFrame([(q, *s) for q, s in zip(b["quality"], sizes)], columns=["quality", "gap", "share"])
+
+    rows = sorted(map(tuple, texts.mapInPandas(measured, "quality int, gap double, share double").collect()))
     share = n.get(1, 0) / max(sum(n.values()), 1)
-    return fit_quality(texts[1], texts[0], min(max(share, 0.01), 0.99))
+    return _calibrated(*both, rows, min(max(share, 0.01), 0.99))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import tokenizers
 import xxhash
+from pyspark.sql import functions as F
 
 from daybook.llm import (chat_format, exact_dedup, html_extract, mixing, packing, quality_classifier,
                          quality_rules, queries, repeated_spans, simhash, token_counts)
@@ -200,6 +201,24 @@ def test_classifier_separates_unseen_texts():
     assert quality_classifier.fit_quality([], []).score(["x"])[0] == pytest.approx(0.5)
 
 
+def test_classifier_learns_from_every_text():
+    texts = [f"{i:04d}" * 300 for i in range(800)]
+    model = quality_classifier.fit_quality(texts[:400], texts[400:])
+    assert all(t[:4].encode() in held for held, part in ((model.good, texts[:400]), (model.bad, texts[400:]))
+               for t in part)
+
+
+def test_classifier_learns_from_late_passages(spark):
+    rng = random.Random(5)
+    words = [["click", "now!!", "WIN", "$$$"], ["river", "stone", "house", "green"]]
+    made_up = [(i, "same " * 4200 + " ".join(rng.choices(words[i % 2], k=5000)), i % 2) for i in range(80)]
+    table = spark.createDataFrame(made_up, "doc_id long, text string, quality int").repartition(4)
+    held_out = F.col("doc_id") >= 60
+    model = quality_classifier.train_quality(table.drop("quality"), table.drop("text"), held_out)
+    scored = quality_classifier.score_quality(table.where(held_out), model)
+    assert scored.where("quality = int(score >= 0.7)").count() == 20
+
+
 def test_labeller_finds_articles_of_unseen_pages():
     labeller = html_extract.train_labeller(labelled_pages(300))
     right = sum(html_extract.main_text(page, labeller).split("\n\n") == [
