@@ -4,14 +4,17 @@ Two fingerprints within distance 2r share a value within distance r of both.
 So every distinct fingerprint stands for all values that differ from it in at
 most r bits, and fingerprints that meet on a value are linked. Only the first
 ``PREFIX`` bits of those values are shuffled: a fingerprint goes to each prefix
-that r changes can reach, and the remaining changes are made inside the task,
-in blocks of bounded size. Fingerprints that meet on a value all lie within 2r
-of each other, so linking each to the smallest of them loses no group.
+that r changes can reach, and the remaining changes are made inside the task.
+A prefix with more values than a task takes in one pass is made longer by the
+next ``PREFIX`` bits, so many near copies of one template spread over many tasks.
+Fingerprints that meet on a value all lie within 2r of each other, so linking
+each to the smallest of them loses no group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -64,36 +67,69 @@ def _fingerprints(shingle: int):
     return run
 
 
+@lru_cache(maxsize=64)
 def _masks(bits: range, most: int) -> np.ndarray:
     """All values with at most ``most`` of these bits set."""
     return np.array([sum(1 << b for b in chosen) for k in range(most + 1)
                      for chosen in combinations(bits, k)], np.uint64)
 
 
-def _reach(radius: int):
-    """Each fingerprint with every prefix it can reach and the changes that are left."""
-    shifts = [(int(m), radius - int(m).bit_count()) for m in _masks(range(PREFIX), radius)]
+def _longer(prefix: np.ndarray, left: np.ndarray, prints: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """All ways to go on by ``PREFIX`` bits with the changes that are left."""
+    own = (prints >> np.uint64(64 - PREFIX * (depth + 1))).astype(np.int64) & (1 << PREFIX) - 1
+    parts = []
+    for m in _masks(range(PREFIX), int(left.max())).tolist():
+        can = left >= m.bit_count()
+        parts.append((prefix[can] << PREFIX | own[can] ^ m, left[can] - np.int8(m.bit_count()), prints[can]))
+    return tuple(map(np.concatenate, zip(*parts)))
 
+
+def _reach(radius: int, crowded: list[np.ndarray]):
+    """Each fingerprint with every prefix it can reach and the changes that are left.
+
+    A prefix begins with an extra one, which tells its length. ``crowded`` has, by
+    length, the prefixes that are replaced by longer ones.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prints = batch["print"].to_numpy()
-            own = (prints.view(np.uint64) >> np.uint64(64 - PREFIX)).astype(np.int32)
-            for at in range(0, len(prints), 100_000):
-                part = slice(at, at + 100_000)
-                yield pd.DataFrame({
-                    "prefix": np.concatenate([own[part] ^ np.int32(m) for m, _ in shifts]),
-                    "left": np.concatenate([np.full(len(own[part]), k, np.int8) for _, k in shifts]),
-                    "print": np.tile(prints[part], len(shifts))})
+            every = batch["print"].to_numpy().view(np.uint64)
+            for at in range(0, len(every), 20_000):
+                prints = every[at:at + 20_000]
+                prefix, left = np.ones(len(prints), np.int64), np.full(len(prints), radius, np.int8)
+                for depth, split in enumerate([*crowded, np.empty(0, np.int64)]):
+                    if not len(prints):
+                        break
+                    prefix, left, prints = _longer(prefix, left, prints, depth)
+                    again = np.isin(prefix, split)
+                    yield pd.DataFrame({"prefix": prefix[~again], "left": left[~again],
+                                        "print": prints[~again].view(np.int64)})
+                    prefix, left, prints = prefix[again], left[again], prints[again]
     return run
 
 
+def reached_prefixes(prints: DataFrame, radius: int, most: int = _BLOCK) -> DataFrame:
+    """``prints`` → prefix, left, print, with at most ``most`` values to try per prefix.
+
+    Only the crowded prefixes are collected; there is at most one for every ``most`` values.
+    """
+    crowded: list[np.ndarray] = []
+    while True:
+        reached = prints.select("print").mapInPandas(_reach(radius, crowded), "prefix long, left byte, print long")
+        bits = PREFIX * (len(crowded) + 1)
+        if bits + PREFIX >= 64:
+            return reached
+        tries = F.array(*[F.lit(len(_masks(range(64 - bits), k))) for k in range(radius + 1)])
+        full = (reached.where(F.col("prefix") >= 1 << bits).groupBy("prefix")
+                .agg(F.sum(F.get(tries, F.col("left").cast("int"))).alias("n")).where(F.col("n") > most).collect())
+        if not full:
+            return reached
+        crowded.append(np.array([r["prefix"] for r in full], np.int64))
+
+
 def _meetings(radius: int):
     """Links between the fingerprints of one prefix that meet on a value."""
-    free = 64 - PREFIX
-    masks = [_masks(range(free), k) for k in range(radius + 1)]
-    low = np.uint64((1 << free) - 1)
-
-    def values(rest: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def values(rest: np.ndarray, left: np.ndarray,
+               masks: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for k in range(radius + 1):
             who = np.flatnonzero(left == k)
             step = max(1, _BLOCK // len(masks[k]))
@@ -102,25 +138,27 @@ def _meetings(radius: int):
                 yield some, (rest[some][:, None] ^ masks[k]).ravel()
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
+        free = 65 - int(group["prefix"].iloc[0]).bit_length()
+        masks = [_masks(range(free), k) for k in range(radius + 1)]
         prints = group["print"].to_numpy().view(np.uint64)
-        left, rest = group["left"].to_numpy(), prints & low
+        left, rest = group["left"].to_numpy(), prints & np.uint64((1 << free) - 1)
         total = sum(int((left == k).sum()) * len(masks[k]) for k in range(radius + 1))
         slices = max(1, -(-total // _BLOCK))
         found = []
         for turn in range(slices):  # each pass looks at its own share of the values
             seen = []
-            for _, v in values(rest, left):
+            for _, v in values(rest, left, masks):
                 seen.append(v if slices == 1 else v[v % np.uint64(slices) == turn])
             seen = np.sort(np.concatenate(seen))
             shared = np.unique(seen[1:][seen[1:] == seen[:-1]])
             if len(shared):
-                found.append(_links(shared, values(rest, left), prints, masks, left))
+                found.append(_links(shared, values(rest, left, masks), prints))
         out = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.uint64)
         return pd.DataFrame({"a": out[:, 0].view(np.int64), "b": out[:, 1].view(np.int64)})
     return run
 
 
-def _links(shared, pairs, prints, masks, left) -> np.ndarray:
+def _links(shared, pairs, prints) -> np.ndarray:
     value, owner = [], []
     for some, v in pairs:
         at = np.searchsorted(shared, v)
@@ -140,8 +178,7 @@ def _links(shared, pairs, prints, masks, left) -> np.ndarray:
 def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """``prints`` (distinct long fingerprints) → links (a, b) that join all within ``distance``."""
     radius = (distance + 1) // 2
-    reached = prints.select("print").mapInPandas(_reach(radius), "prefix int, left byte, print long")
-    met = reached.groupBy("prefix").applyInPandas(_meetings(radius), "a long, b long").distinct()
+    met = reached_prefixes(prints, radius).groupBy("prefix").applyInPandas(_meetings(radius), "a long, b long").distinct()
     return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
 

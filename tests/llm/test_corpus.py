@@ -5,6 +5,7 @@ All texts, pages and chats here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -100,6 +101,33 @@ def test_fingerprints_and_components_match_all_pairs(docs, empty):
     assert simhash.fingerprint_groups(empty).count() == 0
 
 
+def test_near_copies_of_one_template_spread_over_tasks(spark):
+    rng = random.Random(6)
+    flips = [sum(1 << b for b in rng.sample(range(50), 5)) for _ in range(6000)]
+    prints = sorted({0x1234_5678_9ABC_DEF0 ^ f for f in flips})
+    table = spark.createDataFrame([(p,) for p in prints], "print long").repartition(4)
+    tries = Counter()
+    for prefix, left, n in simhash.reached_prefixes(table, 2).groupBy("prefix", "left").count().collect():
+        tries[prefix] += n * sum(math.comb(65 - prefix.bit_length(), k) for k in range(left + 1))
+    # All share their first ten bits, and would have twice as many values to try there.
+    assert max(tries.values()) <= 4_000_000 < len(prints) * sum(math.comb(54, k) for k in range(3)) / 2
+    linked = {(r.a, r.b) for r in simhash.near_links(table).collect()}
+    assert all((a ^ b).bit_count() <= 4 for a, b in linked)
+    group = {p: p for p in prints}
+
+    def root(p):
+        while group[p] != p:
+            p = group[p]
+        return p
+
+    for a, b in linked:
+        group[max(root(a), root(b))] = min(root(a), root(b))
+    every = np.array(prints, np.uint64)
+    roots = np.array([root(p) for p in prints], np.uint64)
+    for p, r in zip(every, roots):
+        assert (roots[np.bitwise_count(every ^ p) <= 4] == r).all()
+
+
 def test_every_repeated_window_is_removed(docs, empty):
     length = 100
     raw = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
