@@ -5,8 +5,7 @@ expected copies are its source's target over its size. Documents of a source
 stand in order of length, their expected copies are summed along that order
 from one random offset, and a document is taken once for each whole number its
 step crosses. Neighbours in that order are about equally long, so the words
-taken stay within about one long document of the target. The offset starts
-at random and is turned by the sixteenth of a step that comes nearest to it.
+taken stay within about one long document of the target.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from daybook.llm.storage import ROW, chosen_rows, content_keys, saved
 from daybook.operators.numbering import number_rows
 
 _STEPS = 1 << 20
-_TURNS = 16
 _SALTS = 64
 
 
@@ -89,18 +87,7 @@ def sampled_copies(sizes: DataFrame, seed: int = 17, **shares) -> DataFrame:
             .select("s", "first", "source_size", "target", "rate", "start"))
     # Each source's plan is repeated per salt, so a source with a third of all rows is split.
     salted = numbered.withColumn("salt", F.col("position") % _SALTS)
-    joined = _planned(salted, plan)
-    words = joined.groupBy("s", "salt").agg(
-        F.first("target").alias("aim"),
-        *[F.sum(_crossed(F.lit(t)) * F.col("size")).alias(f"w{t}") for t in range(_TURNS)])
-    words = words.groupBy("s").agg(F.first("aim").alias("aim"),
-                                   *[F.sum(f"w{t}").alias(f"w{t}") for t in range(_TURNS)])
-    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"w{t}") - F.col("aim")), F.lit(t).alias("turn"))
-                                    for t in range(_TURNS)])).getField("turn")
-    chosen = words.select(F.col("s").alias("c"), nearest.alias("turn"))
-    plan = plan.join(chosen, F.col("s").eqNullSafe(F.col("c"))).drop("c")
-    return _planned(salted, plan).select(*sizes.columns, "source_size", "target",
-                                         _crossed(F.col("turn")).alias("copies"))
+    return _planned(salted, plan).select(*sizes.columns, "source_size", "target", _crossed().alias("copies"))
 
 
 def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -108,12 +95,12 @@ def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
                      F.col("source").eqNullSafe(F.col("s")) & (F.col("salt") == F.col("p")))
 
 
-def _crossed(turn: Column) -> Column:
+def _crossed() -> Column:
     """Whole numbers between a document's sums before and after it.
 
     The offset is a multiple of 2^-20 below one, so sums near whole numbers stay exact.
     """
-    offset = F.pmod(F.col("start") + turn * (_STEPS // _TURNS), F.lit(_STEPS)) / _STEPS
+    offset = F.col("start") / _STEPS
     rank = F.col("position") - F.col("first")
     return (F.floor((rank + 1) * F.col("rate") + offset) - F.floor(rank * F.col("rate") + offset))
 

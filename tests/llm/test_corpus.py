@@ -174,6 +174,17 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.document_shares(empty).count() == mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_draws_one_offset_per_source(spark):
+    sizes = spark.range(64).selectExpr("id AS _row", "'a' AS source", "id * id + 1 AS size")
+    taken = Counter()
+    for seed in range(5):
+        copies = mixing.sampled_copies(sizes, seed, share=0.25).orderBy("_row").collect()
+        offset = spark.range(1).select(F.pmod(F.xxhash64(F.lit("a"), F.lit(seed)), F.lit(1 << 20))).first()[0] / (1 << 20)
+        assert [r.copies for r in copies] == [int((i + 1) / 4 + offset) - int(i / 4 + offset) for i in range(64)]
+        taken[next(r._row for r in copies if r.copies)] += 1
+    assert len(taken) > 1
+
+
 def test_words_are_split_at_ascii_white_space_only():
     texts = [None, "", " \n", "a", " a\tb\x0b", "é x  y\x1cz", "1\u00a02\r\n3"]
     assert [mixing.words_in(t) for t in texts] == [0, 0, 0, 1, 2, 3, 2]
