@@ -6,6 +6,9 @@ windows with one anchor form a segment. Only segments whose anchor occurs
 again can hold repeats; equal segments are counted as one; and the different
 segments of one anchor go through a column-wise Burrows-Wheeler construction
 (:mod:`.aligned_bwt`), whose common prefixes show the windows they share.
+An anchor with very many segments is split: a window that two of them share
+reaches far to one side of the anchor at least, so they are grouped once by the
+bytes before it and once by those after it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from daybook.llm.aligned_bwt import AnchoredStrings
 from daybook.llm.storage import saved, slices
 
 GRAM = 32
+HOT = 10_000  # different segments of an anchor, above which it is split
 _BUFFER = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _BYTE = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64) * 2 + 1
@@ -94,6 +98,17 @@ def _anchored(length: int):
     return run
 
 
+def _groups(anchor: int, hot: bool, piece: bytes, back: int, length: int) -> list[int]:
+    """The groups in which a segment meets all others that share a window with it."""
+    if not hot:
+        return [anchor]
+    side = (length - GRAM + 1) // 2
+    sides = [piece[back - side:back + GRAM]] if back >= side else []
+    if len(piece) >= back + GRAM + side:
+        sides.append(piece[back:back + GRAM + side])
+    return [xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sides]
+
+
 def _cut_out(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,11 +117,13 @@ def _cut_out(length: int):
                 for p in parts:
                     rest, back = divmod(p["place"], _WIDTH)
                     start, windows = divmod(rest, _WIDTH)
-                    rows.append((p["anchor"], p["content"], -back, raw[start:start + windows + length - 1]))
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                    piece = raw[start:start + windows + length - 1]
+                    rows += [(g, p["anchor"], p["content"], -back, piece)
+                             for g in _groups(p["anchor"], p["hot"], piece, back, length)]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
-                                             ["anchor", "content", "before", "piece"])
+                                             ["meet", "anchor", "content", "before", "piece"])
     return run
 
 
@@ -114,15 +131,16 @@ def _shared_windows(length: int):
     left = length - GRAM  # an anchor lies at most this far into its window
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        strings, contents, firsts = AnchoredStrings(left + length), [], []
+        strings, anchors, contents, firsts = AnchoredStrings(left + length), [], [], []
         for b in batches:
             first = b["before"].to_numpy(np.int64) + left
-            strings.add(b["anchor"].to_numpy(), b["piece"].tolist(), first)
+            strings.add(b["meet"].to_numpy(), b["piece"].tolist(), first)
+            anchors.append(b["anchor"].to_numpy())
             contents.append(b["content"].to_numpy())
             firsts.append(first)
         if not contents:
             return
-        anchor, content, first = map(np.concatenate, (strings.groups, contents, firsts))
+        anchor, content, first = map(np.concatenate, (anchors, contents, firsts))
         for who, begin, end in strings.repeats(length):
             yield pd.DataFrame({"anchor": anchor[who], "content": content[who],
                                 "low": (begin - first[who]).astype(np.int32),
@@ -146,12 +164,13 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
     shared = saved(every.join(again, "anchor"), "shared-segments")
     kinds = saved(shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "place")).alias("one")), "kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
+    mixed = (kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+             .select("anchor", (F.col("kinds") > HOT).alias("hot")))
     wanted = (kinds.join(mixed, "anchor").groupBy("one.text_key").agg(F.collect_list(F.struct(
-        "anchor", "content", "one.place")).alias("parts")))
+        "anchor", "content", "one.place", "hot")).alias("parts")))
     pieces = (texts.dropDuplicates(["text_key"]).join(wanted, "text_key").select("raw", "parts")
-              .mapInArrow(_cut_out(length), "anchor long, content long, before int, piece binary"))
-    found = pieces.repartition("anchor").mapInPandas(
+              .mapInArrow(_cut_out(length), "meet long, anchor long, content long, before int, piece binary"))
+    found = pieces.repartition("meet").mapInPandas(
         _shared_windows(length), "anchor long, content long, low int, high int")
     copies = kinds.where("n > 1").select("anchor", "content", F.lit(0).alias("low"),
                                          _windows(F.col("one.place")).cast("int").alias("high"))

@@ -128,7 +128,9 @@ def test_near_copies_of_one_template_spread_over_tasks(spark):
         assert (roots[np.bitwise_count(every ^ p) <= 4] == r).all()
 
 
-def test_every_repeated_window_is_removed(docs, empty):
+@pytest.mark.parametrize("hot", [10_000, 1])
+def test_every_repeated_window_is_removed(docs, empty, monkeypatch, hot):
+    monkeypatch.setattr(repeated_spans, "HOT", hot)
     length = 100
     raw = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i:i + length] for _, t in raw for i in range(len(t) - length + 1))
@@ -145,6 +147,13 @@ def test_every_repeated_window_is_removed(docs, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_segments_of_a_hot_anchor_meet_only_where_a_side_agrees():
+    phrase, (a, b, c) = b"p" * 32, (bytes([x]) * 100 for x in b"abc")
+    one, same_before, other = (set(repeated_spans._groups(5, True, x + phrase + y, 100, 200))
+                               for x, y in ((a, b), (a, c), (c, a)))
+    assert len(one) == 2 and len(one & same_before) == 1 and not one & other
+
+
 def test_packing_returns_every_token_once_without_padding(docs, empty):
     with_json = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = Counter(tuple(with_json.encode(r.text or "", add_special_tokens=False).ids + [1]) for r in docs.collect())
