@@ -6,12 +6,14 @@ for the whole table, with digests in place of bulky outputs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import chat_format, exact_dedup, html_extract, mixing, packing, quality_classifier, repeated_spans, simhash
+from daybook.llm import (benchmark_overlap, chat_format, exact_dedup, html_extract, mixing, packing,
+                         quality_classifier, repeated_spans, simhash, source_divergence, vector_codes)
 from daybook.llm import quality_rules as rules
 
 
@@ -90,3 +92,25 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message with its repaired role and its part of the rendered transcript."""
     return chat_format.format_chats(_table(spark, tables_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document are passages of ten words from benchmark items."""
+    found = benchmark_overlap.benchmark_overlap(_table(spark, tables_dir, "documents"),
+                                                _table(spark, tables_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and its label's."""
+    codes = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    books = hashlib.sha256(",".join(map(str, codes.codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes.rows).select(
+        "vec_id", F.lower(F.hex("entry")).alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
