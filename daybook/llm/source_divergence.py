@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved, slices
 from daybook.llm.transducer import TERM_BYTES, Transducer, build_transducer
+from daybook.operators.numbering import number_rows
 
 SHARES = 1_000_000_000
 BLOCK = 1024  # neighbouring terms that are compared together
@@ -56,41 +57,47 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _builder(most_bytes: int) -> Callable:
-    """Transducers of sorted terms, a new one whenever ``most_bytes`` of terms are reached."""
-    def packed(terms: list[bytes]) -> pa.RecordBatch:
+    """Transducers of sorted terms: one for each block, more if a block exceeds ``most_bytes``."""
+    def packed(first: int, terms: list[bytes]) -> pa.RecordBatch:
         t = build_transducer(terms)
-        columns = [t.keys, t.targets, t.before, t.final]
         return pa.RecordBatch.from_arrays(
-            [pa.array([terms[0]], pa.binary()), *[pa.array([c.tobytes()], pa.binary()) for c in columns],
+            [pa.array([first]), *[pa.array([c.tobytes()], pa.binary()) for c in (t.keys, t.targets, t.before, t.final)],
              pa.array([t.root]), pa.array([t.n_terms])],
             names=["first", "keys", "targets", "before", "final", "root", "n_terms"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, size = [], 0
+        terms, size, first, current = [], 0, 0, None
         for batch in batches:
-            for term in batch["term"].to_pylist():
-                if terms and size + len(term) > most_bytes:
-                    yield packed(terms)
+            for term, place, block in zip(*[batch[name].to_pylist() for name in ("term", "place", "block")]):
+                if terms and (block != current or size + len(term) > most_bytes):
+                    yield packed(first, terms)
                     terms, size = [], 0
+                if not terms:
+                    first, current = place, block
                 terms.append(term)
                 size += len(term)
         if terms:
-            yield packed(terms)
+            yield packed(first, terms)
     return build
 
 
 def _transducers(terms: DataFrame, most_bytes: int) -> Iterator[tuple[int, Transducer]]:
-    """One transducer after the other, each with the number of terms before its own."""
-    size = terms.agg(F.sum(F.length("term"))).first()[0] or 0
-    schema = "first binary, keys binary, targets binary, before binary, final binary, root long, n_terms long"
-    built = saved(terms.repartitionByRange(size // most_bytes + 1, "term").sortWithinPartitions("term")
-                  .mapInArrow(_builder(most_bytes), schema), "transducers")
-    offset = 0
-    for first, n_terms in built.select("first", "n_terms").orderBy("first").collect():
-        row = built.where(F.col("first") == F.lit(bytes(first))).first()
+    """One transducer after the other for the numbered ``terms``, each with its first term's place.
+
+    Terms are dealt by their places, so there are as many transducers as the size of the
+    vocabulary asks for, however many partitions the session uses.
+    """
+    size, n = terms.agg(F.sum(F.length("term")), F.count(F.lit(1))).first()
+    if not n:
+        return
+    each = n // (size // most_bytes + 1) + 1
+    schema = "first long, keys binary, targets binary, before binary, final binary, root long, n_terms long"
+    built = saved(terms.withColumn("block", F.call_function("div", "place", F.lit(each))).repartition("block")
+                  .sortWithinPartitions("place").mapInArrow(_builder(most_bytes), schema), "transducers")
+    for (first,) in built.select("first").collect():
+        row = built.where(F.col("first") == first).first()
         columns = [np.frombuffer(row[name], np.int64) for name in ("keys", "targets", "before")]
-        yield offset, Transducer(*columns, np.frombuffer(row["final"], bool), row["root"], n_terms)
-        offset += n_terms
+        yield first, Transducer(*columns, np.frombuffer(row["final"], bool), row["root"], row["n_terms"])
 
 
 def _counter(transducer, offset: int) -> Callable:
@@ -127,19 +134,6 @@ def _counter(transducer, offset: int) -> Callable:
     return count
 
 
-def _named(transducer, offset: int) -> Callable:
-    """A pass that adds each kept term's place."""
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = batch["term"].to_pylist()
-            begins = np.cumsum([0, *[len(term) + 1 for term in terms]])
-            starts, place = transducer.value.places(np.frombuffer(b" ".join(terms) + b" ", np.uint8))
-            found = pa.array(np.searchsorted(begins, starts))
-            yield pa.RecordBatch.from_arrays([batch["lang"].take(found), batch["term"].take(found), pa.array(place + offset)],
-                                             names=["lang", "term", "place"])
-    return name
-
-
 def _share(count: Column, n: Column, terms: Column) -> Column:
     """The smoothed share of a term that occurs ``count`` times among ``n``, of a billion; exact."""
     wide = "decimal(28,0)"
@@ -180,11 +174,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, most
     kept = saved(docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term binary, n long")
                  .groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs)
                  .select("lang", "term"), "kept-terms")
-    terms = docs.sparkSession.createDataFrame([], "lang string, term binary, place long")
+    places = number_rows(kept.select("term").distinct(), [F.col("term").asc()], name="place")
+    terms = saved(kept.join(places, "term"), "term-places")
     counts = docs.sparkSession.createDataFrame([], "lang string, source string, place long, n long")
-    for offset, transducer in _transducers(kept.select("term").distinct(), most_bytes):
+    for offset, transducer in _transducers(terms.select("term", "place").distinct(), most_bytes):
         sent = docs.sparkSession.sparkContext.broadcast(transducer)  # at most ``most_bytes`` of terms
-        terms = terms.union(saved(kept.mapInArrow(_named(sent, offset), terms.schema), "term-places"))
         passed = docs.mapInArrow(_counter(sent, offset), counts.schema)
         counts = counts.union(saved(passed.groupBy(*GROUP, "place").agg(F.sum("n").alias("n")), "term-counts"))
     # The transducers hold the terms of all languages; each language counts its own.
