@@ -95,7 +95,7 @@ def clean_event_lines(lines: DataFrame, *, date_in: str, date_out: str, source_i
     source = F.col(source_in)
     if source_fill is not None:
         source = F.coalesce(source, F.lit(source_fill))
-    prov = [c for c in PROVENANCE if c in lines.columns]
+    prov = [c for c in (*PROVENANCE, "file_path", "file_length") if c in lines.columns]
     # Three projections so each piece of text work is done once per value:
     # trim, then classify and convert, then truncate. Catalyst keeps them
     # apart because merging would repeat the non-trivial expressions.

@@ -1,61 +1,33 @@
-"""Incremental loads: one arrival day of delivered files per commit, in day order.
+"""Incremental loads: every arrival day of delivered files is a batch of its own.
 
-A day's lines go through the stored table's keyed insert, so stored keys win
-and ids continue; a day that is already committed (for instance before a stop)
-is skipped, so a rerun resumes where it stopped. The cleaned lines are written
-once, in a folder per arrival day, so each step reads its own day alone, and one
-grouped pass gives every day's size and calendar years.
+Normally one day is new. Days that are waiting, for instance in a first load, are taken
+in one pass: a key goes to the first row in load order that has it, hence to the earliest
+day, so the table is the same as after loading day after day, and so are the rows counted
+for each day. Files that the table has taken already are left out, so a rerun resumes
+where it stopped and a file that turns up for an earlier day is still loaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import fresh_location
+from daybook.operators.profile import shown
+from daybook.sources.deliveries import Deliveries, load_new_files
 from daybook.sources.tables import StoredTable
 
-_FILES_PER_DAY = 8  # at most; a day with very many lines is written by as many tasks
-
 
-def load_by_arrival_day(spark: SparkSession, raw: DataFrame, clean: DataFrame,
-                        table: StoredTable, order: list[str], date_col: str) -> DataFrame:
-    """Insert ``clean`` rows one arrival day (of ``received_at``) at a time.
+def load_by_arrival_day(raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
+                        table: StoredTable, order: list[str]) -> DataFrame:
+    """Insert new delivered lines, each arrival day (of ``received_at``) into its own partitions.
 
-    ``raw`` are the delivered lines (every arrival day is a batch, even one
-    whose lines were all dropped by cleaning); ``date_col`` is the cleaned
-    record date. Returns rows offered and inserted per arrival day.
+    ``clean`` turns delivered lines into rows of the table. Prints and returns the rows
+    offered and inserted per arrival day, also for days whose lines cleaning dropped.
     """
-    table.create_if_absent()
-    dated = clean.withColumn("__day", F.to_date("received_at"))
-    path = fresh_location(spark, "arrival-days")
-    share = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(_FILES_PER_DAY))
-    dated.repartition("__day", share).write.partitionBy("__day").parquet(path)
-    kept = spark.read.schema(dated.schema).parquet(path)
-    days = sorted(r["d"] for r in raw.select(F.to_date("received_at").alias("d"))
-                  .distinct().collect() if r["d"] is not None)
-    # One row per arrival day: its size and the calendar years it touches.
-    per_day = {r["d"]: (r["n"], list(r["years"]))
-               for r in kept.groupBy(F.col("__day").alias("d"))
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.collect_set(F.year(date_col)).alias("years")).collect()}
-    has_undated = {r["d"] for r in kept.where(F.col(date_col).isNull())
-                   .select(F.col("__day").alias("d")).distinct().collect()}
-    done = table.committed_refs()
-    report = []
-    for day in days:
-        offered, years = per_day.get(day, (0, []))
-        # A file that arrives later on a loaded day changes the day's count.
-        loaded = f"arrival-day:{day.isoformat()}:"
-        ref = f"{loaded}{offered}"
-        if ref in done:
-            continue
-        if day in has_undated:
-            years = years + [None]
-        batch = kept.where(F.col("__day") == F.lit(day)).drop("__day")
-        if any(d.startswith(loaded) for d in done):
-            batch = table.unseen(batch)
-        result = table.insert_or_ignore(batch, order, batch_ref=ref, offered=offered,
-                                        years=years)
-        report.append((day, result.offered, result.inserted))
-    return spark.createDataFrame(report, "arrival_day date, offered bigint, inserted bigint")
+    batch = load_new_files(table, raw, clean, order, by_day=True).batch
+    counts = Deliveries(table).loads.batch_rows(batch)
+    return shown("Rows inserted per arrival day", counts.select(
+        "arrival_day", (F.col("stored") + F.col("skipped")).alias("offered"),
+        F.col("stored").alias("inserted")).orderBy("arrival_day"))

@@ -23,7 +23,7 @@ from daybook.operators.increments import load_by_arrival_day
 from daybook.operators import clean as C
 from daybook.operators import reports as R
 from daybook.operators.profile import preview, shown, table_shape
-from daybook.session import fresh_location
+from daybook.session import fresh_location, fresh_table
 from daybook.sources.export import export_csv
 from daybook.sources.logs import DELAYS, load_order, load_order_struct, read_log, read_table
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
@@ -117,8 +117,8 @@ def delay_resampled_2025(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- stored table ------------------------------------------------------------
 
-def delay_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, DELAY_TABLE)
+def delay_table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, name, DELAY_TABLE)
 
 
 def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
@@ -126,7 +126,7 @@ def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
 
 
 def _loaded_table(spark: SparkSession, tables_dir: str) -> tuple[StoredTable, LoadResult]:
-    table = delay_table(spark, fresh_location(spark, "delay-table"))
+    table = delay_table(spark, fresh_table(spark, "delays"))
     result = load_keyed(table, cleaned(spark, tables_dir))
     return table, result
 
@@ -144,9 +144,8 @@ def load_report_row(spark: SparkSession, first: LoadResult, rerun: LoadResult) -
 
 def delay_load_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table after loading the delay files one arrival day at a time."""
-    table = delay_table(spark, fresh_location(spark, "delay-daily"))
-    raw = lines(spark, tables_dir)
-    load_by_arrival_day(spark, raw, C.clean_delays(raw), table, ORDER, "delay_date")
+    table = delay_table(spark, fresh_table(spark, "delays"))
+    load_by_arrival_day(lines(spark, tables_dir), C.clean_delays, table, ORDER)
     return table.read()
 
 
@@ -260,7 +259,7 @@ def corridor_day_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole delay job on ``delay_log``; returns the exported top corridors."""
-    table = delay_table(spark, fresh_location(spark, "delay-table"))
+    table = delay_table(spark, fresh_table(spark, "delays"))
     job = run_delay_job(spark, lines(spark, tables_dir), table,
                         fresh_location(spark, "delay-top5"))
     return job.top_corridors

@@ -27,7 +27,8 @@ from daybook.operators import increments
 from daybook.operators import reports as R
 from daybook.operators.numbering import number_rows
 from daybook.operators.profile import column_types, preview, shown, table_shape
-from daybook.session import fresh_location
+from daybook.session import fresh_location, fresh_table
+from daybook.sources.deliveries import load_new_files, rows_of_files
 from daybook.sources.export import export_by_year, export_csv, read_exported_years
 from daybook.sources.logs import INCIDENTS, load_order, load_order_struct, read_log
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
@@ -198,8 +199,8 @@ def incident_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- stored table ------------------------------------------------------------
 
-def incident_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, INCIDENT_TABLE)
+def incident_table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, name, INCIDENT_TABLE)
 
 
 def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
@@ -208,7 +209,7 @@ def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
 
 
 def _loaded_table(spark: SparkSession, tables_dir: str) -> StoredTable:
-    table = incident_table(spark, fresh_location(spark, "incident-table"))
+    table = incident_table(spark, fresh_table(spark, "incidents"))
     load_keyed(table, cleaned(spark, tables_dir))
     return table
 
@@ -278,13 +279,12 @@ def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable)
     Rows offered and inserted per arrival day; see
     :func:`daybook.operators.increments.load_by_arrival_day`.
     """
-    return increments.load_by_arrival_day(spark, raw, C.clean_incidents(raw), table, ORDER,
-                                          "incident_date")
+    return increments.load_by_arrival_day(raw, C.clean_incidents, table, ORDER)
 
 
 def incident_daily_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table after loading the files one arrival day at a time."""
-    table = incident_table(spark, fresh_location(spark, "incident-daily"))
+    table = incident_table(spark, fresh_table(spark, "incidents"))
     load_by_arrival_day(spark, lines(spark, tables_dir), table)
     return table.read()
 
@@ -333,8 +333,7 @@ def run_incident_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
             type_totals=shown("Incidents per type", R.ranked_totals(clean, "incident_type", "count")),
             month_calendar=shown(f"Incidents per month of {year}", R.month_calendar(
                 clean, "incident_date", "count", year).orderBy("month")))
-        table.create_if_absent()
-        result = load_keyed(table, table.unseen(clean))
+        result = load_new_files(table, raw, lambda new: rows_of_files(clean, new), ORDER)
         print(f"Rows inserted: {result.inserted}")
         in_year_rows = table.read(year)
         total = shown(f"Incidents in {year}", year_total(in_year_rows, year))
@@ -370,7 +369,7 @@ def run_summary(job: IncidentJobResult) -> DataFrame:
 
 
 def _run_whole_job(spark: SparkSession, tables_dir: str) -> IncidentJobResult:
-    table = incident_table(spark, fresh_location(spark, "incident-table"))
+    table = incident_table(spark, fresh_table(spark, "incidents"))
     return run_incident_job(spark, lines(spark, tables_dir), table, fresh_location(spark, "incident-top3"))
 
 

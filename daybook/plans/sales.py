@@ -30,7 +30,7 @@ from daybook.operators import clean as C
 from daybook.operators import reports as R
 from daybook.operators.filters import filter_prefix
 from daybook.operators.profile import shown
-from daybook.session import fresh_location
+from daybook.session import fresh_table
 from daybook.sources.landing import read_table_or_empty, with_dates
 from daybook.sources.logs import SALES, read_log
 from daybook.sources.tables import LoadResult, StoredTable, TableSpec
@@ -117,8 +117,8 @@ def sales_monthly_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_totals(clean, "sale_date", "total", REPORT_YEAR, zero_for_null=True)
 
 
-def keyed_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, SALES_KEYED_TABLE)
+def keyed_table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, name, SALES_KEYED_TABLE)
 
 
 def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
@@ -128,7 +128,7 @@ def load_keyed(table: StoredTable, clean: DataFrame) -> LoadResult:
 
 
 def _keyed_loaded(spark: SparkSession, tables_dir: str) -> StoredTable:
-    table = keyed_table(spark, fresh_location(spark, "sales-keyed"))
+    table = keyed_table(spark, fresh_table(spark, "sales"))
     load_keyed(table, C.clean_sales_keyed(lines(spark, tables_dir)))
     return table
 
@@ -211,14 +211,14 @@ def run_keyed_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable,
 
 def sales_report_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole keyed sales job; returns the stored 2023 product summary."""
-    table = keyed_table(spark, fresh_location(spark, "sales-keyed"))
+    table = keyed_table(spark, fresh_table(spark, "sales"))
     return run_keyed_sales_job(spark, lines(spark, tables_dir), table).product_summary
 
 
 # -- replace ---------------------------------------------------------------------
 
-def sales_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, SALES_TABLE)
+def sales_table(spark: SparkSession, name: str) -> StoredTable:
+    return StoredTable(spark, name, SALES_TABLE)
 
 
 def clean_replace(raw: DataFrame) -> DataFrame:
@@ -243,7 +243,7 @@ def sales_resampled_2023(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replaced(spark: SparkSession, tables_dir: str) -> StoredTable:
-    table = sales_table(spark, fresh_location(spark, "sales-replace"))
+    table = sales_table(spark, fresh_table(spark, "sales"))
     table.replace(clean_replace(lines(spark, tables_dir)))
     return table
 
@@ -309,7 +309,7 @@ def run_replace_sales_job(spark: SparkSession, source_path: str, table: StoredTa
 
 def sales_report_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole replacing sales job; returns the replaced table's 2023 product summary."""
-    table = sales_table(spark, fresh_location(spark, "sales-replace"))
+    table = sales_table(spark, fresh_table(spark, "sales"))
     job = run_replace_sales_job(spark, f"{tables_dir.rstrip('/')}/{SALES.table}.parquet", table)
     if job.product_summary is None:
         return spark.createDataFrame([], "rank int, product string, quantity double")
@@ -323,7 +323,7 @@ def sales_missing_file_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     written, so the job sees the same layout but no file.
     """
     missing = f"{tables_dir.rstrip('/')}/{SALES.table}.parquet.not-delivered"
-    table = sales_table(spark, fresh_location(spark, "sales-replace"))
+    table = sales_table(spark, fresh_table(spark, "sales"))
     job = run_replace_sales_job(spark, missing, table)
     if job.found or table.exists():
         raise RuntimeError("a missing sales file must leave the stored table untouched")
@@ -337,7 +337,7 @@ def clean_append(raw: DataFrame) -> DataFrame:
 
 
 def _appended(spark: SparkSession, tables_dir: str, runs: int = 1) -> StoredTable:
-    table = sales_table(spark, fresh_location(spark, "sales-append"))
+    table = sales_table(spark, fresh_table(spark, "sales"))
     for _ in range(runs):
         table.append(clean_append(lines(spark, tables_dir)))
     return table
@@ -383,5 +383,5 @@ def run_append_sales_job(spark: SparkSession, raw: DataFrame, table: StoredTable
 
 def sales_report_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole appending sales job; returns the 2023 product summary after one load."""
-    table = sales_table(spark, fresh_location(spark, "sales-append"))
+    table = sales_table(spark, fresh_table(spark, "sales"))
     return run_append_sales_job(spark, lines(spark, tables_dir), table).product_summary

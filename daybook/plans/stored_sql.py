@@ -15,7 +15,7 @@ from daybook.operators import clean as C
 from daybook.plans import delays as D
 from daybook.plans import incidents as I
 from daybook.plans import sales as S
-from daybook.session import fresh_location
+from daybook.session import fresh_table
 from daybook.sources.tables import StoredTable
 
 VIEW_NAMES = {"incidents": "stored_incidents", "delays": "stored_delays",
@@ -49,11 +49,11 @@ def sql_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFr
 
 def load_all(spark: SparkSession, tables_dir: str) -> dict[str, StoredTable]:
     """Keyed loads of the three delivered-line tables into fresh tables."""
-    incidents = I.incident_table(spark, fresh_location(spark, "sql-incidents"))
+    incidents = I.incident_table(spark, fresh_table(spark, "incidents"))
     I.load_keyed(incidents, I.cleaned(spark, tables_dir))
-    delays = D.delay_table(spark, fresh_location(spark, "sql-delays"))
+    delays = D.delay_table(spark, fresh_table(spark, "delays"))
     D.load_keyed(delays, D.cleaned(spark, tables_dir))
-    sales = S.keyed_table(spark, fresh_location(spark, "sql-sales"))
+    sales = S.keyed_table(spark, fresh_table(spark, "sales"))
     S.load_keyed(sales, C.clean_sales_keyed(S.lines(spark, tables_dir)))
     return {"incidents": incidents, "delays": delays, "sales": sales}
 

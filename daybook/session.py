@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _join(base: str, *parts: str) -> str:
@@ -43,6 +43,20 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return _join(work_root(spark), "daybook", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def fresh_table(spark: SparkSession, name: str) -> str:
+    """A full name for a table ``name`` in a new schema, whose files lie below the work root."""
+    schema = f"daybook_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{_join(work_root(spark), 'daybook', schema)}'")
+    return f"{schema}.{name}"
+
+
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, kept as files below the work root and read back by ``spark``."""
+    path = fresh_location(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     work_root(spark)

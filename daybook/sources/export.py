@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources.files import Files
-
 # Empty text is written quoted and null as nothing. A line break, a backslash and outer
 # white space survive because fields are quoted and only a doubled quote is special.
 _EXACT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -32,35 +30,21 @@ def export_csv(df: DataFrame, path: str, columns: dict[str, str],
     return path
 
 
-def _exports(spark: SparkSession, path: str) -> list[str]:
-    """Finished exports below ``path``, oldest first."""
-    files = Files(spark)
-    found = sorted(n for n in files.names(path) if n.startswith("export-"))
-    return [n for n in found if files.exists(f"{path}/{n}/_SUCCESS")]
-
-
 def export_by_year(df: DataFrame, path: str, date: str, rows_per_file: int = 1_000_000) -> str:
     """Write every row of ``df`` to CSV files in one folder per calendar year of ``date``.
 
-    Each export is a new numbered folder below ``path``; it takes the place of the
-    one before it once it is finished, and never deletes files. Returns that folder.
+    ``path`` must not exist yet: an export never replaces or deletes files. Returns it.
     """
-    taken = [int(n[7:]) for n in Files(df.sparkSession).names(path) if n.startswith("export-")]
-    folder = f"{path}/export-{max(taken, default=0) + 1:06d}"
     (df.withColumn("year", F.year(date)).write.partitionBy("year").options(**_EXACT)
-     .option("maxRecordsPerFile", rows_per_file).mode("errorifexists").csv(folder))
-    return folder
+     .option("maxRecordsPerFile", rows_per_file).mode("errorifexists").csv(path))
+    return path
 
 
 def read_exported_years(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest finished export below ``path``: year, then the columns of ``schema``.
+    """An export read back: year, then the columns of ``schema``.
 
     Fields can hold line breaks, so each file is read by one task; their size is bounded.
     """
-    done = _exports(spark, path)
-    if not done:
-        return spark.createDataFrame([], T.StructType([T.StructField("year", T.IntegerType()), *schema]))
     stored = T.StructType([*schema, T.StructField("year", T.IntegerType())])
-    rows = (spark.read.schema(stored).options(**_EXACT, nullValue="\x00", multiLine="true")
-            .csv(f"{path}/{done[-1]}"))
+    rows = spark.read.schema(stored).options(**_EXACT, nullValue="\x00", multiLine="true").csv(path)
     return rows.select("year", *[f.name for f in schema])

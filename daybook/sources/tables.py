@@ -1,25 +1,20 @@
-"""Stored tables on Parquet with keyed, appending and replacing loads.
-
-Plain Parquet has no unique constraint and no ``MERGE``, so the loader keeps
-the key itself:
-
-* the data folder is partitioned by a unique tag per load attempt; a load
-  appends only under its own new tag and never rewrites or deletes files;
-* after the data is written, a small marker file in the ``loads`` folder
-  describes the load in its name, and one atomic rename that never overwrites
-  then both claims the load's number and publishes the load. A load that stops
-  anywhere before the rename leaves nothing visible and blocks nobody, and of
-  two writers that race for one number one fails;
-* readers see only the partitions of committed loads, so files left by a load
-  that stopped half way are never read; the next surrogate id continues
-  after the committed maximum;
-* replacing the table commits a load that hides every earlier one;
-* a keyed load keeps the first row per key in load order (a grouped ``min``
-  over a struct, combined map-side, so a hot key never lands whole in one
-  task) and anti-joins the stored keys, reading only the key columns.
-
-Provenance columns (source file, line, arrival time) are stored beside the
-declared columns so reports per delivered file stay possible.
+"""Stored tables: named Parquet tables with keyed, appending and replacing loads.
+
+A table is created once by name in Spark's catalog and is found there by every later
+session that shares the catalog. Its unique key is kept as a table property, since Parquet
+has no unique constraint and no ``MERGE``; the loader sees to it:
+
+* every load writes partitions named after its batch, by dynamic partition overwrite:
+  a single one, or one for each day of a date column. Spark's writer publishes them when
+  the job ends. A batch that is run again, for instance after a stop, replaces its own
+  partitions and nothing else;
+* a keyed load keeps the first row per key in load order (a grouped ``min`` over a struct,
+  combined map-side, so a hot key never lands whole in one task) and removes keys that
+  other batches have stored, reading only the key columns of the years it touches;
+* surrogate ids continue after the largest one of the other batches.
+
+One load at a time may write to a table. Provenance columns (source file, line, arrival
+time) are stored beside the declared columns, so reports per delivered file stay possible.
 """
 
 from __future__ import annotations
@@ -29,16 +24,16 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators.numbering import number_rows
-from daybook.sources.files import Files
+from daybook.session import written
 
-LOAD_ID = "load_id"
-LOAD_TAG = "load_tag"
+BATCH = "batch"
 YEAR = "part_year"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 @dataclass(frozen=True)
@@ -70,14 +65,13 @@ class TableSpec:
     def stored_schema(self) -> T.StructType:
         fields = ([T.StructField(self.id_column, T.LongType())] if self.id_column else [])
         fields += list(self.columns) + list(self.extra)
-        fields += [T.StructField(LOAD_ID, T.LongType()), T.StructField(LOAD_TAG, T.StringType())]
         if self.year_of:
             fields.append(T.StructField(YEAR, T.IntegerType()))
-        return T.StructType(fields)
+        return T.StructType([*fields, T.StructField(BATCH, T.StringType())])
 
     @property
     def partition_columns(self) -> list[str]:
-        return [LOAD_TAG, YEAR] if self.year_of else [LOAD_TAG]
+        return [YEAR, BATCH] if self.year_of else [BATCH]
 
     @property
     def payload_names(self) -> list[str]:
@@ -88,7 +82,7 @@ class TableSpec:
 class LoadResult:
     """Counts of one load: rows offered, inserted and skipped."""
 
-    load_id: int
+    batch: str
     offered: int
     inserted: int
 
@@ -97,53 +91,20 @@ class LoadResult:
         return self.offered - self.inserted
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One committed load, as recorded in the marker file's name."""
-
-    load_id: int
-    tag: str
-    mode: str
-    max_id: int
-    inserted: int
-    offered: int
-    batch_ref: str | None
-
-    def file_name(self) -> str:
-        ref = self.batch_ref.encode("utf-8").hex() if self.batch_ref else "-"
-        return (f"{self.load_id:09d}.{self.tag}.{self.mode}.{self.max_id}.{self.inserted}."
-                f"{self.offered}.{ref}.commit")
-
-    @staticmethod
-    def parse(name: str) -> "Commit | None":
-        parts = name.split(".")
-        if len(parts) != 8 or parts[-1] != "commit":
-            return None
-        ref = None if parts[6] == "-" else bytes.fromhex(parts[6]).decode("utf-8")
-        return Commit(int(parts[0]), parts[1], parts[2], int(parts[3]), int(parts[4]),
-                      int(parts[5]), ref)
+def _of_batch(batch: str) -> Column:
+    return (F.col(BATCH) == batch) | F.col(BATCH).endswith(f".{batch}")
 
 
 class StoredTable:
-    """A Parquet table at ``path`` with the layout of ``spec``."""
+    """The catalog table ``name`` (``schema.table``) with the layout of ``spec``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.name = name
         self.spec = spec
-        self._files = Files(spark)
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/loads"
 
-    # -- lifecycle -------------------------------------------------------
     def exists(self) -> bool:
-        return self._files.exists(self.log_path)
+        return self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self) -> bool:
         """Create an empty table unless one exists; stored rows are kept.
@@ -152,212 +113,143 @@ class StoredTable:
         """
         if self.exists():
             return False
-        self._files.mkdirs(self.data_path)
-        self._files.mkdirs(self.log_path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spec.stored_schema)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+                       f"PARTITIONED BY ({', '.join(self.spec.partition_columns)}) "
+                       f"TBLPROPERTIES ('unique_key' = '{','.join(self.spec.key)}', "
+                       f"'declared_columns' = '{','.join(self.spec.declared_names)}')")
         return True
 
     # -- reading ---------------------------------------------------------
-    def commits(self) -> list[Commit]:
-        """Committed loads in load order (one directory listing)."""
-        names = self._files.names(self.log_path)
-        claimed = {int(n[:-5]) for n in names if n.endswith(".lock")}
-        described: dict[int, list[Commit]] = {}
-        for commit in map(Commit.parse, names):
-            if commit is not None and commit.load_id in claimed:
-                described.setdefault(commit.load_id, []).append(commit)
-        out = []
-        for load_id, found in sorted(described.items()):
-            if len(found) > 1:  # others stopped before they could publish
-                tag = self._files.published(f"{self.log_path}/{load_id:09d}.lock")
-                found = [c for c in found if c.tag == tag]
-            out += found
-        return out
-
-    def _state(self) -> tuple[int, int, list[str]]:
-        """(last load id, largest id handed out, tags of the visible loads that hold rows)."""
-        log = self.commits()
-        if not log:
-            return 0, 0, []
-        last = log[-1].load_id
-        max_id = max(c.max_id for c in log)
-        floor = max([c.load_id for c in log if c.mode == "replace"], default=0)
-        return last, max_id, [c.tag for c in log if c.load_id >= floor and c.inserted]
-
-    def committed_refs(self) -> set[str]:
-        """Batch references of committed loads (to recognise a replayed batch)."""
-        return {c.batch_ref for c in self.commits() if c.batch_ref}
-
-    def load_log(self) -> DataFrame:
-        """The commits as a small DataFrame (load_id, mode, offered, inserted, …)."""
-        rows = [(c.load_id, c.tag, c.mode, c.offered, c.inserted, c.max_id, c.batch_ref)
-                for c in self.commits()]
-        return self.spark.createDataFrame(
-            rows, "load_id bigint, load_tag string, mode string, offered bigint, "
-                  "inserted bigint, max_id bigint, batch_ref string")
-
-    def _rows_of_tags(self, tags: list[str], years: list[int | None] | None = None
-                      ) -> DataFrame:
-        """Rows of the given loads; ``years`` (None for undated rows) restricts
-        a year-partitioned table to those partitions."""
-        if not tags:
-            return self.spark.createDataFrame([], self.spec.stored_schema)
-        # Only the visible loads' folders are listed, so a replaced table may
-        # have another layout than the loads it hides.
-        df = (self.spark.read.schema(self.spec.stored_schema).option("basePath", self.data_path)
-              .parquet(*[f"{self.data_path}/{LOAD_TAG}={tag}" for tag in tags]))
-        if years is not None and self.spec.year_of:
-            named = [y for y in years if y is not None]
-            keep = F.col(YEAR).isin(*named) if named else F.lit(False)
-            if any(y is None for y in years):
-                keep = keep | F.col(YEAR).isNull()
-            df = df.where(keep)
-        return df
-
     def stored_rows(self, year: int | None = None) -> DataFrame:
-        """All stored columns of visible committed loads (provenance included).
+        """All stored columns (provenance included), of one year when given.
 
-        ``year`` keeps rows dated in that year; on a year-partitioned table
-        only that year's partition is read.
+        On a year-partitioned table only that year's partitions are read.
         """
-        df = self._rows_of_tags(self._state()[2], None if year is None else [year])
+        self.create_if_absent()
+        df = self.spark.table(self.name)
         if year is not None and self.spec.year_of:
             lo, hi = _dt.date(year, 1, 1), _dt.date(year + 1, 1, 1)
             date = F.col(self.spec.year_of)
-            df = df.where((date >= F.lit(lo)) & (date < F.lit(hi)))
+            df = df.where((F.col(YEAR) == year) & (date >= F.lit(lo)) & (date < F.lit(hi)))
         return df
 
     def read(self, year: int | None = None) -> DataFrame:
-        """The declared columns of committed rows (of one year when given)."""
+        """The declared columns (of one year when given)."""
         return self.stored_rows(year).select(*self.spec.declared_names)
 
-    # -- writing ---------------------------------------------------------
-    def _write_load(self, rows: DataFrame, load_id: int, tag: str) -> int:
-        """Write one load's rows under its tag; returns the number of rows written.
+    def batch_rows(self, batch: str) -> DataFrame:
+        """What one batch has stored."""
+        return self.stored_rows().where(_of_batch(batch))
 
-        The count is observed while writing, so it costs no extra pass.
-        """
-        out = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long")).withColumn(LOAD_TAG, F.lit(tag))
+    # -- writing ---------------------------------------------------------
+    def _publish(self, rows: DataFrame, batch: str, day: str | None) -> int:
+        """Write the rows as the batch's partitions, in place of what they held; returns their number."""
+        name = F.lit(batch) if day is None else F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(f".{batch}"))
+        out = rows.withColumn(BATCH, name)
         if self.spec.year_of:
             out = out.withColumn(YEAR, F.year(self.spec.year_of))
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.stored_schema.fields])
-        written = Observation(f"load-{tag}")
-        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("append").partitionBy(*self.spec.partition_columns).parquet(self.data_path)
+        out = out.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.stored_schema])
+        conf = out.sparkSession.conf
+        before = conf.get(OVERWRITE_MODE)
+        conf.set(OVERWRITE_MODE, "dynamic")
         try:
-            return int(written.get["rows"])
-        except Exception:
-            # Metrics can be missing when the planner replaced an empty plan;
-            # count the load's own partition instead.
-            folder = f"{self.data_path}/{LOAD_TAG}={tag}"
-            return self._rows_of_tags([tag]).count() if self._files.exists(folder) else 0
-
-    def _commit(self, commit: Commit) -> None:
-        self._files.create_new(f"{self.log_path}/{commit.file_name()}")
-        self._files.publish(f"{self.log_path}/{commit.load_id:09d}.lock", commit.tag)
-
-    def _prepare(self, batch: DataFrame) -> DataFrame:
-        return batch.select(*[F.col(c) for c in self.spec.payload_names])
-
-    def unseen(self, rows: DataFrame, line: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
-        """``rows`` without delivered lines that are stored although their key matches nothing.
+            out.write.mode("overwrite").insertInto(self.name)
+        finally:
+            conf.set(OVERWRITE_MODE, before)
+        return self.batch_rows(batch).count()
+
+    def _first_per_key(self, rows: DataFrame, order: list[str]) -> DataFrame:
+        """The first row per key in load order, with the number of rows of that key."""
+        key = list(self.spec.key)
+        # A row with a null key part matches nothing unless nulls are equal; it
+        # gets a group of its own, so one grouped pass handles every row.
+        solo = F.lit(None).cast("long")
+        if not self.spec.nulls_equal:
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+            solo = F.when(~complete, F.monotonically_increasing_id())
+        ordered = order + [c for c in rows.columns if c not in key and c not in order]
+        return (rows.withColumn("__solo", solo).groupBy(*key, "__solo")
+                .agg(F.min(F.struct(*ordered)).alias("__first"), F.count(F.lit(1)).alias("__rows"))
+                .select(*key, *[F.col(f"__first.{c}").alias(c) for c in ordered if c not in key], "__rows"))
+
+    def _stored_keys(self, batch: str, years: list[int | None]) -> DataFrame:
+        """Keys that other batches have stored, in the given years (None for undated rows)."""
+        keys = self.stored_rows().where(~_of_batch(batch))
+        if self.spec.year_of:
+            named = [y for y in years if y is not None]
+            keep = F.col(YEAR).isin(*named) if named else F.lit(False)
+            keys = keys.where(keep | F.col(YEAR).isNull() if None in years else keep)
+        return keys.select(*[F.col(k).alias(f"__s_{k}") for k in self.spec.key])
 
-        A key with a null part equals no other, so only the line itself can
-        tell that such a row has been loaded before.
-        """
-        if self.spec.nulls_equal or not self.commits():
-            return rows
-        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.spec.key])
-        stored = self.stored_rows().where(no_key).select(*line)
-        return rows.where(~no_key).unionByName(rows.where(no_key).join(stored, list(line), "left_anti"))
-
-    def insert_or_ignore(self, batch: DataFrame, order: list[str],
-                         batch_ref: str | None = None,
-                         offered: int | None = None,
-                         years: list[int | None] | None = None) -> LoadResult:
+    def insert_or_ignore(self, rows: DataFrame, order: list[str], batch: str | None = None,
+                         day: str | None = None) -> LoadResult:
         """Insert the rows whose key is not stored yet; stored rows are never changed.
 
-        Per key the first row of the batch in ``order`` wins. ``order`` names
-        columns of the batch (stored as provenance or declared columns) that
-        identify a row's position in load order. ``batch_ref``, when given,
-        is recorded with the commit so a replayed batch can be recognised.
-        ``offered`` is the batch's row count and ``years`` the calendar years
-        of its dates (None for undated), when the caller already knows them.
+        Per key the first row in ``order`` wins. ``order`` names columns of the
+        rows (stored as provenance or declared columns) that identify a row's
+        position in load order. ``batch`` names the load, without dots; loading under
+        a name again replaces what that load has stored. ``day`` names a column
+        whose days become partitions of their own. The rows are read once.
         """
         spec = self.spec
         if not spec.key:
             raise ValueError("insert_or_ignore needs a keyed table; use append")
         self.create_if_absent()
-        last_load, max_id, tags = self._state()
-        rows = self._prepare(batch)
-        if offered is None:
-            offered = rows.count()
-
-        key = list(spec.key)
-        others = [c for c in rows.columns if c not in key]
-        # Rows with a null key part match nothing unless nulls are equal; each
-        # such row gets a group of its own (a unique tag), so one grouped pass
-        # handles every row. The minimum of (order..., payload) per group is
-        # the first row in load order; min() combines partially on the map
-        # side, so a hot key costs one partial row per task.
-        if spec.nulls_equal:
-            solo = F.lit(None).cast("long")
-        else:
-            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            solo = F.when(~complete, F.monotonically_increasing_id())
-        ordered_fields = order + [c for c in others if c not in order]
-        firsts = (rows.withColumn("__solo", solo)
-                  .groupBy(*key, "__solo")
-                  .agg(F.min(F.struct(*[F.col(c) for c in ordered_fields])).alias("__first"))
-                  .select(*key, *[F.col(f"__first.{c}").alias(c) for c in ordered_fields]))
-        if spec.year_of and tags and years is None:
-            # Only the stored years that this batch touches can hold its keys
-            # (one small row per calendar year, collected to prune partitions).
-            years = [r[0] for r in rows.select(F.year(spec.year_of)).distinct().collect()]
-        if not spec.year_of:
-            years = None
-        stored_keys = (self._rows_of_tags(tags, years)
-                       .select(*[F.col(k).alias(f"__s_{k}") for k in key]))
-
-        def matches(left: str, right: str) -> Column:
-            def pair(k: str) -> Column:
-                a, b = F.col(f"{left}{k}"), F.col(f"{right}{k}")
-                return a.eqNullSafe(b) if spec.nulls_equal else a == b
-            return reduce(lambda x, y: x & y, [pair(k) for k in key])
-
-        fresh = firsts.join(stored_keys, matches("", "__s_"), "left_anti")
-        fresh = fresh.select(*rows.columns)
-        return self._finish(fresh, last_load + 1, max_id, offered, order, "insert", batch_ref)
-
-    def _finish(self, fresh: DataFrame, load_id: int, max_id: int, offered: int | None,
-                order: list[str], mode: str, batch_ref: str | None) -> LoadResult:
-        spec = self.spec
+        batch = batch or uuid.uuid4().hex
+        payload = rows.select(*spec.payload_names)
+        firsts = written(self.spark, self._first_per_key(payload, order), "first-rows")
+        year = F.year(spec.year_of) if spec.year_of else F.lit(None).cast("int")
+        per_year = firsts.groupBy(year).agg(F.sum("__rows")).collect()  # one row per calendar year
+
+        def same(k: str) -> Column:
+            a, b = F.col(k), F.col(f"__s_{k}")
+            return a.eqNullSafe(b) if spec.nulls_equal else a == b
+
+        fresh = firsts.join(self._stored_keys(batch, [y for y, _ in per_year]),
+                            reduce(lambda x, y: x & y, [same(k) for k in spec.key]), "left_anti")
+        fresh = fresh.select(*spec.payload_names)
         if spec.id_column:
-            numbered = number_rows(fresh, [F.col(c).asc() for c in order], name="__pos")
-            fresh = numbered.withColumn(
-                spec.id_column, F.lit(max_id + 1).cast("long") + F.col("__pos")).drop("__pos")
-        tag = f"{load_id:09d}-{uuid.uuid4().hex[:12]}"
-        inserted = self._write_load(fresh, load_id, tag)
-        offered = inserted if offered is None else offered
-        new_max = max_id + inserted if spec.id_column else max_id
-        self._commit(Commit(load_id, tag, mode, new_max, inserted, offered, batch_ref))
-        return LoadResult(load_id, offered, inserted)
-
-    def append(self, batch: DataFrame, order: list[str] | None = None,
-               batch_ref: str | None = None) -> LoadResult:
-        """Append every row (an unkeyed load: running it twice doubles the table)."""
+            last = self.stored_rows().where(~_of_batch(batch)).agg(F.max(spec.id_column)).first()[0] or 0
+            fresh = number_rows(fresh, [F.col(c).asc() for c in order], name=spec.id_column, start=last + 1)
+        return LoadResult(batch, sum(n for _, n in per_year), self._publish(fresh, batch, day))
+
+    def append(self, rows: DataFrame, batch: str | None = None, day: str | None = None) -> LoadResult:
+        """Append every row; without the name of an earlier ``batch``, running it twice doubles the table."""
         self.create_if_absent()
-        last_load, max_id, _ = self._state()
-        rows = self._prepare(batch)
-        return self._finish(rows, last_load + 1, max_id, None, order or [], "append", batch_ref)
+        batch = batch or uuid.uuid4().hex
+        inserted = self._publish(rows.select(*self.spec.payload_names), batch, day)
+        return LoadResult(batch, inserted, inserted)
 
-    def replace(self, batch: DataFrame) -> LoadResult:
-        """Replace the table's contents with ``batch``, duplicates kept.
+    def replace(self, rows: DataFrame) -> LoadResult:
+        """Replace the table's contents and layout with ``rows``, duplicates kept.
 
-        The rows are written as a new load whose commit hides every earlier
-        load, so readers switch from the old contents to the new ones at once.
+        The rows are computed before the table is touched, so a failure while
+        computing them leaves the old contents.
         """
-        self.create_if_absent()
-        last_load, _, _ = self._state()
-        rows = self._prepare(batch)
-        return self._finish(rows, last_load + 1, 0, None, [], "replace", None)
+        batch = uuid.uuid4().hex
+        fresh = written(self.spark, rows.select(*self.spec.payload_names), "replacement").withColumn(BATCH, F.lit(batch))
+        if self.spec.year_of:
+            fresh = fresh.withColumn(YEAR, F.year(self.spec.year_of))
+        fresh.write.mode("overwrite").format("parquet").partitionBy(*self.spec.partition_columns).saveAsTable(self.name)
+        inserted = self.batch_rows(batch).count()
+        return LoadResult(batch, inserted, inserted)
+
 
+def table_layout(spark: SparkSession, name: str) -> DataFrame:
+    """The declared columns of a table found by its name alone, with their types and missing values.
+
+    One row per column: table_name, position, column_name, data_type, in_key, n_rows, n_nulls.
+    """
+    known = {r["key"]: r["value"].split(",") for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    table = spark.table(name)
+    types = dict(table.dtypes)
+    columns = known["declared_columns"]
+    counts = table.agg(F.count(F.lit(1)).alias("n_rows"),
+                       F.array(*[F.count_if(F.col(c).isNull()) for c in columns]).alias("nulls"))
+    facts = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                               F.lit(types[c]).alias("data_type"), F.lit(c in known["unique_key"]).alias("in_key"))
+                      for i, c in enumerate(columns)])
+    return (counts.select("n_rows", "nulls", F.explode(facts).alias("fact"))
+            .select(F.lit(name.split(".")[-1]).alias("table_name"), "fact.*", "n_rows",
+                    F.element_at("nulls", F.col("fact.position")).alias("n_nulls")))

@@ -13,6 +13,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
+from daybook.session import fresh_table
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,6 +37,12 @@ def scratch():
     return tempfile.mkdtemp(prefix="daybook-test-")
 
 
+@pytest.fixture()
+def schema(spark):
+    """A new schema for one test's stored tables."""
+    return fresh_table(spark, "t").split(".")[0]
+
+
 @pytest.fixture(scope="session")
 def tables_dir():
     """The smallest test scale of the delivered tables."""

@@ -67,7 +67,7 @@ def test_csv_reader_keeps_file_order_and_text(incident_lines):
     assert {r.source_file for r in rows} == {"incidents.csv"}
 
 
-def test_untidy_incidents_job(spark, scratch, incident_lines):
+def test_untidy_incidents_job(spark, scratch, incident_lines, schema):
     before = {r.field: r.missing for r in I.missing_before(incident_lines).collect()}
     assert before["incident_type"] == 1 and before["count"] == 1
     clean = C.clean_incidents(incident_lines)
@@ -87,7 +87,7 @@ def test_untidy_incidents_job(spark, scratch, incident_lines):
     calendar = R.month_calendar(clean, "incident_date", "count", 2025).orderBy("month")
     assert [t for _, t in _rows(calendar, "month", "total")] == [0, 13, 0, 4] + [0] * 8
 
-    table = I.incident_table(spark, os.path.join(scratch, "table"))
+    table = I.incident_table(spark, f"{schema}.table")
     first = I.load_keyed(table, clean)
     assert (first.offered, first.inserted) == (6, 5)
     assert I.load_keyed(table, clean).inserted == 0
@@ -100,7 +100,7 @@ def test_untidy_incidents_job(spark, scratch, incident_lines):
                                                      (3, "gamma", 0)]
 
 
-def test_untidy_delays_keep_undated_lines(spark, scratch):
+def test_untidy_delays_keep_undated_lines(spark, scratch, schema):
     lines = read_delivered_files(spark, _land(os.path.join(scratch, "in"), "delays.csv",
                                               UNTIDY_DELAYS), DELAYS)
     clean = C.clean_delays(lines)
@@ -108,7 +108,7 @@ def test_untidy_delays_keep_undated_lines(spark, scratch):
     assert clean.where(F.col("delay_date").isNull()).count() == 1
     totals = dict(_rows(R.totals_by(clean, "delay_type", "minutes"), "delay_type", "total"))
     assert totals["WORM"] == 13
-    table = D.delay_table(spark, os.path.join(scratch, "table"))
+    table = D.delay_table(spark, f"{schema}.table")
     assert D.load_keyed(table, clean).inserted == 6
     assert D.load_keyed(table, clean).inserted == 0
 
@@ -119,13 +119,13 @@ def sales_lines(spark, scratch):
                                              UNTIDY_SALES), SALES, all_text=False)
 
 
-def test_untidy_sales_keyed(spark, scratch, sales_lines):
+def test_untidy_sales_keyed(spark, scratch, sales_lines, schema):
     clean = C.clean_sales_keyed(sales_lines)
     prices = {r.line_no: r.price for r in clean.collect()}
     assert prices[3] == 20.0
     months = R.monthly_totals(clean, "sale_date", "total", 2023, zero_for_null=True)
     assert sorted(_rows(months, "month", "total")) == [("2023-01", 50.0), ("2023-03", 20.0)]
-    table = S.keyed_table(spark, os.path.join(scratch, "table"))
+    table = S.keyed_table(spark, f"{schema}.table")
     S.load_keyed(table, clean)
     assert table.read().count() == 4
     S.load_keyed(table, clean)
@@ -135,10 +135,10 @@ def test_untidy_sales_keyed(spark, scratch, sales_lines):
     assert summary == {"pen": 2, "ink": 1, "Unknown": 0}
 
 
-def test_untidy_sales_replace(spark, scratch, sales_lines):
+def test_untidy_sales_replace(spark, scratch, sales_lines, schema):
     clean = S.clean_replace(sales_lines)
     assert clean.count() == 4
-    table = S.sales_table(spark, os.path.join(scratch, "table"))
+    table = S.sales_table(spark, f"{schema}.table")
     table.replace(clean)
     table.replace(clean)
     assert table.read().count() == 4
@@ -149,16 +149,16 @@ def test_untidy_sales_replace(spark, scratch, sales_lines):
     assert summary == {"pen": 5.0, "ink": 1.0, "Unknown": 0.0}
 
 
-def test_untidy_sales_append_doubles(spark, scratch, sales_lines):
-    table = S.sales_table(spark, os.path.join(scratch, "table"))
+def test_untidy_sales_append_doubles(spark, scratch, sales_lines, schema):
+    table = S.sales_table(spark, f"{schema}.table")
     table.append(S.clean_append(sales_lines))
     assert table.read().count() == 5
     table.append(S.clean_append(sales_lines))
     assert table.read().count() == 10
 
 
-def test_missing_sales_file_is_skipped(spark, scratch):
-    table = S.sales_table(spark, os.path.join(scratch, "table"))
+def test_missing_sales_file_is_skipped(spark, scratch, schema):
+    table = S.sales_table(spark, f"{schema}.table")
     job = S.run_replace_sales_job(spark, os.path.join(scratch, "never-delivered"), table)
     assert job.found is False and job.clean.count() == 0
     assert job.clean.columns == ["sale_date", "product", "quantity", "price", "total"]

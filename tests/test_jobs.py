@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +22,9 @@ from tests.oracle import assert_matches, duck
 ARRIVED = dt.datetime(2025, 1, 2, 3, 4, 5, 678901)
 
 
-def test_delay_job_reports(spark, scratch, odd_dir):
+def test_delay_job_reports(spark, scratch, odd_dir, schema):
     job = delays.run_delay_job(spark, delays.lines(spark, odd_dir),
-                               delays.delay_table(spark, f"{scratch}/t"), f"{scratch}/top")
+                               delays.delay_table(spark, f"{schema}.t"), f"{scratch}/top")
     con = duck(odd_dir)
     for result, sql in [(job.missing_counts, delay_sql.DELAY_MISSING_COUNTS_SQL),
                         (job.distinct_types, delay_sql.DELAY_DISTINCT_TYPES_SQL),
@@ -34,20 +35,20 @@ def test_delay_job_reports(spark, scratch, odd_dir):
         assert_matches(result, con, sql)
 
 
-def test_sales_job_reports(spark, scratch, odd_dir, capsys):
-    job = sales.run_keyed_sales_job(spark, sales.lines(spark, odd_dir), sales.keyed_table(spark, f"{scratch}/t"))
+def test_sales_job_reports(spark, scratch, odd_dir, capsys, schema):
+    job = sales.run_keyed_sales_job(spark, sales.lines(spark, odd_dir), sales.keyed_table(spark, f"{schema}.t"))
     con = duck(odd_dir)
     for result, sql in [(job.quantity_by_product, sales_sql.SALES_QUANTITY_BY_PRODUCT_SQL),
                         (job.monthly, sales_sql.SALES_MONTHLY_2023_SQL),
                         (job.year_total_text, sales_sql.SALES_YEAR_TOTAL_TEXT_SQL)]:
         assert_matches(result, con, sql)
     assert "Sales in 2023" in capsys.readouterr().out
-    sales.run_replace_sales_job(spark, f"{scratch}/never", sales.sales_table(spark, f"{scratch}/r"))
+    sales.run_replace_sales_job(spark, f"{scratch}/never", sales.sales_table(spark, f"{schema}.r"))
     assert f"No sales file at {scratch}/never" in capsys.readouterr().out
 
 
-def test_incident_job_gives_the_same_answer_again(spark, scratch, odd_dir):
-    table = incidents.incident_table(spark, f"{scratch}/t")
+def test_incident_job_gives_the_same_answer_again(spark, scratch, odd_dir, schema):
+    table = incidents.incident_table(spark, f"{schema}.t")
     first, again = [incidents.run_incident_job(spark, incidents.lines(spark, odd_dir), table, f"{scratch}/top{n}")
                     for n in (1, 2)]
     assert first.load.inserted > 0 == again.load.inserted
@@ -55,30 +56,30 @@ def test_incident_job_gives_the_same_answer_again(spark, scratch, odd_dir):
     assert first.year_total.collect() == again.year_total.collect()
 
 
-def test_second_nightly_load_stores_nothing(spark, scratch, odd_dir):
-    tables = (incidents.incident_table(spark, f"{scratch}/i"), delays.delay_table(spark, f"{scratch}/d"),
-              sales.keyed_table(spark, f"{scratch}/s"))
-    first, again = [nightly.load_feeds(spark, odd_dir, *tables).collect() for _ in range(2)]
+def test_second_nightly_load_stores_nothing(spark, scratch, odd_dir, schema):
+    lines, tables = nightly.delivered_lines(spark, odd_dir), nightly.feed_tables(spark, schema)
+    first, again = [nightly.load_feeds(spark, lines, tables).collect() for _ in range(2)]
     assert all(r.stored > 0 for r in first) and all(r.stored == 0 for r in again)
     assert all(r.lines == r.rejected + r.stored + r.skipped for r in first + again)
 
 
-def test_export_keeps_every_text_and_replaces_the_last(spark, scratch):
+def test_export_keeps_every_text_and_no_folder_is_written_twice(spark, scratch):
     texts = [None, "", "NA", "null", 'a "b", c', "back\\slash", "two\nlines", " padded\t", "é", '"', "\\", "\\\""]
     schema = T.StructType().add("id", "long").add("day", "date").add("text", "string")
     rows = [(i, dt.date(2024 + i % 2, 5, 1), text) for i, text in enumerate(texts)]
     path = os.path.join(scratch, "export")
-    export_by_year(spark.createDataFrame(rows + [(99, dt.date(2020, 1, 1), "old")], schema), path, "day")
     folder = export_by_year(spark.createDataFrame(rows, schema), path, "day")
+    with pytest.raises(AnalysisException):
+        export_by_year(spark.createDataFrame(rows[:1], schema), path, "day")
     assert {"year=2024", "year=2025"} <= set(os.listdir(folder))
     back = read_exported_years(spark, path, schema).orderBy("id").collect()
     assert [tuple(r) for r in back] == [(day.year, i, day, text) for i, day, text in rows]
 
 
-def test_replacing_can_change_the_layout(spark, scratch, tables_dir):
+def test_replacing_can_change_the_layout(spark, scratch, tables_dir, schema):
     clean = sales.clean_replace(sales.lines(spark, tables_dir))
-    sales.sales_table(spark, f"{scratch}/t").replace(clean)
-    plain = StoredTable(spark, f"{scratch}/t", TableSpec(columns=(T.StructField("product", T.StringType()),)))
+    sales.sales_table(spark, f"{schema}.t").replace(clean)
+    plain = StoredTable(spark, f"{schema}.t", TableSpec(columns=(T.StructField("product", T.StringType()),)))
     plain.replace(clean)
     assert plain.read().columns == ["product"] and plain.read().count() == clean.count()
     plain.replace(clean.limit(0))
@@ -93,16 +94,16 @@ def test_totals_are_filled_and_repaired(spark):
         (20.0, "filled"), (20.0, "kept"), (20.0, "repaired"), (0.0, "repaired"), (30.0, "filled")]
 
 
-def test_collected_lines_arrive_as_delivered(spark, scratch):
+def test_collected_lines_arrive_as_delivered(spark, scratch, schema):
     rows = [("a.csv", 7, ARRIVED, "never", None, "", '"x", y'), ("a.csv", 7, ARRIVED, "never", None, "", '"x", y'),
             ("a.csv", 9, ARRIVED, None, " s ", "NA", "1"), ("a.csv", 2, ARRIVED, "1/2/2025", "s", "t", "3")]
     late = [("a.csv", 3, ARRIVED, "", "s", "t", "3"), ("a.csv", 4, ARRIVED, "2/2/2025", "s", "t", "3")]
     for n, part in enumerate((rows, late)):
         kind = collect_lines(spark.createDataFrame(part, INCIDENTS.schema), INCIDENTS, f"{scratch}/in/{n}")
-        jobs.stream_incidents(spark, f"{scratch}/in/*", f"{scratch}/t", f"{scratch}/q", f"{scratch}/c", kind=kind)
-    kept = StoredTable(spark, f"{scratch}/q", jobs.QUARANTINE_TABLE).read().collect()
+        jobs.stream_incidents(spark, f"{scratch}/in/*", f"{schema}.t", f"{schema}.q", f"{scratch}/c", kind=kind)
+    kept = StoredTable(spark, f"{schema}.q", jobs.QUARANTINE_TABLE).read().collect()
     assert sorted(map(repr, map(tuple, kept))) == sorted(repr((r[0], r[1], *r[3:])) for r in rows[:3] + late[:1])
-    stored = incidents.incident_table(spark, f"{scratch}/t").stored_rows()
+    stored = incidents.incident_table(spark, f"{schema}.t").stored_rows()
     assert sorted((r.line_no, r.received_at) for r in stored.collect()) == [(2, ARRIVED), (4, ARRIVED)]
 
 

@@ -16,8 +16,8 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_year_filter_reaches_the_stored_table_scan(spark, scratch, tables_dir):
-    table = incidents.incident_table(spark, os.path.join(scratch, "t"))
+def test_year_filter_reaches_the_stored_table_scan(spark, scratch, tables_dir, schema):
+    table = incidents.incident_table(spark, f"{schema}.t")
     incidents.load_keyed(table, incidents.cleaned(spark, tables_dir))
     plan = _plan(incidents.year_total(table.read()))
     assert "GreaterThanOrEqual(incident_date,2025-01-01)" in plan

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources.tables import StoredTable, TableSpec
+from daybook.sources.tables import StoredTable, TableSpec, table_layout
 
 SPEC = TableSpec(
     columns=(T.StructField("d", T.DateType()), T.StructField("k", T.StringType()),
@@ -20,6 +19,9 @@ SPEC = TableSpec(
 NULLS_EQUAL = TableSpec(columns=SPEC.columns, key=("d", "k"), nulls_equal=True,
                         extra=SPEC.extra)
 
+YEARLY = TableSpec(columns=SPEC.columns, key=SPEC.key, nulls_equal=False, id_column="id",
+                   extra=SPEC.extra, year_of="d")
+
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 
 # Rows in load order (seq); repeated keys, an exact repeat and null key parts.
@@ -37,8 +39,8 @@ def _stored(table):
                   key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
-def test_first_row_per_key_wins_and_null_keys_match_nothing(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
+def test_first_row_per_key_wins_and_null_keys_match_nothing(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", SPEC)
     res = table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
     assert (res.offered, res.inserted, res.skipped) == (8, 6, 2)
     got = {(r.d, r.k): r.v for r in table.read().where("k IS NOT NULL AND d IS NOT NULL").collect()}
@@ -51,8 +53,8 @@ def test_first_row_per_key_wins_and_null_keys_match_nothing(spark, scratch):
     assert max(r.id for r in table.read().collect()) == 10
 
 
-def test_nulls_equal_rerun_inserts_nothing(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), NULLS_EQUAL)
+def test_nulls_equal_rerun_inserts_nothing(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", NULLS_EQUAL)
     assert table.insert_or_ignore(_batch(spark, ROWS), ["seq"]).inserted == 4
     assert table.insert_or_ignore(_batch(spark, ROWS), ["seq"]).inserted == 0
     got = {(r.d, r.k): r.v for r in table.read().collect()}
@@ -60,48 +62,66 @@ def test_nulls_equal_rerun_inserts_nothing(spark, scratch):
 
 
 @pytest.mark.parametrize("cut", [1, 3, 5, 7])
-def test_batches_in_load_order_equal_one_load(spark, scratch, cut):
-    whole = StoredTable(spark, os.path.join(scratch, "whole"), SPEC)
+def test_batches_in_load_order_equal_one_load(spark, schema, cut):
+    whole = StoredTable(spark, f"{schema}.whole", SPEC)
     whole.insert_or_ignore(_batch(spark, ROWS), ["seq"])
-    parts = StoredTable(spark, os.path.join(scratch, "parts"), SPEC)
+    parts = StoredTable(spark, f"{schema}.parts", SPEC)
     parts.insert_or_ignore(_batch(spark, ROWS[:cut]), ["seq"])
     parts.insert_or_ignore(_batch(spark, ROWS[cut:]), ["seq"])
     assert _stored(whole) == _stored(parts)
 
 
-def test_ids_do_not_depend_on_partitioning(spark, scratch):
+def test_ids_do_not_depend_on_partitioning(spark, schema):
     rows = [(D1 + dt.timedelta(days=i % 40), f"k{i % 7}", i, i) for i in range(500)]
     tables = []
     for n in (1, 5):
-        tables.append(StoredTable(spark, os.path.join(scratch, str(n)), SPEC))
+        tables.append(StoredTable(spark, f"{schema}.t{n}", SPEC))
         tables[-1].insert_or_ignore(_batch(spark, rows).repartition(n), ["seq"])
     assert _stored(tables[0]) == _stored(tables[1])
 
 
-def test_uncommitted_files_are_never_read(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
+def test_a_load_that_stops_leaves_the_table_as_it_was(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", SPEC)
     table.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
-    # Files of a load that stopped before its commit.
-    orphan = _batch(spark, [(D2, "z", 9, 99)]).select(
-        F.lit(77).cast("long").alias("id"), "d", "k", "v", "seq",
-        F.lit(2).cast("long").alias("load_id"))
-    orphan.write.parquet(os.path.join(table.data_path, "load_tag=000000002-orphan"))
-    assert table.read().where("k = 'z'").count() == 0
-    res = table.insert_or_ignore(_batch(spark, ROWS[2:3]), ["seq"])
-    assert res.inserted == 1
-    assert sorted(r.id for r in table.read().collect()) == [1, 2]
+    before = _stored(table)
+    failing = _batch(spark, ROWS).withColumn("v", F.when(F.col("seq") < 8, F.col("v")).otherwise(F.raise_error("stopped")))
+    for load in (lambda: table.insert_or_ignore(failing, ["seq"], "night"), lambda: table.append(failing, "night"),
+                 lambda: table.replace(failing)):
+        with pytest.raises(Exception, match="stopped"):
+            load()
+        assert _stored(table) == before
+    table.insert_or_ignore(_batch(spark, ROWS), ["seq"], "night")
+    whole = StoredTable(spark, f"{schema}.whole", SPEC)
+    whole.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
+    whole.insert_or_ignore(_batch(spark, ROWS), ["seq"])
+    assert _stored(table) == _stored(whole)
 
 
-def test_racing_commit_for_one_load_fails(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
-    table.insert_or_ignore(_batch(spark, ROWS[:1]), ["seq"])
-    with pytest.raises(Exception):
-        table._commit(table.commits()[0])
+def test_a_batch_that_is_run_again_replaces_itself(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", YEARLY)
+    table.insert_or_ignore(_batch(spark, ROWS[:3]), ["seq"], "one")
+    table.insert_or_ignore(_batch(spark, ROWS), ["seq"], "two")
+    before = _stored(table)
+    again = table.insert_or_ignore(_batch(spark, ROWS), ["seq"], "two")
+    assert _stored(table) == before
+    assert (again.offered, again.inserted) == (8, 4)
 
 
-def test_replace_hides_earlier_loads_and_append_doubles(spark, scratch):
+def test_another_session_finds_a_table_by_name(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", YEARLY)
+    assert table.create_if_absent() and not table.create_if_absent()
+    table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
+    assert not table.create_if_absent()
+    later = spark.newSession()
+    assert later.sql(f"SELECT count(*) FROM {schema}.t WHERE k = 'a'").first()[0] == 2
+    found = [tuple(r) for r in table_layout(later, f"{schema}.t").orderBy("position").collect()]
+    assert found == [("t", 1, "id", "bigint", False, 6, 0), ("t", 2, "d", "date", True, 6, 2),
+                     ("t", 3, "k", "string", True, 6, 2), ("t", 4, "v", "bigint", False, 6, 0)]
+
+
+def test_replace_hides_earlier_loads_and_append_doubles(spark, schema):
     spec = TableSpec(columns=SPEC.columns)
-    table = StoredTable(spark, os.path.join(scratch, "t"), spec)
+    table = StoredTable(spark, f"{schema}.t", spec)
     batch = _batch(spark, ROWS).drop("seq")
     table.append(batch)
     table.append(batch)
@@ -112,16 +132,8 @@ def test_replace_hides_earlier_loads_and_append_doubles(spark, scratch):
     assert table.read().count() == 8
 
 
-def test_replayed_batch_reference_is_recorded(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
-    table.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"], batch_ref="stream:0")
-    assert table.committed_refs() == {"stream:0"}
-    log = table.load_log().collect()
-    assert [(r.offered, r.inserted) for r in log] == [(2, 1)]
-
-
-def test_empty_batches_commit_empty_loads(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"), SPEC)
+def test_empty_batches_store_nothing(spark, schema):
+    table = StoredTable(spark, f"{schema}.t", SPEC)
     empty = _batch(spark, []).where("seq > 0")
     res = table.insert_or_ignore(empty, ["seq"])
     assert (res.offered, res.inserted) == (0, 0)
@@ -129,20 +141,18 @@ def test_empty_batches_commit_empty_loads(spark, scratch):
     res = table.insert_or_ignore(_batch(spark, ROWS[:2]).where("seq < 0"), ["seq"])
     assert (res.offered, res.inserted) == (0, 0)
     assert table.read().count() == 1
-    unkeyed = StoredTable(spark, os.path.join(scratch, "u"), TableSpec(columns=SPEC.columns))
+    unkeyed = StoredTable(spark, f"{schema}.u", TableSpec(columns=SPEC.columns))
     assert unkeyed.append(empty.drop("seq")).inserted == 0
     assert unkeyed.read().count() == 0
 
 
-YEARLY = TableSpec(columns=SPEC.columns, key=SPEC.key, nulls_equal=False, id_column="id",
-                   extra=SPEC.extra, year_of="d")
 
 
-def test_year_partitions_give_the_same_table(spark, scratch):
+def test_year_partitions_give_the_same_table(spark, schema):
     rows = [(D1 + dt.timedelta(days=(i * 37) % 400), f"k{i % 5}", i, i) for i in range(300)]
     rows += [(None, "k1", 999, 1000), (D1, None, 5, 1001)]
-    plain = StoredTable(spark, os.path.join(scratch, "plain"), SPEC)
-    yearly = StoredTable(spark, os.path.join(scratch, "yearly"), YEARLY)
+    plain = StoredTable(spark, f"{schema}.plain", SPEC)
+    yearly = StoredTable(spark, f"{schema}.yearly", YEARLY)
     for table in (plain, yearly):
         table.insert_or_ignore(_batch(spark, rows[:150]), ["seq"])
         table.insert_or_ignore(_batch(spark, rows[100:]), ["seq"])
@@ -152,24 +162,3 @@ def test_year_partitions_give_the_same_table(spark, scratch):
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
     assert "part_year" in plan
-
-
-@pytest.mark.parametrize("step", ["create_new", "publish"])
-def test_a_load_that_stops_while_committing_blocks_nobody(spark, scratch, monkeypatch, step):
-    table = StoredTable(spark, os.path.join(scratch, step), SPEC)
-    table.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
-    before = _stored(table)
-
-    def stopped(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(type(table._files), step, stopped)
-        with pytest.raises(RuntimeError):
-            table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
-    assert _stored(table) == before
-    table.insert_or_ignore(_batch(spark, ROWS), ["seq"])
-    whole = StoredTable(spark, os.path.join(scratch, step + "-whole"), SPEC)
-    whole.insert_or_ignore(_batch(spark, ROWS[:2]), ["seq"])
-    whole.insert_or_ignore(_batch(spark, ROWS), ["seq"])
-    assert _stored(table) == _stored(whole)
