@@ -18,12 +18,17 @@ _NAMED = re.compile(r"\b(class|id|role|itemprop|hidden|aria-hidden)\s*(?:=\s*(?:
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never text of the page.
-UNSEEN = frozenset("script style noscript template textarea title svg math iframe object "
-                   "canvas audio video select datalist".split())
+UNSEEN = frozenset("script style noscript template textarea title svg annotation annotation-xml iframe "
+                   "object canvas audio video select datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stay inside a block; every other tag ends the block before it.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label "
-                   "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+                   # formulas
+                   "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup "
+                   "munder mover munderover mmultiscripts mprescripts mtable mtr mtd mpadded menclose".split())
+# Elements without text of their own that may stand in the middle of a sentence.
+_WITHIN = INLINE | UNSEEN | frozenset("area embed input link meta param source track".split())
 # An opening tag closes these if they are open within the given limits.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -101,7 +106,7 @@ def blocks(page: str | None, start: object, gather: Callable[[object, list[str]]
             continue
         if tag == "a":
             anchors = 0 if closing else 1
-        if tag not in INLINE:
+        if tag not in _WITHIN:
             end_block()
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -109,6 +114,8 @@ def blocks(page: str | None, start: object, gather: Callable[[object, list[str]]
                 del stack[depth:]
             continue
         if tag in UNSEEN:
+            if tag == "svg" and attributes.endswith("/"):  # the only one of them that a slash closes
+                continue
             unseen = tag
             if tag in ("script", "style", "textarea", "title"):  # their content holds no tags
                 end = re.compile(rf"</{tag}\b", re.I).search(page, at)

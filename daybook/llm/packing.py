@@ -49,7 +49,7 @@ def _tokenised(ranks: bytes, end_id: int):
         end = np.array([end_id], np.uint32)
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
-            ids = [np.concatenate([encode.encode_to_numpy(t or "", disallowed_special=()), end])
+            ids = [np.concatenate([encode.encode_to_numpy(t or "", allowed_special="all"), end])
                    for t in texts]
             stored = [x.astype(_stored(encode.n_vocab)).tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays(

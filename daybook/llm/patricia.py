@@ -1,6 +1,6 @@
 """A compressed radix trie over byte strings whose terminals keep the smallest owner.
 
-The trie holds at most ``limit`` bytes of text. Beyond that its largest
+The trie takes at most about ``limit`` bytes of memory, its nodes included. Beyond that its largest
 subtree moves to a file of the task's own, later strings of that subtree are
 appended there, and the file is worked through by a trie of its own at the
 end. Files vanish with the task that opened them.
@@ -13,6 +13,7 @@ import tempfile
 from collections.abc import Iterator
 
 Owner = tuple  # (identifier is missing, identifier, row), compared as a tuple
+NODE = 600  # bytes that a node takes beside its text: objects, children, owner and tags
 
 
 class _Node:
@@ -56,7 +57,7 @@ class PatriciaTrie:
             child = node.children.get(text[at])
             if child is None:
                 child = node.children[text[at]] = _Node(text[at:])
-                self.held += len(child.label)
+                self.held += NODE + len(child.label)
                 node, at = child, len(text)
                 break
             if text.startswith(child.label, at):
@@ -67,6 +68,7 @@ class PatriciaTrie:
             child.label = child.label[k:]
             upper.children[child.label[0]] = child
             node.children[text[at]] = upper
+            self.held += NODE
             node, at = upper, at + k
         if node.terminal is None:
             node.terminal = [owner, count, list(tags)]
@@ -90,7 +92,7 @@ class PatriciaTrie:
         total, stack = 0, [node]
         while stack:
             node = stack.pop()
-            total += len(node.label)
+            total += NODE + len(node.label)
             stack += node.children.values()
         return total
 
@@ -109,7 +111,7 @@ class PatriciaTrie:
         for text, (owner, count, tags) in self._texts(child, prefix + child.label):
             pickle.dump((text, owner, count, tags), file)
         child.children, child.terminal, child.spilled = {}, None, file
-        self.held -= before - len(child.label)
+        self.held -= before - NODE - len(child.label)
 
     def groups(self) -> Iterator[tuple[Owner, int, list]]:
         """``(smallest owner, rows, tags)`` of every distinct text."""

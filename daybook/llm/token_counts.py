@@ -122,7 +122,7 @@ def recount(text: str, sizes: list[int], tree: CountTree, edits: list[Edit],
 
 def _counter(ranks: bytes) -> Callable[[str], int]:
     encode = encoder(ranks).encode_to_numpy
-    return lambda text: len(encode(text, disallowed_special=()))
+    return lambda text: len(encode(text, allowed_special="all"))
 
 
 def count_trees(docs: DataFrame, ranks_file: str) -> DataFrame:

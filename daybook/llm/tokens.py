@@ -12,14 +12,18 @@ import tiktoken
 PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
 
+END_OF_TEXT = "<|endoftext|>"
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     """The encoding of a rank file's content: a base64 token and its id per line.
 
-    Strings of special tokens inside a text are encoded as ordinary text.
+    The end-of-text mark, the vocabulary's only special token, has the id after the last
+    rank; where a text spells it out, it is that one id.
     """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
 def vocabulary(path: str) -> bytes:

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -69,7 +70,7 @@ def test_exact_groups_match_normalised_texts(docs, empty):
 def test_trie_gives_the_same_groups_when_it_spills():
     rng = random.Random(1)
     texts = [bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
-    trie = PatriciaTrie(limit=200)
+    trie = PatriciaTrie(limit=25_000)  # some forty nodes
     for i, text in enumerate(texts):
         trie.insert(text, (i,), 1, [i])
     found = {tags[0]: (owner[0], n) for owner, n, tags in ((o, n, sorted(t)) for o, n, t in trie.groups())}
@@ -77,6 +78,18 @@ def test_trie_gives_the_same_groups_when_it_spills():
     assert found == {i: (i, texts.count(t)) for t, i in first.items()}
 
 
+def test_trie_counts_what_short_texts_take():
+    rng = random.Random(2)
+    texts = [rng.randbytes(20) for _ in range(20_000)]
+    tracemalloc.start()
+    trie = PatriciaTrie()
+    for i, text in enumerate(texts):
+        trie.insert(text, (False, i, i), 1, [i])
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken / 2 < trie.held < taken * 2
+
+
 def test_fingerprints_and_components_match_all_pairs(docs, empty):
     def slow(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -313,4 +326,4 @@ def test_edited_counts_equal_full_counts(spark):
                                  "doc_id long, text string, edits array<struct<start:int,stop:int,text:string>>")
     found = token_counts.recount_edited(token_counts.count_trees(rows, rank_file()), rank_file()).collect()
     assert [(r.n_edits, r.tokens_before, r.tokens_after) for r in found] == [(1, 3, 3), (0, 0, 0)]
-    assert encoder(vocabulary(rank_file())).n_vocab == 50256
+    assert encoder(vocabulary(rank_file())).n_vocab == 50257  # the ranks and the end-of-text mark
