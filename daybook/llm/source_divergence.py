@@ -40,20 +40,20 @@ GROUP = ["lang", "source"]
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents each language has each term, added up for as long as memory allows."""
-    held: Counter = Counter()
+    held: dict[str, Counter] = {}
 
-    def rows() -> pa.RecordBatch:
-        langs, terms = zip(*held) if held else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.binary()),
-                                           pa.array(held.values(), pa.int64())], names=["lang", "term", "n"])
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, counts in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(counts, pa.binary()),
+                                              pa.array(counts.values(), pa.int64())], names=["lang", "term", "n"])
+        held.clear()
 
     for batch in slices(batches):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            held.update((lang, term) for term in set(text.encode().translate(TERM_BYTES).split()))
-        if len(held) > HELD:
-            yield rows()
-            held.clear()
-    yield rows()
+            held.setdefault(lang, Counter()).update(set(text.encode().translate(TERM_BYTES).split()))
+        if sum(map(len, held.values())) > HELD:
+            yield from rows()
+    yield from rows()
 
 
 def _builder(most_bytes: int) -> Callable:
