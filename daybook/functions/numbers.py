@@ -33,10 +33,22 @@ def truncate_to_long(x: Column | str) -> Column:
 def whole_number(text: Column | str, number: Column | str) -> Column:
     """Trimmed text truncated toward zero; ``number`` is its value as a double.
 
-    Text of digits alone never passes through the double, which is exact only up to 2^53.
+    Without an exponent the digits before the point are the result, and with one a wide
+    decimal gives it: a double is exact only up to 2^53.
     """
     t = _col(text)
-    return F.coalesce(F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("long")), truncate_to_long(number))
+    plain = F.when(t.rlike("^[+-]?[0-9]+([.][0-9]*)?$"), F.substring_index(t, ".", 1).try_cast("long"))
+    wide = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)").try_cast("long"))
+    return F.coalesce(plain, wide, truncate_to_long(number))
+
+
+def is_whole_text(c: Column | str) -> Column:
+    """True when the trimmed text is a decimal number whose value is whole and fits 64 bits."""
+    t = trim_unicode(c)
+    plain = t.rlike("^[+-]?[0-9]+([.]0*)?$") & F.substring_index(t, ".", 1).try_cast("long").isNotNull()
+    value = t.try_cast("decimal(38,18)")
+    scaled = t.rlike(DECIMAL_PATTERN) & t.rlike("[eE]|^[+-]?[.]") & (value == value.try_cast("long"))
+    return F.coalesce(plain, F.lit(False)) | F.coalesce(scaled, F.lit(False))
 
 
 def parse_measure(c: Column | str, default: int | None = 0) -> Column:

@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,6 +155,28 @@ def score(df: DataFrame, net: Network, features: str = "features",
     return cur.drop(*[f"__h{i}" for i in range(last + 2)])
 
 
+def score_wide(df: DataFrame, net: Network, features: str = "features", out: str = "score") -> DataFrame:
+    """Like :func:`score`, by matrix products over batches of rows, for layers of many units.
+
+    The network is sent to the tasks once; its size is that of its layers, whatever the
+    table's. ``df`` must hold valid feature vectors only.
+    """
+    sent = df.sparkSession.sparkContext.broadcast((net.layers, net.output))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layers, output = sent.value
+            values = batch[features].flatten().to_numpy().reshape(batch.num_rows, layers[0][0].shape[1])
+            for at, (weights, bias) in enumerate(layers, 1):
+                values = values @ weights.T + bias
+                if at < len(layers):
+                    values = np.maximum(values, 0)
+            result = 1 / (1 + np.exp(-values[:, 0])) if output == "sigmoid" else values[:, 0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], names=[*batch.schema.names, out])
+
+    return df.mapInArrow(scored, T.StructType([*df.schema, T.StructField(out, T.DoubleType())]))
+
+
 def loss_column(p: Column, y: Column, loss: str) -> Column:
     """Per-row loss: squared error, or cross-entropy with each log floored at -100.
 

@@ -226,6 +226,8 @@ def run_delay_job(spark: SparkSession, raw: DataFrame, table: StoredTable, expor
             type_totals=shown("Minutes per type", R.totals_in_key_order(clean, "delay_type", "minutes")),
             monthly=shown(f"Minutes per month of {year}", R.monthly_totals(
                 clean, "delay_date", "minutes", year)))
+        date_type = dict(clean_out.dtypes)["delay_date"]
+        print(f"Type of the date column: {date_type}")
         table.create_if_absent()
         result = load_keyed(table, clean)
         print(f"Rows inserted: {result.inserted}")
@@ -235,7 +237,7 @@ def run_delay_job(spark: SparkSession, raw: DataFrame, table: StoredTable, expor
         export_csv(top, export_path, {"corridor": "Corridor", "total": "Total"}, [F.col("rank").asc()])
     finally:
         clean.unpersist()
-    return DelayJobResult(date_type=dict(clean_out.dtypes)["delay_date"], clean=clean_out, load=result,
+    return DelayJobResult(date_type=date_type, clean=clean_out, load=result,
                           stored=table.read(), year_total=total, top_corridors=top,
                           export_path=export_path, **reports)
 

@@ -186,3 +186,9 @@ UNION ALL SELECT 'top_systems_2025', rank, system, total FROM ({INCIDENT_TOP3_SY
 UNDATED_LINES = f"""
 SELECT source_file, line_no, date_text, system, incident_type, count_text FROM incident_log
 WHERE {day_first_or_iso('date_text')} IS NULL"""
+
+INCIDENT_COUNT_CONFLICTS_SQL = f"""WITH {INCIDENT_STORED_CTE}
+SELECT s.id, s.incident_date, s.system, s.incident_type, s.count, count(*) AS n_lines, min(c.count) AS min_count,
+  max(c.count) AS max_count, arg_max(c.count, (c.received_at, c.source_file, c.line_no)) AS last_count
+FROM incident_stored s JOIN incident_clean_rows c USING (incident_date, system, incident_type)
+GROUP BY ALL HAVING min(c.count) < max(c.count)"""

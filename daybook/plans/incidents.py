@@ -107,8 +107,11 @@ def incident_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines set aside by validation, with the reason."""
-    return C.quarantine_incidents(lines(spark, tables_dir))
+    """Lines set aside by validation, with the reason, read back from the table that keeps them."""
+    rejected = C.quarantine_incidents(lines(spark, tables_dir))
+    table = StoredTable(spark, fresh_table(spark, "incident_quarantine"), TableSpec(columns=tuple(rejected.schema)))
+    table.append(rejected)
+    return table.read()
 
 
 def incident_distinct_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,6 +276,24 @@ def incident_top3_systems_by_year(spark: SparkSession, tables_dir: str) -> DataF
                              TOP_SYSTEMS).withColumn("year", F.col("year").cast("int"))
 
 
+def count_conflicts(clean: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored incidents whose count other lines of the same key contradict.
+
+    Lines are added up per key before the join, so a key that very many lines
+    repeat costs one row per task.
+    """
+    key = ["incident_date", "system", "incident_type"]
+    told = (clean.where(F.col("system").isNotNull()).groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("count").alias("min_count"), F.max("count").alias("max_count"),
+                 F.max_by("count", load_order_struct()).alias("last_count")).where("min_count < max_count"))
+    return stored.join(told, key).select("id", *key, "count", "n_lines", "min_count", "max_count", "last_count")
+
+
+def incident_count_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored incidents that other delivered lines count differently."""
+    return count_conflicts(cleaned(spark, tables_dir), _loaded_table(spark, tables_dir).read())
+
+
 def load_by_arrival_day(spark: SparkSession, raw: DataFrame, table: StoredTable) -> DataFrame:
     """Load delivered incident lines one arrival day at a time, in day order.
 

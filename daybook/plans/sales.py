@@ -18,13 +18,14 @@ with the signature ``(spark, tables_dir)`` reads ``sales_log`` from
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.dates import in_year, month_text
+from daybook.functions.dates import ISO, in_year, month_text, parse_date
 from daybook.functions.numbers import format_fixed, nan_to_null, truncate_to_long
 from daybook.operators import clean as C
 from daybook.operators import reports as R
@@ -385,3 +386,30 @@ def sales_report_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole appending sales job; returns the 2023 product summary after one load."""
     table = sales_table(spark, fresh_table(spark, "sales"))
     return run_append_sales_job(spark, lines(spark, tables_dir), table).product_summary
+
+
+# -- the three loads side by side ------------------------------------------------------
+
+def sales_totals_reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the totals of the three sales tables differ, year by year.
+
+    The replacing load drops lines with ISO dates; the keyed load fills missing prices
+    with the mean and skips repeated keys.
+    """
+    raw = lines(spark, tables_dir)
+    keyed = C.clean_sales_keyed(raw)
+    unpriced = keyed.join(raw.where(nan_to_null("price").isNull()).select("source_file", "line_no").distinct(),
+                          ["source_file", "line_no"], "left_semi")
+    iso = clean_append(raw.where(parse_date("date_text", ISO).isNotNull()))
+    parts = {"replace_total": _replaced(spark, tables_dir).read(), "iso_dates": iso,
+             "append_total": _appended(spark, tables_dir).read(), "mean_prices": unpriced,
+             "cleaned_total": keyed, "keyed_total": _keyed_loaded(spark, tables_dir).read()}
+    sums = reduce(DataFrame.union, [
+        rows.where(F.col("sale_date").isNotNull()).groupBy(F.year("sale_date").alias("year"))
+        .agg(F.sum(nan_to_null("total")).alias("total")).select("year", F.lit(name).alias("part"), "total")
+        for name, rows in parts.items()])
+    total = {name: F.coalesce(F.sum(F.when(F.col("part") == name, F.col("total"))), F.lit(0.0)) for name in parts}
+    return sums.groupBy("year").agg(
+        *[total[name].alias(name) for name in ("replace_total", "iso_dates", "append_total", "mean_prices")],
+        (total["cleaned_total"] - total["keyed_total"]).alias("repeated_keys"), total["keyed_total"].alias("keyed_total")
+    ).select("year", "replace_total", "iso_dates", "append_total", "mean_prices", "repeated_keys", "keyed_total")

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the sales reports, over a view ``sales_log``."""
 
 from daybook.plans.sql_text import (SALES_KEYED_CLEAN_CTE, SALES_KEYED_STORED_CTE,
-                                    SALES_PRICE_MEAN_CTE, day_first_or_iso, nan_null, sales_fixed_cte)
+                                    SALES_PRICE_MEAN_CTE, day_first_or_iso, iso, nan_null, sales_fixed_cte)
 
 _Y2023 = "sale_date >= DATE '2023-01-01' AND sale_date < DATE '2024-01-01'"
 _REPLACE = sales_fixed_cte(strict_day_first=True)
@@ -101,3 +101,22 @@ FROM sales_keyed_clean"""
 SALES_REPLACED_TOTAL_2023_SQL = f"""WITH {_REPLACE}
 SELECT count(*) AS n_rows, sum(total) AS total FROM sales_replace_clean
 WHERE CAST(sale_date AS VARCHAR) LIKE '2023%'"""
+
+
+def _by_year(name: str, rows: str, where: str = "true") -> str:
+    return f"""{name} AS (SELECT CAST(year(sale_date) AS INTEGER) AS year, sum({nan_null('total')}) AS {name}
+  FROM {rows} WHERE sale_date IS NOT NULL AND {where} GROUP BY 1)"""
+
+
+_LINE = "(source_file, line_no) IN (SELECT (source_file, line_no) FROM sales_log WHERE {})"
+SALES_TOTALS_RECONCILED_SQL = f"""WITH {SALES_KEYED_STORED_CTE}, {_REPLACE}, {_APPEND},
+{_by_year('replace_total', 'sales_replace_clean')},
+{_by_year('iso_dates', 'sales_append_clean', _LINE.format(iso('date_text') + ' IS NOT NULL'))},
+{_by_year('append_total', 'sales_append_clean')},
+{_by_year('mean_prices', 'sales_keyed_clean', _LINE.format(nan_null('price') + ' IS NULL'))},
+{_by_year('cleaned_total', 'sales_keyed_clean')}, {_by_year('keyed_total', 'sales_keyed_stored')}
+SELECT year, coalesce(replace_total, 0) AS replace_total, coalesce(iso_dates, 0) AS iso_dates,
+  coalesce(append_total, 0) AS append_total, coalesce(mean_prices, 0) AS mean_prices,
+  coalesce(cleaned_total, 0) - coalesce(keyed_total, 0) AS repeated_keys, coalesce(keyed_total, 0) AS keyed_total
+FROM cleaned_total LEFT JOIN keyed_total USING (year) LEFT JOIN replace_total USING (year)
+LEFT JOIN iso_dates USING (year) LEFT JOIN append_total USING (year) LEFT JOIN mean_prices USING (year)"""

@@ -20,7 +20,6 @@ as a table (preset, layer, unit, weights, bias).
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators import features as G
 from daybook.operators import mlp as M
-from daybook.session import fresh_location
+from daybook.session import fresh_location, fresh_table
+from daybook.sources.tables import StoredTable, TableSpec
 from daybook.sources.logs import read_table
 
 
@@ -62,7 +62,6 @@ CORRIDOR_FEATURES = ("avg_speed_kmh", "incidents_reported", "rainfall_mm", "even
 
 FEATURE_PRESETS = ("n1", "n2", "n4", "n5", "n6")
 
-_log = logging.getLogger(__name__)
 GENERATED_SEED = 1337
 
 
@@ -279,6 +278,22 @@ def generated_training_run(spark: SparkSession, tables_dir: str,
     data = G.logistic_labels(generated_features(spark, tables_dir, seed=seed), seed)
     net = M.uniform_init([4, 8, 1], seed, "sigmoid", G.uniform_py)
     result = M.fit(data.select("features", "label"), net, "bce", "sgd", 0.05, epochs, 4)
-    _log.info("generated training set: features %s x 4, labels %s x 1", result.n_rows,
-              result.n_rows)
-    return result.history_frame(spark)
+    print(f"Features: {result.n_rows} x 4, labels: {result.n_rows} x 1")
+    history = result.history_frame(spark)
+    losses = StoredTable(spark, fresh_table(spark, "loss_history"), TableSpec(columns=tuple(history.schema)))
+    losses.replace(history)
+    return losses.read()
+
+
+# -- stored networks of any width -------------------------------------------------------
+
+def wide_scores(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Score all rows whose features are finite and as many as the network takes.
+
+    ``weights`` is a stored sigmoid network (layer, unit, weights, bias).
+    """
+    net = M.network_from_rows(weights.collect(), "sigmoid")  # the network's own size, whatever the table's
+    width = net.layers[0][0].shape[1]
+    finite = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = rows.where((F.size("features") == width) & finite).select("row_id", "features")
+    return M.score_wide(usable, net).select("row_id", "score")

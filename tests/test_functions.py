@@ -80,3 +80,9 @@ def test_only_exact_date_shapes_are_dates(spark):
 def test_whole_numbers_keep_every_digit(spark):
     assert _one(spark, ["9007199254740993", "-9007199254740993", "+7", "3.9"], parse_measure) == [
         9007199254740993, -9007199254740993, 7, 3]
+
+
+def test_large_measures_keep_every_digit(spark):
+    texts = ["9007199254740993.7", "-9007199254740993.0", "9007199254740993e0", ".5", "+4", "1e2", "9e30", "x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_measure("t").alias("n"))
+    assert [r.n for r in df.collect()] == [9007199254740993, -9007199254740993, 9007199254740993, 0, 4, 100, 0, 0]

@@ -138,3 +138,16 @@ def test_trained_weights_are_written_and_scored(spark, tables_dir):
     scores = training.delay_risk_scores(spark, tables_dir)
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scores.count() == scores.select("metric_id").distinct().count()
+
+
+def test_wide_networks_score_like_numpy(spark):
+    rng = np.random.default_rng(1)
+    net = [rng.normal(size=(300, 3)), rng.normal(size=300), rng.normal(size=(1, 300)), rng.normal(size=1)]
+    weights = spark.createDataFrame(
+        [(layer, u, w.tolist(), float(b)) for layer, (m, bs) in enumerate((net[:2], net[2:]), 1)
+         for u, (w, b) in enumerate(zip(m, bs))], "layer int, unit int, weights array<double>, bias double")
+    rows = [(i, rng.normal(size=3).tolist()) for i in range(50)] + [(90, [1.0, None, 2.0]), (91, [1.0]), (92, None),
+                                                                    (93, [1.0, float("inf"), 2.0])]
+    found = training.wide_scores(spark.createDataFrame(rows, "row_id long, features array<double>"), weights)
+    want = {i: 1 / (1 + np.exp(-(np.maximum(net[0] @ x + net[1], 0) @ net[2][0] + net[3][0]))) for i, x in rows[:50]}
+    assert {r.row_id: r.score for r in found.collect()} == pytest.approx(want)
