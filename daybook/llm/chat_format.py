@@ -7,10 +7,12 @@ inserted; dynamic programming over the legal-turn automaton picks the cheapest
 choice for the whole conversation.
 
 Messages are sorted by conversation and range-partitioned, so a conversation
-of any length is spread over partitions. A stretch of one is summed up by the
-least cost between any two states of the automaton. The few stretches at
-partition borders are joined first; then every partition finds its own edits
-between states that are known.
+of any length is spread over partitions, and cut there into blocks of so many
+rows. A stretch of a conversation is summed up by the least cost between any two
+states of the automaton. Stretches that a block's border cuts are joined first,
+per conversation; then every block finds its own edits between states that are
+known. Texts never leave Spark: Python sees roles only and returns what stands
+before and after each text.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.storage import ROW, saved, with_row_ids
+from daybook.llm.storage import saved
 
 ROLES = ("system", "user", "assistant")
 START = "start"
@@ -74,118 +76,121 @@ def _advance(now: dict[str, float], role: str | None) -> dict[str, float]:
 def repair(roles: list[str | None], first: str = START, last: str | None = None) -> list[tuple]:
     """(role, cost, action, inserted turns) per message on the cheapest way.
 
-    ``last`` is the state to end in; None ends the conversation.
+    ``last`` is the state to end in; None ends the conversation, and the last
+    message's cost includes the empty turns that close it.
     """
     tables = [{first: 0.0}]
     for role in roles:
         tables.append(_advance(tables[-1], role))
+    closing = 0
     if last is None:
         last = min(tables[-1], key=lambda s: (tables[-1][s] + INSERT * len(_AT_END[s]), s))
+        closing = INSERT * len(_AT_END[last])
     out = []
     for role, now in zip(reversed(roles), reversed(tables[:-1])):
         before = min((s for s in now if (s, last) in steps(role)),
                      key=lambda s: (now[s] + steps(role)[s, last][0], s))
-        out.append((last, *steps(role)[before, last]))
-        last = before
+        cost, action, inserted = steps(role)[before, last]
+        out.append((last, cost + closing, action, inserted))
+        last, closing = before, 0
     return out[::-1]
 
 
-def _opened(role: str, text: str = "") -> str:
-    return f"<|{role}|>\n{text}"
+def _opened(role: str) -> str:
+    return f"<|{role}|>\n"
 
 
-def render(texts: list[str | None], edits: list[tuple], starts: bool, ends: bool) -> list[str]:
-    """What each message adds to the transcript; joined in order, the pieces are it."""
+def frames(edits: list[tuple], starts: bool, ends: bool) -> list[tuple[str, str]]:
+    """What the transcript holds before and after each message's text."""
     out = []
-    for text, (role, _, action, inserted) in zip(texts, edits):
+    for role, _, action, inserted in edits:
         if action == "merge":
-            out.append("\n\n" + (text or ""))
+            out.append(("\n\n", ""))
             continue
         closed = "" if starts and not out else "<|end|>\n"
-        out.append(closed + "".join(_opened(r) + "<|end|>\n" for r in inserted) + _opened(role, text or ""))
+        out.append((closed + "".join(_opened(r) + "<|end|>\n" for r in inserted) + _opened(role), ""))
     if ends:
-        out[-1] += "<|end|>\n" + "".join(_opened(r) + "<|end|>\n" for r in _AT_END[edits[-1][0]])
+        closing = "<|end|>\n" + "".join(_opened(r) + "<|end|>\n" for r in _AT_END[edits[-1][0]])
+        out[-1] = (out[-1][0], closing)
     return out
 
 
-def _runs(part: pd.DataFrame) -> list[tuple[str | None, int, int]]:
+def _runs(conversations: list[str | None]) -> list[tuple[str | None, int, int]]:
     """(conversation, first row, row behind the last) in order."""
     out, at = [], 0
-    for key, rows in groupby(part["conv"].tolist()):
+    for key, rows in groupby(conversations):
         n = sum(1 for _ in rows)
         out.append((key, at, at + n))
         at += n
     return out
 
 
-def _borders(part: pd.DataFrame) -> pd.DataFrame:
-    part = part.sort_values("seq")
-    runs, roles = _runs(part), part["role"].tolist()
-    rows = [(part["part"].iloc[0], i, key, *sum(stretch_costs(roles[a:b]), []))
+def _stretches(block: pd.DataFrame) -> pd.DataFrame:
+    """The first and the last conversation of a block with their costs from state to state."""
+    block = block.sort_values("seq")
+    runs, roles = _runs(block["conv"].tolist()), block["role"].tolist()
+    rows = [(block["block"].iloc[0], i, key, sum(stretch_costs(roles[a:b]), []))
             for i, (key, a, b) in enumerate(runs) if i in (0, len(runs) - 1)]
-    return pd.DataFrame(rows, columns=["part", "run", "conv", *(f"c{i}" for i in range(16))])
-
-
-def _joined(borders: list) -> dict[int, tuple]:
-    """Per partition its first run's start state and its last run's end state (None: an end).
-
-    Takes at most two rows per partition, in order.
-    """
-    first: dict[int, str] = {}
-    last: dict[int, str | None] = {}
-    for _, rows in groupby(borders, key=lambda r: r["conv"]):
-        rows = list(rows)
-        costs = [{(a, b): r[f"c{4 * i + j}"] for i, a in enumerate(STATES) for j, b in enumerate(STATES)}
-                 for r in rows]
-        tables = [{START: 0.0}]
-        for cost in costs:
-            tables.append({b: min(tables[-1][a] + cost[a, b] for a in tables[-1]) for b in STATES})
-        state = min(_AT_END, key=lambda s: (tables[-1][s] + INSERT * len(_AT_END[s]), s))
-        end = None
-        for r, cost, now in zip(reversed(rows), reversed(costs), reversed(tables[:-1])):
-            last[r["part"]] = end
-            state = end = min(now, key=lambda s: (now[s] + cost[s, state], s))
-            if r["run"] == 0:
-                first[r["part"]] = state
-    return {p: (first[p], last[p]) for p in first}
-
-
-def _repaired(borders: dict[int, tuple]):
-    def run(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("seq").reset_index(drop=True)
-        roles, texts, runs = part["role"].tolist(), part["text"].tolist(), _runs(part)
-        begin, end = borders[int(part["part"].iloc[0])]
-        edits, pieces = [], []
-        for i, (_, a, b) in enumerate(runs):
-            first = begin if i == 0 else START
-            last = end if i == len(runs) - 1 else None
-            found = repair(roles[a:b], first, last)
-            edits += found
-            pieces += render(texts[a:b], found, first == START, last is None)
-        return pd.DataFrame({ROW: part[ROW], "new_role": [e[0] for e in edits], "cost": [e[1] for e in edits],
-                             "action": [e[2] for e in edits], "piece": pieces})
-    return run
-
-
-def format_chats(messages: DataFrame) -> DataFrame:
+    return pd.DataFrame(rows, columns=["block", "run", "conv", "costs"])
+
+
+def _joined(stretches: pd.DataFrame) -> pd.DataFrame:
+    """The states between which each stretch of one conversation lies (last null: its end)."""
+    stretches = stretches.sort_values("block")
+    costs = [{(a, b): c[4 * i + j] for i, a in enumerate(STATES) for j, b in enumerate(STATES)}
+             for c in stretches["costs"]]
+    tables = [{START: 0.0}]
+    for cost in costs:
+        tables.append({b: min(tables[-1][a] + cost[a, b] for a in tables[-1]) for b in STATES})
+    state = min(_AT_END, key=lambda s: (tables[-1][s] + INSERT * len(_AT_END[s]), s))
+    first, last = [], [None]
+    for cost, now in zip(reversed(costs), reversed(tables[:-1])):
+        state = min(now, key=lambda s: (now[s] + cost[s, state], s))
+        first.append(state)
+        last.append(state)
+    return pd.DataFrame({"block": stretches["block"], "run": stretches["run"], "first": first[::-1],
+                         "last": last[-2::-1]})
+
+
+def _repaired(block: pd.DataFrame) -> pd.DataFrame:
+    block = block.sort_values("seq")
+    roles, runs = block["role"].tolist(), _runs(block["conv"].tolist())
+    edits, around = [], []
+    for i, (_, a, b) in enumerate(runs):
+        first = block["first"].iloc[0] if i == 0 else START
+        last = block["last"].iloc[0] if i == len(runs) - 1 else None
+        found = repair(roles[a:b], first, last)
+        edits += found
+        around += frames(found, first == START, last is None)
+    return pd.DataFrame({"seq": block["seq"], "new_role": [e[0] for e in edits], "cost": [e[1] for e in edits],
+                         "action": [e[2] for e in edits], "before": [x[0] for x in around],
+                         "after": [x[1] for x in around]})
+
+
+def format_chats(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     """Per message: conv_id, turn, role (repaired), action, cost, position and piece.
 
     The pieces of a conversation, joined by ``position``, are its transcript. Roles
     are compared in lower case; others, null ones too, cost a relabel. A null text
     is empty, a null turn comes last, ties follow role and text, and all
-    messages without a conv_id form one conversation. Other columns are ignored.
+    messages without a conv_id form one conversation. Repeated rows are messages of
+    their own, an empty table gives no rows, and other columns are ignored. A task
+    holds the roles of 2 ** ``block_bits`` messages at a time.
     """
+    rows = messages.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text",
+                           F.monotonically_increasing_id().alias("row"))
     order = [F.col("conv_id").asc_nulls_first(), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text"),
-             F.col(ROW)]
-    rows = with_row_ids(messages.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text"))
+             F.col("row")]
     held = saved(saved(rows, "messages").repartitionByRange(*order).sortWithinPartitions(*order)
-                 .withColumn("part", F.spark_partition_id())
-                 .withColumn("seq", F.monotonically_increasing_id()), "sorted-messages")
-    parts = held.select("part", "seq", ROW, F.col("conv_id").cast("string").alias("conv"), "role", "text")
-    costs = ", ".join(f"c{i} double" for i in range(16))
-    borders = (parts.drop("text").groupBy("part").applyInPandas(_borders, f"part int, run int, conv string, {costs}")
-               .orderBy("part", "run").collect())
-    edits = parts.groupBy("part").applyInPandas(
-        _repaired(_joined(borders)), f"{ROW} long, new_role string, cost int, action string, piece string")
-    return held.select(ROW, "conv_id", "turn", F.col("seq").alias("position")).join(edits, ROW).select(
-        "conv_id", "turn", F.col("new_role").alias("role"), "action", "cost", "position", "piece")
+                 .withColumn("seq", F.monotonically_increasing_id()).drop("row"), "sorted-messages")
+    parts = held.select(F.shiftright("seq", block_bits).alias("block"), "seq",
+                        F.col("conv_id").cast("string").alias("conv"), "role")
+    states = (parts.groupBy("block").applyInPandas(
+        _stretches, "block long, run int, conv string, costs array<double>")
+        .groupBy("conv").applyInPandas(_joined, "block long, run int, first string, last string"))
+    borders = states.groupBy("block").agg(F.min_by("first", "run").alias("first"), F.max_by("last", "run").alias("last"))
+    edits = parts.join(borders, "block").groupBy("block").applyInPandas(
+        _repaired, "seq long, new_role string, cost int, action string, before string, after string")
+    return held.join(edits, "seq").select(
+        "conv_id", "turn", F.col("new_role").alias("role"), "action", "cost", F.col("seq").alias("position"),
+        F.concat("before", F.coalesce("text", F.lit("")), "after").alias("piece"))

@@ -5,6 +5,7 @@ All texts, pages and chats here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -291,14 +292,35 @@ def test_labeller_finds_articles_of_unseen_pages():
     assert html_extract.main_text(None, labeller) == html_extract.main_text("<p", labeller) == ""
 
 
-def test_chats_become_legal_at_least_cost(spark):
+def _least_cost(roles) -> int:
+    """Over all legal transcripts and all ways to lay the messages on their turns, in order."""
+    best = math.inf
+    for pairs in range(1, len(roles) + 2):
+        for turns in (["user", "assistant"] * pairs, ["system", *["user", "assistant"] * pairs]):
+            for places in itertools.combinations_with_replacement(range(len(turns)), len(roles)):
+                used = len(set(places))
+                relabels = sum(turns[p] != r for p, r in zip(places, roles))
+                best = min(best, chat_format.RELABEL * relabels + chat_format.MERGE * (len(roles) - used)
+                           + chat_format.INSERT * (len(turns) - used))
+    return best
+
+
+def test_repairs_cost_no_more_than_any_other():
+    assert sum(e[1] for e in chat_format.repair(["user"])) == chat_format.INSERT  # the answer that is missing
+    for n in range(1, 5):
+        for roles in itertools.product(["system", "user", "assistant", None], repeat=n):
+            assert sum(e[1] for e in chat_format.repair(list(roles))) == _least_cost(roles), roles
+
+
+@pytest.mark.parametrize("block_bits", [3, 16])
+def test_chats_become_legal_at_least_cost(spark, block_bits):
     rng = random.Random(6)
     roles = ["system", "user", "assistant", None, "bot"]
     rows = [(c, t, rng.choice(roles), f"t{t}") for c in range(40) for t in range(rng.randint(1, 6))]
     rows += [(99, t, rng.choice(roles), "x") for t in range(400)] + [(None, None, "user", None)] * 3
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(6)
     chats: dict = {}
-    for r in sorted(chat_format.format_chats(table).collect(), key=lambda r: r.position):
+    for r in sorted(chat_format.format_chats(table, block_bits).collect(), key=lambda r: r.position):
         chats.setdefault(r.conv_id, []).append(r)
     assert sum(map(len, chats.values())) == len(rows)
     for conv_id, found in chats.items():
@@ -307,6 +329,7 @@ def test_chats_become_legal_at_least_cost(spark):
         assert turns and turns == ["user", "assistant"] * (len(turns) // 2)
         given = [r[2] for r in sorted((r for r in rows if r[0] == conv_id), key=lambda r: r[1] or 0)]
         assert sum(r.cost for r in found) == sum(e[1] for e in chat_format.repair(given))
+    assert chat_format.format_chats(table.limit(0)).isEmpty()
 
 
 def test_edited_counts_equal_full_counts(spark):
