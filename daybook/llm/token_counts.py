@@ -1,10 +1,11 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text is cut into leaves where a blank follows a visible character: no
-pre-token spans such a place, so the leaves' counts add up. The counts form a
-segment tree. An edit touches a few leaves; if it spoils the cut beside them,
-the neighbour joins in. Only that region is encoded again, and the sums above it
-are updated.
+A text is cut into leaves where a run of letters or digits ends or white space
+follows a sign: no pre-token spans such a place, so the leaves' counts add up,
+in scripts without blanks too. Only a single run longer than a leaf stays whole.
+The counts form a segment tree. An edit touches a few leaves; if it spoils the
+cut beside them, the neighbour joins in. Only that region is encoded again, and
+the sums above it are updated.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.tokens import encoder, vocabulary
+from daybook.llm.tokens import cuts_safely, encoder, safe_cut, vocabulary
 
 LEAF = 500
 Edit = tuple[int, int, str]  # from, to (code points of the original text), replacement
@@ -27,10 +28,7 @@ def leaves(text: str, size: int = LEAF) -> list[int]:
     """Lengths of leaves of about ``size`` characters that can be encoded alone."""
     out, at = [], 0
     while at < len(text):
-        cut = text.find(" ", at + size)
-        while cut > 0 and text[cut - 1].isspace():
-            cut = text.find(" ", cut + 1)
-        cut = len(text) if cut < 0 else cut
+        cut = safe_cut(text, at + size)
         out.append(cut - at)
         at = cut
     return out
@@ -99,8 +97,9 @@ def _regions(text: str, ends: list[int], edits: list[Edit]) -> list[tuple[int, i
             last = max(last, done.pop()[1])
         begin = ends[first - 1] if first else 0
         new = edited(text[begin:ends[last]], own, begin)
-        left = first > 0 and new[:1] not in ("", " ")
-        right = last < top and new[-1:].isspace()
+        before, after = text[begin - 1:begin] if first else "", text[ends[last]:ends[last] + 1]
+        left = first > 0 and new != "" and not cuts_safely(before, new[0])
+        right = last < top and not cuts_safely(new[-1:] or before or " ", after)
         if left or right:
             waiting.append((first - left, last + right, own))
         else:
@@ -154,7 +153,8 @@ def recount_edited(docs: DataFrame, ranks_file: str) -> DataFrame:
     ``docs`` comes from :func:`count_trees` with a column ``edits``, an array of
     (start, stop, text) in code points of the original text. Positions
     outside the text are moved to its ends; of overlapping edits the first
-    counts; a null array has none.
+    counts; a null array has none. Repeated rows are counted each, and an empty
+    table gives no rows.
     """
     ranks = vocabulary(ranks_file)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import regex
 import tiktoken
 
 # The vocabulary's own split pattern. Quantifiers that can't give back what
@@ -14,6 +15,21 @@ PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|
 
 END_OF_TEXT = "<|endoftext|>"
 
+# Between two characters that no pre-token and no end-of-text mark can span, whatever
+# surrounds them: a run of letters or digits ends, or white space follows a sign.
+_APART = regex.compile(r"(?<=\p{L})[^\p{L}|]|(?<=\p{N})[^\p{N}|]|(?<=[^\s\p{L}\p{N}])[ \t\r\n]")
+
+
+def safe_cut(text: str, at: int) -> int:
+    """The first place from ``at`` on where both sides can be encoded alone; else the text's end."""
+    found = _APART.search(text, at)
+    return found.start() if found else len(text)
+
+
+def cuts_safely(before: str, after: str) -> bool:
+    """Whether two characters may be encoded apart."""
+    return _APART.match(before + after, 1) is not None
+
 
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:

@@ -335,18 +335,32 @@ def test_chats_become_legal_at_least_cost(spark, block_bits):
 def test_edited_counts_equal_full_counts(spark):
     count = token_counts._counter(vocabulary(rank_file()))
     rng = random.Random(8)
-    for _ in range(2000):
-        text = "".join(rng.choice(["a", "b", " ", " ", "'s", "\n", "1", ".", " th"]) for _ in range(rng.randint(0, 40)))
+    signs = ["a", "b", " ", " ", "'s", "\n", "1", ".", " th", "字", "。", "\t", "\u0301", "\x1c", "|", "<|endoftext|>", "'"]
+    for _ in range(6000):
+        text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 40)))
         sizes = token_counts.leaves(text, rng.randint(1, 8))
         cuts = np.cumsum([0, *sizes])
         tree = token_counts.CountTree.over([count(text[a:b]) for a, b in zip(cuts, cuts[1:])])
         assert tree.total == count(text)
         edits = token_counts.usable_edits([(a := rng.randint(0, len(text)), a + rng.randint(0, 6), rng.choice(
-            ["", " ", "x", " y", "z "])) for _ in range(rng.randint(0, 4))], len(text))
+            ["", " ", "x", " y", "z ", "字", "|", "'", "\t"])) for _ in range(rng.randint(0, 4))], len(text))
         token_counts.recount(text, sizes, tree, edits, count)
         assert tree.total == count(token_counts.edited(text, edits))
-    rows = spark.createDataFrame([(1, "one two three", [(0, 3, "1")]), (None, None, None)],
+    rows = spark.createDataFrame([(1, "one two three", [(0, 3, "1")]), (None, None, None), (None, None, None)],
                                  "doc_id long, text string, edits array<struct<start:int,stop:int,text:string>>")
     found = token_counts.recount_edited(token_counts.count_trees(rows, rank_file()), rank_file()).collect()
-    assert [(r.n_edits, r.tokens_before, r.tokens_after) for r in found] == [(1, 3, 3), (0, 0, 0)]
+    assert [(r.n_edits, r.tokens_before, r.tokens_after) for r in found] == [(1, 3, 3), (0, 0, 0), (0, 0, 0)]
+    assert token_counts.recount_edited(token_counts.count_trees(rows.limit(0), rank_file()), rank_file()).isEmpty()
     assert encoder(vocabulary(rank_file())).n_vocab == 50257  # the ranks and the end-of-text mark
+
+
+@pytest.mark.parametrize("sentence", ["天地玄黄，宇宙洪荒。", "one\ttwo\tthree\t", "a,b;c,"])
+def test_an_edit_encodes_little_of_a_text_without_blanks(sentence):
+    count = token_counts._counter(vocabulary(rank_file()))
+    text = sentence * (100_000 // len(sentence))
+    sizes = token_counts.leaves(text)
+    cuts = np.cumsum([0, *sizes])
+    tree = token_counts.CountTree.over([count(text[a:b]) for a, b in zip(cuts, cuts[1:])])
+    edits = [(50_000, 50_003, "new")]
+    assert token_counts.recount(text, sizes, tree, edits, count) < 3 * token_counts.LEAF
+    assert tree.total == count(token_counts.edited(text, edits))
