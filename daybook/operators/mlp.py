@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators import mlp_kernel
+from daybook.session import written
 
 register_pickle_by_value(mlp_kernel)
 
@@ -290,3 +291,52 @@ def fit(rows: DataFrame, net: Network, loss: str, optimizer: str, lr: float, epo
         return FitResult(history, net.with_flat(theta), n_rows)
     finally:
         data.unpersist()
+
+
+# -- one network per group ------------------------------------------------------------------
+
+def group_gradient_sums(rows: DataFrame, thetas: DataFrame, net: Network, loss: str) -> DataFrame:
+    """Per group: ``sums``, as :func:`gradient_sums` has them, under the group's own parameters.
+
+    ``rows`` has group, features and label, all valid; ``thetas`` has group and theta, the
+    flat parameters of a network shaped like ``net``. Every batch of rows is summed up
+    where it lies, so a group of any size is spread over tasks.
+    """
+    sizes, output, kernel = net.sizes, net.output, mlp_kernel.group_sums
+
+    def per_batch(batches):
+        return kernel(batches, sizes, output, loss)
+
+    parts = rows.select("group", "features", "label").join(thetas, "group").mapInPandas(
+        per_batch, "group string, sums array<double>")
+    totals = parts.select("group", F.posexplode("sums").alias("pos", "v")).groupBy("group", "pos").agg(F.sum("v").alias("v"))
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "v")))
+    return totals.groupBy("group").agg(F.transform(ordered, lambda x: x["v"]).alias("sums"))
+
+
+def fit_per_group(rows: DataFrame, groups: DataFrame, net: Network, loss: str, lr: float, epochs: int) -> DataFrame:
+    """Full-batch gradient descent for all ``groups`` at once: (group, theta) after the last epoch.
+
+    Every network starts as ``net`` and learns from its own group's ``rows`` only; a group
+    without any keeps the initial parameters. The parameters stay in a table, written once
+    per epoch, so neither the number of groups nor a lost executor matters to the driver.
+    """
+    thetas = groups.select("group", F.lit(net.flat().tolist()).cast("array<double>").alias("theta"))
+    for _ in range(epochs):
+        sums = group_gradient_sums(rows, thetas, net, loss)
+        step = F.zip_with("theta", F.slice("sums", 3, net.n_params), lambda t, g: t - lr * g / F.col("sums")[0])
+        thetas = written(rows.sparkSession, thetas.join(sums, "group", "left").select(
+            "group", F.coalesce(step, "theta").alias("theta")), "group-networks")
+    return thetas
+
+
+def group_network_rows(thetas: DataFrame, net: Network) -> DataFrame:
+    """Flat parameters per group as rows (group, layer, unit, weights, bias)."""
+    units, at = [], 0
+    for layer, (weights, bias) in enumerate(net.layers, 1):
+        n, fan_in = weights.shape
+        units += [F.struct(F.lit(layer).alias("layer"), F.lit(u).alias("unit"),
+                           F.slice("theta", at + u * fan_in + 1, fan_in).alias("weights"),
+                           F.col("theta")[at + n * fan_in + u].alias("bias")) for u in range(n)]
+        at += weights.size + bias.size
+    return thetas.select("group", F.explode(F.array(*units)).alias("u")).select("group", "u.*")

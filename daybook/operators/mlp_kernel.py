@@ -87,3 +87,24 @@ def partition_sums(batches, layers, output: str, loss: str, dim: int):
         y = pdf["label"].to_numpy(dtype=float)
         total += batch_sums(layers, output, loss, x, y)
     yield pd.DataFrame({"sums": [total.tolist()]})
+
+
+def unflattened(theta: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Layers of a network from its parameters in one vector; ``sizes`` starts with the inputs."""
+    layers, at = [], 0
+    for fan_in, units in zip(sizes, sizes[1:]):
+        stop = at + fan_in * units
+        layers.append((theta[at:stop].reshape(units, fan_in), theta[stop:stop + units]))
+        at = stop + units
+    return layers
+
+
+def group_sums(batches, sizes: list[int], output: str, loss: str):
+    """mapInPandas body: per batch and group the sums under the group's own parameters."""
+    for pdf in batches:
+        found = []
+        for group, rows in pdf.groupby("group", sort=False):
+            layers = unflattened(np.asarray(rows["theta"].iloc[0], dtype=float), sizes)
+            x = np.vstack(rows["features"].to_numpy()).astype(float)
+            found.append((group, batch_sums(layers, output, loss, x, rows["label"].to_numpy(dtype=float)).tolist()))
+        yield pd.DataFrame(found, columns=["group", "sums"])

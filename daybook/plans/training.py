@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import features as G
 from daybook.operators import mlp as M
-from daybook.session import fresh_location, fresh_table
+from daybook.session import fresh_location, fresh_table, written
 from daybook.sources.tables import StoredTable, TableSpec
 from daybook.sources.logs import read_table
 
@@ -76,11 +76,11 @@ def feature_set(spark: SparkSession, tables_dir: str, set_name: str) -> DataFram
 
 
 def corridor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corridor days as (metric_id, features, label, day); features in a fixed order."""
+    """Corridor days as (metric_id, features, label, day, corridor); features in a fixed order."""
     cd = read_table(spark, tables_dir, "corridor_days")
     feats = F.array(*[F.col(c).cast("double") for c in CORRIDOR_FEATURES])
     return cd.select("metric_id", feats.alias("features"),
-                     F.col("high_delay").cast("double").alias("label"), "day")
+                     F.col("high_delay").cast("double").alias("label"), "day", "corridor")
 
 
 def training_rows(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
@@ -179,6 +179,33 @@ def delay_risk_holdout(spark: SparkSession, tables_dir: str,
         0, ["n_rows", "actual_high", "predicted_high", "found_high"])
 
 
+def delay_risk_by_corridor(spark: SparkSession, tables_dir: str, test_from: dt.date = dt.date(2025, 1, 1),
+                           weights_path: str | None = None) -> DataFrame:
+    """Whether a corridor's own n3 network beats the common one on its days from ``test_from`` on.
+
+    All networks learn from earlier days only. The corridors' final weights are written as a
+    table (corridor, layer, unit, weights, bias).
+    """
+    p, net = PRESETS["n3"], initial_network(spark, tables_dir, "n3")
+    rows = training_rows(spark, tables_dir, "n3").withColumnRenamed("corridor", "group").persist()
+    try:
+        early = F.col("day") < F.lit(test_from)
+        corridors = rows.groupBy("group").agg(F.count_if(early).alias("train_rows"),
+                                              F.count_if(F.col("day") >= F.lit(test_from)).alias("test_rows"))
+        own = M.fit_per_group(rows.where(early), corridors, net, p.loss, p.lr, p.epochs)
+        M.group_network_rows(own, net).withColumnRenamed("group", "corridor").write.parquet(
+            weights_path or fresh_location(spark, "weights-by-corridor"))
+        common = M.fit(rows.where(early), net, p.loss, p.optimizer, p.lr, p.epochs, p.dim).network
+        shared = own.select("group", F.lit(common.flat().tolist()).cast("array<double>").alias("theta"))
+        tests, out = rows.where(F.col("day") >= F.lit(test_from)), corridors
+        for name, thetas in (("own_loss", own), ("common_loss", shared)):
+            sums = M.group_gradient_sums(tests, thetas, net, p.loss)
+            out = out.join(sums.select("group", (F.col("sums")[1] / F.col("sums")[0]).alias(name)), "group", "left")
+        return written(spark, out.withColumnRenamed("group", "corridor"), "risk-by-corridor")
+    finally:
+        rows.unpersist()
+
+
 def mlp_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every valid feature row through its preset at the initial weights."""
     parts = []

@@ -151,3 +151,38 @@ def test_wide_networks_score_like_numpy(spark):
     found = training.wide_scores(spark.createDataFrame(rows, "row_id long, features array<double>"), weights)
     want = {i: 1 / (1 + np.exp(-(np.maximum(net[0] @ x + net[1], 0) @ net[2][0] + net[3][0]))) for i, x in rows[:50]}
     assert {r.row_id: r.score for r in found.collect()} == pytest.approx(want)
+
+
+def test_each_group_learns_from_its_own_rows_only(spark):
+    rng = np.random.default_rng(4)
+    net = _random_net(rng, [3, 4, 1], "sigmoid")
+    rows = spark.createDataFrame([(g, rng.normal(size=3).tolist(), float(rng.integers(2)))
+                                  for g, n in (("a", 90), ("A ", 7), ("é", 1)) for _ in range(n)],
+                                 "group string, features array<double>, label double").repartition(5).cache()
+    groups = spark.createDataFrame([("a",), ("A ",), ("é",), ("none",)], "group string")
+    thetas = M.fit_per_group(rows, groups, net, "bce", 0.3, 3)
+    found = {r.group: np.array(r.theta) for r in thetas.collect()}
+    assert set(found) == {"a", "A ", "é", "none"}
+    for group in ("a", "A ", "é"):
+        alone = M.fit(rows.where(F.col("group") == group), net, "bce", "sgd", 0.3, 3, 3).network
+        np.testing.assert_allclose(found[group], alone.flat(), rtol=1e-9, atol=1e-12)
+    np.testing.assert_array_equal(found["none"], net.flat())
+    units = M.group_network_rows(thetas.where("group = 'a'"), net).collect()
+    np.testing.assert_array_equal(M.network_from_rows(units, "sigmoid").flat(), found["a"])
+
+
+def test_corridor_networks_are_compared_on_later_days(spark, odd_dir, scratch):
+    found = {r.corridor: r for r in training.delay_risk_by_corridor(spark, odd_dir, weights_path=f"{scratch}/w").collect()}
+    both = {r.split: r for r in training.delay_risk_holdout(spark, odd_dir).collect()}
+    assert sum(r.train_rows for r in found.values()) == both["train"].n_rows
+    tested = [r for r in found.values() if r.test_rows]
+    assert sum(r.test_rows for r in tested) == both["test"].n_rows
+    common = sum(r.common_loss * r.test_rows for r in tested) / both["test"].n_rows
+    assert common == pytest.approx(both["test"].loss)
+    stored = spark.read.parquet(f"{scratch}/w")
+    assert stored.columns == ["corridor", "layer", "unit", "weights", "bias"]
+    some = tested[0]
+    own = M.network_from_rows(stored.where(F.col("corridor") == some.corridor).collect(), "sigmoid")
+    days = training.training_rows(spark, odd_dir, "n3").where(
+        (F.col("corridor") == some.corridor) & (F.col("day") >= "2025-01-01"))
+    assert M.mean_loss(M.score(days, own), "bce").first().loss == pytest.approx(some.own_loss)
