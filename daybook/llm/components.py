@@ -4,7 +4,8 @@ Every round points each node at the smallest label among its neighbours and
 then follows pointers, so the number of rounds grows with the logarithm of the
 longest chain. Links between labels are rewritten and deduplicated each round;
 grouped minima combine before the shuffle, so a node with very many links
-costs one row per task. Each round is written to the shared work folder.
+costs one row per task, and joins deal its rows over many tasks. Each round is
+written to the shared work folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,19 @@ from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved
 
+SPREAD = 256  # tasks that the rows of one key are dealt over
+
+
+def looked_up(rows: DataFrame, key: str, table: DataFrame, by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per ``key``.
+
+    The rows of a key are dealt over ``SPREAD`` parts by a hash of their column
+    ``by``, and ``table`` is copied to the parts in use only. So a key that fills
+    most rows makes no large task, and a rare one costs no needless copies.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    return dealt.join(dealt.select(key, "_part").distinct().join(table, key), [key, "_part"], how).drop("_part")
+
 
 def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b) → one row (node, root) per linked node; root is its component's smallest.
@@ -30,12 +44,11 @@ def components(links: DataFrame) -> DataFrame:
         hooks = edges.groupBy("a").agg(F.min("b").alias("low")).select(
             F.col("a").alias("node"), F.least("a", "low").alias("up"))
         hooks = _followed(saved(hooks, "hooks"))
-        labels = saved(labels.join(hooks, labels["root"] == hooks["node"], "left")
-                       .select(labels["node"], F.coalesce("up", "root").alias("root")), "labels")
         ends = hooks.select("node", "up")
-        edges = saved(
-            edges.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b")
-            .where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
+        labels = saved(looked_up(labels, "root", ends.toDF("root", "up"), "node", "left")
+                       .select("node", F.coalesce("up", "root").alias("root")), "labels")
+        moved = looked_up(looked_up(edges, "a", ends.toDF("a", "x"), "b"), "b", ends.toDF("b", "y"), "a")
+        edges = saved(moved.where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
     return labels
 
 
@@ -43,7 +56,7 @@ def _followed(hooks: DataFrame) -> DataFrame:
     """Point every node at the end of its chain of hooks (hooks only lead to smaller nodes)."""
     while True:
         above = hooks.toDF("up", "top")
-        joined = saved(hooks.join(above, "up").select("node", "up", "top"), "hooks")
+        joined = saved(looked_up(hooks, "up", above, "node").select("node", "up", "top"), "hooks")
         moved = not joined.where("up <> top").isEmpty()
         hooks = joined.select("node", F.col("top").alias("up"))
         if not moved:

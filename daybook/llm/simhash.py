@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.components import components
+from daybook.llm.components import components, looked_up
 from daybook.llm.storage import chosen_rows, content_keys, saved
 
 PREFIX = 10
@@ -200,10 +200,10 @@ def fingerprint_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) ->
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_k1", "_k2"))
     prints = saved(held.groupBy("print").agg(first.alias("low")), "prints")
     roots = components(near_links(prints, distance))
-    member = prints.join(roots, prints["print"] == roots["node"], "left").select(
-        "print", "low", F.coalesce("root", "print").alias("root"))
+    member = saved(prints.join(roots, prints["print"] == roots["node"], "left").select(
+        "print", "low", F.coalesce("root", "print").alias("root")), "members")
     lows = member.groupBy("root").agg(F.min("low").alias("least"))
-    owners = saved(member.join(lows, "root").select("print", "least"), "owners")
+    owners = saved(looked_up(member, "root", lows, "print").select("print", "least"), "owners")
     return held.join(owners, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("least.doc_id").alias("component_id"),
