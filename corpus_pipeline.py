@@ -18,8 +18,9 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """Documents that the compression classifier takes for good ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality_classifier.train_quality(docs, labels, held_out())
-    scored = quality_classifier.score_quality(docs, model, "_score")
-    return scored.where(F.col("_score") >= 0.7).drop("_score")
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column's name, so new
+    scored = quality_classifier.score_quality(docs, model, score)
+    return scored.where(F.col(score) >= 0.7).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
