@@ -188,7 +188,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, held_out: Column, per_clas
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """``docs`` with the probability of good quality of each whole text.
 
-    Null and empty texts get one common score. Nothing but the text counts.
+    Null and empty texts get one common score. Nothing but the text counts, so
+    repeated rows score alike. An empty table gives an empty result.
     """
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -115,7 +115,8 @@ def rate_texts(docs: DataFrame, trusted: DataFrame, least: float = -0.3) -> Data
     fails the base rules with under 50 words or with over half of its words in
     repeated windows. Others are kept from a likeness of ``least`` up. Null texts
     have no words. With an empty ``trusted`` no text differs from the corpus, so
-    every text that passes the base rules is kept.
+    every text that passes the base rules is kept. Repeated rows count each, and
+    an empty ``docs`` gives an empty result.
     """
     ratios = log_ratios(gram_counts(trusted), gram_counts(docs))
 
