@@ -162,3 +162,12 @@ def test_year_partitions_give_the_same_table(spark, schema):
         tuple(r) for r in plain.read().where("d >= '2025-01-01' AND d < '2026-01-01'").collect())
     plan = year._jdf.queryExecution().toString()
     assert "part_year" in plan
+
+
+def test_days_of_unnumbered_rows_are_written_in_few_files(spark, schema):
+    spec = TableSpec(columns=SPEC.columns, key=SPEC.key, nulls_equal=True)
+    rows = [(D1 + dt.timedelta(days=i % 20), f"k{i}", i, i) for i in range(800)]
+    table = StoredTable(spark, f"{schema}.t", spec)
+    table.append(_batch(spark, rows).repartition(8).drop("seq"), day="d")
+    assert table.read().count() == 800
+    assert table.stored_rows().select("_metadata.file_path").distinct().count() <= 20 + 8  # 160 if each task had rows of each day
