@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from daybook.session import fresh_location, work_root
+from pyspark.sql import functions as F
+
+from daybook.session import fresh_location, work_root, written
 
 
 def test_work_root_follows_the_session(spark):
@@ -12,3 +14,13 @@ def test_work_root_follows_the_session(spark):
         assert root == configured.rstrip("/")
     a, b = fresh_location(spark, "x"), fresh_location(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_tasks_stay_small_when_a_table_has_many_files(spark):
+    path = fresh_location(spark, "many-files")
+    spark.range(0, 400, 1, 40).write.parquet(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    tasks = written(spark, spark.read.parquet(path).select("id", F.spark_partition_id().alias("task")), "tasks")
+    assert tasks.count() == 400
+    assert tasks.select("task").distinct().count() >= 10  # a file counts as 4 MB at least, a task takes 16 MB
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
