@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from daybook.functions.dates import parse_day_first_or_iso
 from daybook.functions.numbers import is_decimal_text, is_whole_text
 from daybook.functions.text import is_missing_token
-from daybook.session import ensure_checkpoint_dir
+from daybook.session import ensure_checkpoint_dir, small_tasks
 
 
 def preview(df: DataFrame, order: list[Column], n: int = 5,
@@ -30,7 +30,8 @@ def shown(title: str, report: DataFrame, rows: int = 20) -> DataFrame:
     second pass over the data and it outlives lost executors.
     """
     ensure_checkpoint_dir(report.sparkSession)
-    computed = report.checkpoint()
+    with small_tasks(report.sparkSession):
+        computed = report.checkpoint()
     print(title)
     computed.show(rows, truncate=False)
     return computed
