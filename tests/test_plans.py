@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from daybook.operators.clean import clean_incidents
 from daybook.operators.numbering import number_rows
 from daybook.plans import delays, incidents, sales
 
@@ -25,6 +26,13 @@ def test_year_filter_reaches_the_stored_table_scan(spark, scratch, tables_dir, s
     assert "ReadSchema: struct<incident_date:date,count:bigint>" in plan
 
 
+def test_dates_are_parsed_once_when_undated_lines_are_told_apart(spark, tables_dir):
+    lines = incidents.lines(spark, tables_dir)
+    for df in (clean_incidents(lines),):
+        plan = _plan(df)
+        assert plan.count("try_to_date") == 1 and plan.count("trim(date_text") == 1
+
+
 def test_cleaning_is_jvm_side_and_pruned(spark, tables_dir):
     for df in (incidents.incident_type_totals(spark, tables_dir),
                delays.delay_monthly_2025(spark, tables_dir),
