@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from daybook.operators.clean import clean_incidents
+from daybook.operators.clean import clean_incidents, undated_lines
 from daybook.operators.numbering import number_rows
 from daybook.plans import delays, incidents, sales
 
@@ -28,7 +28,7 @@ def test_year_filter_reaches_the_stored_table_scan(spark, scratch, tables_dir, s
 
 def test_dates_are_parsed_once_when_undated_lines_are_told_apart(spark, tables_dir):
     lines = incidents.lines(spark, tables_dir)
-    for df in (clean_incidents(lines),):
+    for df in (clean_incidents(lines), undated_lines(lines)):
         plan = _plan(df)
         assert plan.count("try_to_date") == 1 and plan.count("trim(date_text") == 1
 
