@@ -22,5 +22,19 @@ def test_tasks_stay_small_when_a_table_has_many_files(spark):
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     tasks = written(spark, spark.read.parquet(path).select("id", F.spark_partition_id().alias("task")), "tasks")
     assert tasks.count() == 400
-    assert tasks.select("task").distinct().count() >= 10  # a file counts as 4 MB at least, a task takes 16 MB
+    assert tasks.select("task").distinct().count() >= 10  # a file counts as 1 MB at least, a task takes 4 MB
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
+def test_tasks_stay_small_when_the_session_shuffles_into_few_parts(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        text = F.concat(*[F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(4)])
+        rows = spark.range(400_000).select("id", text.alias("text")).repartition("id")  # about 60 MB
+        tasks = written(spark, rows.select("id", F.length("text").alias("n"), F.spark_partition_id().alias("task")), "tasks")
+        assert tasks.count() == 400_000
+        assert tasks.select("task").distinct().count() > 2
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
